@@ -70,3 +70,26 @@ def sorted_positions(df: DataFrame, key: str = "id", pos_col: str = "pos",
                                                handleInvalid="keep").transform(d))
                .drop("_k"))
     return positions_by_bucket(out, "_b", [F.col(key)], pos_col).drop("_b")
+
+
+def utf8_prefix_key(col) -> "F.Column":
+    """A bigint that never decreases as strings grow in code-point order:
+    the first 7 UTF-8 bytes read as a number, padded with zero bytes."""
+    hexed = F.rpad(F.substring(F.hex(F.encode(col, "UTF-8")), 1, 14), 14, "0")
+    return F.conv(hexed, 16, 10).cast("bigint")
+
+
+def string_positions(df: DataFrame, key: str, pos_col: str = "pos", rows: int | None = None) -> DataFrame:
+    """Position of each row in code-point order of a unique string key."""
+    n = df.count() if rows is None else rows
+    buckets = max(1, math.ceil(n / ROWS_PER_BUCKET))
+    if buckets == 1:
+        out = df.withColumn("_b", F.lit(0.0))
+    else:
+        keyed = df.withColumn("_k", utf8_prefix_key(F.col(key)).cast("double"))
+        probs = [i / buckets for i in range(1, buckets)]
+        cuts = sorted(set(keyed.approxQuantile("_k", probs, 1.0 / (4 * buckets))))
+        splits = [-math.inf] + [float(c) for c in cuts] + [math.inf]
+        out = Bucketizer(splits=splits, inputCol="_k", outputCol="_b",
+                         handleInvalid="keep").transform(keyed).drop("_k")
+    return positions_by_bucket(out, "_b", [F.col(key)], pos_col).drop("_b")

@@ -114,70 +114,70 @@ def token_length_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Portable SQL stating the same results. Views: comments, stop_words.
-_DEDUP = "c AS (SELECT * FROM comments QUALIFY row_number() OVER (PARTITION BY id) = 1)"
-_STOPS = "s AS (SELECT list(word ORDER BY word) AS stops FROM stop_words WHERE NOT keep)"
-_PUNCT_SQL = tx.ASCII_PUNCTUATION.replace("'", "''")
-_CLEAN_SQL = (f"list_transform(string_split(replace(comment_text, '-', ' '), ' '), "
-              f"lambda t: trim(t, '{_PUNCT_SQL}'))")
-_NO_STEM_SQL = (f"list_transform(list_filter({_CLEAN_SQL}, "
+DEDUP_SQL = "c AS (SELECT * FROM comments QUALIFY row_number() OVER (PARTITION BY id) = 1)"
+STOPS_SQL = "s AS (SELECT list(word ORDER BY word) AS stops FROM stop_words WHERE NOT keep)"
+PUNCT_SQL = tx.ASCII_PUNCTUATION.replace("'", "''")
+CLEAN_EXPR_SQL = (f"list_transform(string_split(replace(comment_text, '-', ' '), ' '), "
+              f"lambda t: trim(t, '{PUNCT_SQL}'))")
+NO_STEM_EXPR_SQL = (f"list_transform(list_filter({CLEAN_EXPR_SQL}, "
                 f"lambda t: t <> '' AND NOT list_contains(stops, t)), lambda t: lower(t))")
-_RATIO_SQL = "CASE WHEN {b} = 0 THEN 0.0 ELSE floor((2000 * ({a}) + ({b})) / (2 * ({b}))) / 1000 END"
+RATIO_EXPR_SQL = "CASE WHEN {b} = 0 THEN 0.0 ELSE floor((2000 * ({a}) + ({b})) / (2 * ({b}))) / 1000 END"
 
-SPLIT_WORDS_SQL = f"WITH {_DEDUP} SELECT id, string_split(comment_text, ' ') AS split FROM c"
+SPLIT_WORDS_SQL = f"WITH {DEDUP_SQL} SELECT id, string_split(comment_text, ' ') AS split FROM c"
 
-CLEAN_TOKENS_SQL = f"""WITH {_DEDUP}
-SELECT id, {_CLEAN_SQL} AS cleaned_w_stopwords,
-       array_to_string({_CLEAN_SQL}, ' ') AS cleaned_w_stopwords_str FROM c"""
+CLEAN_TOKENS_SQL = f"""WITH {DEDUP_SQL}
+SELECT id, {CLEAN_EXPR_SQL} AS cleaned_w_stopwords,
+       array_to_string({CLEAN_EXPR_SQL}, ' ') AS cleaned_w_stopwords_str FROM c"""
 
-REMOVE_STOPWORDS_SQL = f"""WITH {_DEDUP}, {_STOPS}
-SELECT id, {_NO_STEM_SQL} AS cleaned_no_stem,
-       array_to_string({_NO_STEM_SQL}, ' ') AS cleaned_no_stem_str FROM c, s"""
+REMOVE_STOPWORDS_SQL = f"""WITH {DEDUP_SQL}, {STOPS_SQL}
+SELECT id, {NO_STEM_EXPR_SQL} AS cleaned_no_stem,
+       array_to_string({NO_STEM_EXPR_SQL}, ' ') AS cleaned_no_stem_str FROM c, s"""
 
-CLEAN_LOWERCASE_FIRST_SQL = f"""WITH {_DEDUP},
+CLEAN_LOWERCASE_FIRST_SQL = f"""WITH {DEDUP_SQL},
 s AS (SELECT list(word) AS stops FROM stop_words),
 t AS (SELECT id, list_transform(list_filter(
         string_split(replace(lower(comment_text), '-', ' '), ' '),
-        lambda w: w <> '' AND NOT list_contains(stops, w)), lambda w: trim(w, '{_PUNCT_SQL}')) AS tokens
+        lambda w: w <> '' AND NOT list_contains(stops, w)), lambda w: trim(w, '{PUNCT_SQL}')) AS tokens
       FROM c, s)
 SELECT id, tokens, array_to_string(tokens, ' ') AS tokens_str FROM t"""
 
-SEQUENCE_TOKENS_SQL = f"""WITH {_DEDUP}, {_STOPS},
-t AS (SELECT id, {_NO_STEM_SQL} AS cl FROM c, s)
+SEQUENCE_TOKENS_SQL = f"""WITH {DEDUP_SQL}, {STOPS_SQL},
+t AS (SELECT id, {NO_STEM_EXPR_SQL} AS cl FROM c, s)
 SELECT id, CASE WHEN cl IS NULL OR len(cl) = 0 THEN ['<blank>'] ELSE cl END AS tokens,
        CAST(CASE WHEN cl IS NULL OR len(cl) = 0 THEN 1 ELSE len(cl) END AS INTEGER) AS n_tokens
 FROM t"""
 
-WORD_PUNCT_TOKENS_SQL = (f"WITH {_DEDUP} SELECT id, regexp_extract_all(lower(comment_text), "
+WORD_PUNCT_TOKENS_SQL = (f"WITH {DEDUP_SQL} SELECT id, regexp_extract_all(lower(comment_text), "
                          f"'{tx.WORD_PUNCT_PATTERN}') AS tokens FROM c")
 
-NGRAMS_SQL = f"""WITH {_DEDUP}, {_STOPS},
-t AS (SELECT id, {_NO_STEM_SQL} AS cl FROM c, s)
+NGRAMS_SQL = f"""WITH {DEDUP_SQL}, {STOPS_SQL},
+t AS (SELECT id, {NO_STEM_EXPR_SQL} AS cl FROM c, s)
 SELECT id, CASE WHEN cl IS NULL THEN NULL WHEN len(cl) < 2 THEN []::VARCHAR[]
   ELSE list_transform(range(1, len(cl)), lambda i: cl[i] || ' ' || cl[i + 1]) END AS bigrams_unstemmed
 FROM t"""
 
-NUM_EXCLAM_SQL = (f"WITH {_DEDUP} SELECT id, CAST(length(comment_text) - "
+NUM_EXCLAM_SQL = (f"WITH {DEDUP_SQL} SELECT id, CAST(length(comment_text) - "
                   f"length(replace(comment_text, '!', '')) AS INTEGER) AS num_exclam FROM c")
 
-PERC_UPPER_SQL = (f"WITH {_DEDUP} SELECT id, " + _RATIO_SQL.format(
+PERC_UPPER_SQL = (f"WITH {DEDUP_SQL} SELECT id, " + RATIO_EXPR_SQL.format(
     a="length(regexp_replace(comment_text, '[^A-Z]', '', 'g'))", b="length(comment_text)")
     + " AS perc_upper FROM c")
 
-TEXT_LENGTHS_SQL = f"""WITH {_DEDUP}
+TEXT_LENGTHS_SQL = f"""WITH {DEDUP_SQL}
 SELECT id, CAST(len(string_split(comment_text, ' ')) AS INTEGER) AS num_words,
        CAST(length(comment_text) AS INTEGER) AS comment_length FROM c"""
 
-PERC_STOPWORDS_SQL = f"""WITH {_DEDUP}, {_STOPS},
-t AS (SELECT id, len(string_split(comment_text, ' ')) AS w, len({_NO_STEM_SQL}) AS k FROM c, s)
-SELECT id, CASE WHEN w IS NULL THEN NULL ELSE {_RATIO_SQL.format(a='w - k', b='w')} END
+PERC_STOPWORDS_SQL = f"""WITH {DEDUP_SQL}, {STOPS_SQL},
+t AS (SELECT id, len(string_split(comment_text, ' ')) AS w, len({NO_STEM_EXPR_SQL}) AS k FROM c, s)
+SELECT id, CASE WHEN w IS NULL THEN NULL ELSE {RATIO_EXPR_SQL.format(a='w - k', b='w')} END
   AS perc_stopwords FROM t"""
 
-NUM_UPPER_WORDS_SQL = f"""WITH {_DEDUP}
+NUM_UPPER_WORDS_SQL = f"""WITH {DEDUP_SQL}
 SELECT id, CAST(len(list_filter(string_split(comment_text, ' '),
   lambda w: regexp_matches(w, '{tx.UPPER_PATTERN}') AND NOT regexp_matches(w, '{tx.LOWER_OR_TITLE_PATTERN}')))
   AS INTEGER) AS num_upper_words FROM c"""
 
-TOKEN_LENGTH_RANGE_SQL = f"""WITH {_DEDUP}, {_STOPS},
-t AS (SELECT len({_NO_STEM_SQL}) AS n FROM c, s WHERE comment_text IS NOT NULL)
+TOKEN_LENGTH_RANGE_SQL = f"""WITH {DEDUP_SQL}, {STOPS_SQL},
+t AS (SELECT len({NO_STEM_EXPR_SQL}) AS n FROM c, s WHERE comment_text IS NOT NULL)
 SELECT CAST(max(n) AS INTEGER) AS max_len, CAST(min(n) FILTER (WHERE n > 0) AS INTEGER) AS min_len,
        CAST(count(*) FILTER (WHERE n = 0) AS BIGINT) AS empty FROM t"""
