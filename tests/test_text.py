@@ -78,3 +78,9 @@ def test_split_round_trips(spark, data_dir):
         spark.read.parquet(f"{data_dir}/comments.parquet").select("id", "comment_text").distinct(), "id")
     bad = df.where(F.array_join("split", " ") != F.col("comment_text")).count()
     assert bad == 0
+
+
+def test_clean_tokens_edges(spark):
+    rows = spark.createDataFrame([("..a.b.. !!! 'x' c.\n d.",), ("well-known!",), ("",)], "t string") \
+        .select(tx.clean_tokens("t").alias("c")).collect()
+    assert [list(r.c) for r in rows] == [["a.b", "", "x", "c.\n", "d"], ["well", "known"], [""]]

@@ -54,12 +54,21 @@ def strip_punctuation(token: Column) -> Column:
     return F.btrim(token, F.lit(ASCII_PUNCTUATION))
 
 
+# Punctuation runs touching a token boundary (text start or end, or a space).
+# \A and \z are absolute, so a token ending in a newline keeps its marks.
+_EDGE_PUNCT = ("(?<=\\A| )[" + "".join("\\" + ch for ch in ASCII_PUNCTUATION) + "]+|["
+               + "".join("\\" + ch for ch in ASCII_PUNCTUATION) + "]+(?= |\\z)")
+
+
 def clean_tokens(text: Column | str) -> Column:
     """Hyphens to spaces, split on spaces, strip punctuation from token ends.
 
-    Case and empty tokens are kept; the empty text gives [''].
+    Case and empty tokens are kept; the empty text gives ['']. The stripping
+    is one regular-expression pass over the whole text, before the split,
+    instead of a lambda per token.
     """
-    return F.transform(split_words(F.translate(_c(text), "-", " ")), strip_punctuation)
+    spaced = F.translate(_c(text), "-", " ")
+    return split_words(F.regexp_replace(spaced, F.lit(_EDGE_PUNCT), F.lit("")))
 
 
 def _is_stop(token: Column, stop_words: list[str]) -> Column:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from toxlens.functions.text import tfidf_terms
 from toxlens.operators.ranking import string_positions
@@ -46,8 +47,10 @@ def fit_vocabulary(docs: DataFrame, keys: list[str], text: str = "comment_text",
     if min_df > 1:
         dfs = dfs.where(F.col("df") >= min_df)
     idf = F.log((F.lit(1.0) + F.lit(float(n))) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
-    vocab = dfs.withColumn("idf", idf)
-    return (string_positions(vocab, "term", "_pos")
+    # Persisted: the term count sizes the ranking buckets and the ranking
+    # then reads the same terms again.
+    vocab = dfs.withColumn("idf", idf).persist(StorageLevel.MEMORY_AND_DISK)
+    return (string_positions(vocab, "term", "_pos", rows=vocab.count())
             .select("term", F.col("_pos").cast("int").alias("idx"), "df", "idf"))
 
 

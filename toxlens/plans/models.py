@@ -35,6 +35,8 @@ from toxlens.sources.storage import path_exists
 from toxlens.sources.tables import distinct_comments, read_table, stop_word_list
 
 MAX_ITER = 100
+# Relative change of the objective at which the solvers stop.
+TOLERANCE = 1e-4
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,11 +48,11 @@ def fit_linear(train: DataFrame, kind: str, cost: float, n: int, max_iter: int =
     """LinearSVC (hinge) or L1 LogisticRegression with scikit-style cost."""
     reg = 1.0 / (cost * max(n, 1))
     if kind == "linear_svm":
-        est = LinearSVC(regParam=reg, standardization=False, fitIntercept=True, maxIter=max_iter,
+        est = LinearSVC(regParam=reg, standardization=False, fitIntercept=True, maxIter=max_iter, tol=TOLERANCE,
                         featuresCol="features", labelCol="label")
     elif kind == "l1_logistic":
         est = LogisticRegression(regParam=reg, elasticNetParam=1.0, standardization=False, fitIntercept=True,
-                                 maxIter=max_iter, featuresCol="features", labelCol="label")
+                                 maxIter=max_iter, tol=TOLERANCE, featuresCol="features", labelCol="label")
     else:
         raise ValueError(kind)
     return est.fit(train)

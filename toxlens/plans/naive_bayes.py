@@ -64,7 +64,7 @@ def fit_nb(train: DataFrame, keys: list[str], text: str = "comment_text", label:
     n_terms = vocab.count()
     weights = tfidf.transform(train, keys, vocab, text, n_terms, carry=[label])
     priors = nb.class_priors(train, label)
-    terms = nb.fit_multinomial(weights, vocab, priors, label).cache()
+    terms = nb.fit_multinomial(weights, vocab, priors, label, n_terms).cache()
     return FittedNB(vocab, terms, priors, n_terms)
 
 
