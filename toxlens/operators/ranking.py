@@ -40,6 +40,12 @@ def positions_by_bucket(df: DataFrame, bucket: str, order: list, pos_col: str =
             .drop("_offset"))
 
 
+def _single_bucket(df: DataFrame, order: list, pos_col: str) -> DataFrame:
+    """Positions of at most ROWS_PER_BUCKET rows: one sorted window, no
+    bucket counts or offset join."""
+    return df.withColumn(pos_col, (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
+
+
 def hash_positions(df: DataFrame, salt: str, key: str = "id", pos_col: str = "pos",
                    seed: int = DEFAULT_SEED) -> DataFrame:
     """Position of each row when ordered by md5('salt:seed:key') as a hex
@@ -60,7 +66,7 @@ def sorted_positions(df: DataFrame, key: str = "id", pos_col: str = "pos",
     n = df.count() if rows is None else rows
     buckets = max(1, math.ceil(n / ROWS_PER_BUCKET))
     if buckets == 1:
-        out = df.withColumn("_b", F.lit(0.0))
+        return _single_bucket(df, [F.col(key)], pos_col)
     else:
         probs = [i / buckets for i in range(1, buckets)]
         cuts = sorted(set(df.approxQuantile(key, probs, 1.0 / (4 * buckets))))
@@ -84,7 +90,7 @@ def string_positions(df: DataFrame, key: str, pos_col: str = "pos", rows: int |
     n = df.count() if rows is None else rows
     buckets = max(1, math.ceil(n / ROWS_PER_BUCKET))
     if buckets == 1:
-        out = df.withColumn("_b", F.lit(0.0))
+        return _single_bucket(df, [F.col(key)], pos_col)
     else:
         keyed = df.withColumn("_k", utf8_prefix_key(F.col(key)).cast("double"))
         probs = [i / buckets for i in range(1, buckets)]

@@ -10,6 +10,7 @@ comments arrive partitioned by id, so the regroup adds no shuffle.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -319,7 +320,7 @@ def load_pair(spark: SparkSession, path: str, proportion: float, ratio: float |
 
 
 def sequence_model_sweep(spark: SparkSession, data_dir: str, store: str | None = None,
-                         epochs: int = EPOCHS) -> DataFrame:
+                         epochs: int = EPOCHS, workers: int = 4) -> DataFrame:
     """Train the recurrent classifier on every (proportion, ratio) set and
     log validation metrics per epoch. Sets, weights and logs are stored; a
     rerun resumes each set after its last complete epoch."""
@@ -332,8 +333,8 @@ def sequence_model_sweep(spark: SparkSession, data_dir: str, store: str | None =
     texts = distinct_comments(spark, data_dir).select("id", "comment_text").cache()
     wv = read_table(spark, data_dir, "word_vectors").cache()
     keys = spark.read.parquet(sets_path).select("proportion", "ratio").distinct().orderBy("proportion", "ratio").collect()
-    logs = []
-    for key in keys:
+
+    def train_set(key) -> str:
         train, val = load_pair(spark, sets_path, key.proportion, key.ratio)
         row_key = F.xxhash64("id", "copy_no").alias("row")
         tr_rows = train.join(texts, "id").select(row_key, "comment_text", "label").withColumnRenamed("row", "id")
@@ -347,8 +348,7 @@ def sequence_model_sweep(spark: SparkSession, data_dir: str, store: str | None =
         tag = f"p{key.proportion}_r{key.ratio}"
         metrics_path = f"{store}/metrics/{tag}"
 
-        def on_epoch(epoch, flat, va_seqs=va_seqs, va_rows=va_rows, emb=emb, metrics_path=metrics_path,
-                     n_train=n_train, n_val=n_val, key=key):
+        def on_epoch(epoch, flat):
             scored = score_sequences(spark, va_seqs, flat, emb).join(va_rows.select("id", "label"), "id")
             y = F.col("label")
             p = F.least(F.greatest(F.when(y == 1, F.col("prob_toxic")).otherwise(1 - F.col("prob_toxic")),
@@ -362,7 +362,14 @@ def sequence_model_sweep(spark: SparkSession, data_dir: str, store: str | None =
                       "nontarget_recall", "accuracy", "auc_roc")])
             spark.createDataFrame([row], SWEEP_SCHEMA).write.mode("append").parquet(metrics_path)
         train_epochs(spark, bucket_batches(tr_seqs), emb, f"{store}/runs/{tag}", epochs, on_epoch=on_epoch)
-        logs.append(metrics_path)
+        for df in (tr_tokens, vocab, tr_seqs, va_rows, va_seqs):
+            df.unpersist()
+        return metrics_path
+
+    # Sets are independent: their small jobs run concurrently from a few
+    # driver threads instead of one after another.
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        logs = list(pool.map(train_set, keys))
     return spark.read.parquet(*logs).dropDuplicates(["proportion", "ratio", "epoch"])
 
 
