@@ -47,10 +47,14 @@ def _single_bucket(df: DataFrame, order: list, pos_col: str) -> DataFrame:
 
 
 def hash_positions(df: DataFrame, salt: str, key: str = "id", pos_col: str = "pos",
-                   seed: int = DEFAULT_SEED) -> DataFrame:
+                   seed: int = DEFAULT_SEED, rows: int | None = None) -> DataFrame:
     """Position of each row when ordered by md5('salt:seed:key') as a hex
-    string, ties by key. Digest prefixes are uniform, so buckets are even."""
+    string, ties by key. Digest prefixes are uniform, so buckets are even.
+    When the caller knows the row count and it fits one bucket, a single
+    window ranks the rows."""
     h = hash_hex(salt, key, seed)
+    if rows is not None and rows <= ROWS_PER_BUCKET:
+        return _single_bucket(df.withColumn("_h", h), [F.col("_h"), F.col(key)], pos_col).drop("_h")
     out = (df.withColumn("_h", h)
            .withColumn("_b", F.substring("_h", 1, HASH_BUCKET_DIGITS)))
     return positions_by_bucket(out, "_b", [F.col("_h"), F.col(key)], pos_col).drop("_h", "_b")

@@ -91,9 +91,9 @@ def first_per_group(df: DataFrame, group: str, quotas: dict, order: str = "id",
 
 
 def negatives_in_hash_order(df: DataFrame, label: str = "label", salt: str = "neg",
-                            key: str = "id") -> DataFrame:
+                            key: str = "id", negatives: int | None = None) -> DataFrame:
     """Label-0 rows with their position in md5('neg:seed:id') order."""
-    return hash_positions(df.where(F.col(label) == 0), salt, key, "neg_pos")
+    return hash_positions(df.where(F.col(label) == 0), salt, key, "neg_pos", rows=negatives)
 
 
 def class_counts(df: DataFrame, label: str = "label") -> tuple[int, int]:
@@ -104,8 +104,8 @@ def class_counts(df: DataFrame, label: str = "label") -> tuple[int, int]:
 
 def undersample_majority(df: DataFrame, k: int = 3, label: str = "label", key: str = "id") -> DataFrame:
     """Every positive plus the first min(kP, negatives) negatives in hash order."""
-    p, _ = class_counts(df, label)
-    negs = negatives_in_hash_order(df, label, key=key).where(F.col("neg_pos") < k * p).drop("neg_pos")
+    p, q = class_counts(df, label)
+    negs = negatives_in_hash_order(df, label, key=key, negatives=q).where(F.col("neg_pos") < k * p).drop("neg_pos")
     return df.where(F.col(label) == 1).unionByName(negs)
 
 
@@ -127,7 +127,7 @@ def rebalance_multiples(df: DataFrame, plans=((1, 3), (2, 2), (3, 1)), label: st
     if q < need:
         raise ValueError(f"{q} negatives cannot supply {need}")
     base = df.select(key, label)
-    negs = negatives_in_hash_order(base, label, key=key)
+    negs = negatives_in_hash_order(base, label, key=key, negatives=q)
     sets = []
     for a, b in plans:
         tag = f"{a}:{b}"
@@ -165,7 +165,7 @@ def rebalance_to_ratios(df: DataFrame, ratios=(0.35, 0.5, 0.6, 0.65, 0.75), labe
     p, q = class_counts(df, label)
     n = p + q
     base = df.select(key, label)
-    negs = negatives_in_hash_order(base, label, key=key)
+    negs = negatives_in_hash_order(base, label, key=key, negatives=q)
     sets = []
     for r, k, m in ratio_plan(n, p, ratios):
         pos = _copies(base.where(F.col(label) == 1), k)
