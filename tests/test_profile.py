@@ -20,6 +20,7 @@ CASES = [
     (pf.describe_by_class, pf.DESCRIBE_BY_CLASS_SQL),
     (pf.score_distribution, pf.SCORE_DISTRIBUTION_SQL),
     (pf.article_toxicity_summary, pf.ARTICLE_TOXICITY_SUMMARY_SQL),
+    (pf.article_hourly_toxicity, pf.ARTICLE_HOURLY_TOXICITY_SQL),
 ]
 
 

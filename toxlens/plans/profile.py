@@ -311,6 +311,29 @@ def article_toxicity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("article_id", "comments", "toxic", "toxic_share", "rejected", "funny_total", "first_comment"))
 
 
+def article_hourly_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per article and UTC creation hour: comments, toxic count and share,
+    the article's share over all its hours, and the toxic comments above
+    what that share predicts (``excess_toxic``), to find hours when abuse on
+    an article spikes. Comments without a parseable time form the null hour.
+
+    Both aggregates combine map-side, so the busiest article reaches the
+    shuffle as one partial row per hour and task; the article totals are
+    one row per article and join back on the article key.
+    """
+    df = distinct_comments(spark, data_dir).select(
+        "article_id", F.date_trunc("hour", parse_created(F.col("created_date"))).alias("hour"),
+        lb.binary_label("target").alias("label"))
+    hourly = (df.groupBy("article_id", "hour")
+              .agg(F.count(F.lit(1)).cast("bigint").alias("comments"), F.sum("label").cast("bigint").alias("toxic")))
+    per_article = hourly.groupBy("article_id").agg(
+        (F.sum("toxic") / F.sum("comments")).alias("article_toxic_share"))
+    return (hourly.join(per_article, "article_id")
+            .select("article_id", "hour", "comments", "toxic", (F.col("toxic") / F.col("comments")).alias("toxic_share"),
+                    "article_toxic_share",
+                    (F.col("toxic") - F.col("comments") * F.col("article_toxic_share")).alias("excess_toxic")))
+
+
 # SQL statements of the same results.
 _DEDUP = "c AS (SELECT * FROM comments QUALIFY row_number() OVER (PARTITION BY id) = 1)"
 _LABEL = "CAST(CASE WHEN target > 0.5 THEN 1 ELSE 0 END AS INTEGER)"
@@ -396,3 +419,11 @@ SELECT article_id, count(*) AS comments, sum({_LABEL}) AS toxic, sum({_LABEL}) /
   count(*) FILTER (WHERE rating = 'rejected') AS rejected, sum(funny) AS funny_total,
   min(try_strptime(created_date, ['%Y-%m-%d %H:%M:%S.%f%z', '%Y-%m-%d %H:%M:%S%z'])) AS first_comment
 FROM c GROUP BY article_id"""
+
+ARTICLE_HOURLY_TOXICITY_SQL = f"""WITH {_DEDUP},
+h AS (SELECT article_id,
+        date_trunc('hour', try_strptime(created_date, ['%Y-%m-%d %H:%M:%S.%f%z', '%Y-%m-%d %H:%M:%S%z'])) AS hour,
+        count(*) AS comments, sum({_LABEL}) AS toxic FROM c GROUP BY ALL),
+a AS (SELECT article_id, sum(toxic) / sum(comments) AS article_toxic_share FROM h GROUP BY article_id)
+SELECT article_id, hour, comments, toxic, toxic / comments AS toxic_share, article_toxic_share,
+  toxic - comments * article_toxic_share AS excess_toxic FROM h JOIN a USING (article_id)"""

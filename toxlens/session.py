@@ -1,12 +1,13 @@
 """Spark session helpers and the shared store location.
 
 Jobs that persist intermediate tables or cut lineage write under the
-folder the cluster names in ``spark.checkpoint.dir``; nothing is written
-to a machine-local temporary folder.
+folder the cluster names in ``spark.checkpoint.dir``; on a cluster nothing
+is written to a machine-local temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,12 +44,18 @@ def build_session(master: str | None = None, app_name: str = "toxlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a job that must survive executor
-    loss cannot fall back to a local folder.
+    On a cluster the setting must be present: a job that must survive
+    executor loss cannot fall back to a folder on one machine, so this
+    raises. A local-mode session is one machine, so when it names no folder
+    a fresh one is made for it and set as its checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="toxlens-ckpt-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that store tables need a "
