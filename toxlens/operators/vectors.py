@@ -11,6 +11,8 @@ size, not the data's.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
@@ -18,6 +20,21 @@ from pyspark.sql import functions as F
 
 from toxlens.functions.text import tfidf_terms
 
+# Training rows per partition handed to an iterative MLlib solver. Every
+# solver iteration runs one task per partition, so partitions much smaller
+# than this spend more time being scheduled than computing.
+SOLVER_ROWS_PER_PARTITION = 200_000
+
+
+def solver_input(df: DataFrame, n_rows: int) -> DataFrame:
+    """``df`` merged, without a shuffle, into about one partition per
+    SOLVER_ROWS_PER_PARTITION rows; never more partitions than it has.
+
+    ``df`` should be persisted: the merge then reads the stored partitions
+    instead of narrowing the job that computes them.
+    """
+    return df.coalesce(max(1, math.ceil(n_rows / SOLVER_ROWS_PER_PARTITION)))
+
 
 def vocabulary_lists(vocab: DataFrame) -> tuple[list[str], list[float]]:
     """Terms and idf in idx order."""

@@ -29,7 +29,7 @@ from toxlens.operators import sampling as sm
 from toxlens.operators import tfidf
 from toxlens.operators.features import NUMERIC_FEATURES, with_numeric_features
 from toxlens.operators.stemming import stem_tokens
-from toxlens.operators.vectors import TfidfVectorizer, bag_of_words
+from toxlens.operators.vectors import TfidfVectorizer, bag_of_words, solver_input
 from toxlens.session import job_dir
 from toxlens.sources.storage import path_exists
 from toxlens.sources.tables import distinct_comments, read_table, stop_word_list
@@ -45,7 +45,11 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_linear(train: DataFrame, kind: str, cost: float, n: int, max_iter: int = MAX_ITER):
-    """LinearSVC (hinge) or L1 LogisticRegression with scikit-style cost."""
+    """LinearSVC (hinge) or L1 LogisticRegression with scikit-style cost.
+
+    ``train`` holds n rows and should be persisted; it is regrouped into
+    solver-sized partitions first.
+    """
     reg = 1.0 / (cost * max(n, 1))
     if kind == "linear_svm":
         est = LinearSVC(regParam=reg, standardization=False, fitIntercept=True, maxIter=max_iter, tol=TOLERANCE,
@@ -55,7 +59,7 @@ def fit_linear(train: DataFrame, kind: str, cost: float, n: int, max_iter: int =
                                  maxIter=max_iter, tol=TOLERANCE, featuresCol="features", labelCol="label")
     else:
         raise ValueError(kind)
-    return est.fit(train)
+    return est.fit(solver_input(train, n))
 
 
 def _vectorized(docs: DataFrame, text: str = "comment_text"):
@@ -248,7 +252,7 @@ def mlp_classifier(spark: SparkSession, data_dir: str, store: str | None = None,
     train_v = bag_of_words(train, "stems", vocab).withColumn("y", index[F.col("cat")]).cache()
     model = MultilayerPerceptronClassifier(layers=[len(vocab), hidden, len(classes)], maxIter=max_iter,
                                            solver="l-bfgs", seed=1008, featuresCol="features", labelCol="y",
-                                           blockSize=128).fit(train_v)
+                                           blockSize=128).fit(solver_input(train_v, train_v.count()))
     model.write().overwrite().save(f"{store}/weights")
     spark.createDataFrame([{"vocabulary": json.dumps(vocab), "classes": json.dumps(classes),
                             "saved_at": dt.datetime.now(dt.timezone.utc).isoformat()}]) \
