@@ -12,6 +12,7 @@ CASES = [
     (ev.classification_metrics, ev.CLASSIFICATION_METRICS_SQL),
     (ev.roc_auc, ev.ROC_AUC_SQL),
     (ev.subgroup_metrics, ev.SUBGROUP_METRICS_SQL),
+    (ev.subgroup_auc, ev.SUBGROUP_AUC_SQL),
     (ev.per_class_report, ev.PER_CLASS_REPORT_SQL),
     (ev.loss_and_batch_recall, ev.LOSS_AND_BATCH_RECALL_SQL),
     (ev.select_best_model, ev.SELECT_BEST_MODEL_SQL),

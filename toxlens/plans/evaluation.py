@@ -49,8 +49,8 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.select(*RUN, mt.auc_of_counts(F.col("tp"), F.col("fn"), F.col("fp"), F.col("tn"), 3).alias("auc"))
 
 
-def subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four metrics per run within each overlapping subtype slice.
+def subgroup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TP, FN, FP, TN per run within each overlapping subtype slice.
 
     Membership is evaluated per row inside one aggregate (four conditional
     count sets), then unpivoted; rows are never replicated per subgroup.
@@ -65,14 +65,30 @@ def subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_if(inside & (y == 0) & (p == 1)).alias(f"{s}__fp"),
                  F.count_if(inside & (y == 0) & (p == 0)).alias(f"{s}__tn")]
     wide = df.groupBy(*RUN).agg(*aggs)
-    stacked = wide.select(*RUN, F.explode(F.array(*[
+    return wide.select(*RUN, F.explode(F.array(*[
         F.struct(F.lit(s).alias("subgroup"), *[F.col(f"{s}__{k}").cast("bigint").alias(k)
                                                for k in ("tp", "fn", "fp", "tn")])
         for s in SUBGROUPS])).alias("g")).select(*RUN, "g.*")
-    overall = mt.slice_metrics(stacked, RUN + ["subgroup"], 3).where(F.col("slice") == "Overall")
+
+
+def subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four metrics per run within each overlapping subtype slice."""
+    overall = mt.slice_metrics(subgroup_counts(spark, data_dir), RUN + ["subgroup"], 3) \
+        .where(F.col("slice") == "Overall")
     return overall.select(*RUN, "subgroup", "n", "accuracy", "precision", "recall", "f1")
 
 
+def subgroup_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC of the hard predictions per run within each subtype slice, next
+    to the slice's row and positive counts: a model can rank well overall
+    and still fail inside one kind of abuse. Null when the slice lacks
+    either true class."""
+    c = subgroup_counts(spark, data_dir)
+    tp, fn, fp, tn = (F.col(k) for k in ("tp", "fn", "fp", "tn"))
+    return c.select(*RUN, "subgroup", (tp + fn + fp + tn).alias("n"), (tp + fn).alias("positives"),
+                    mt.auc_of_counts(tp, fn, fp, tn, 3).alias("auc"))
+
+
 def per_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class as positive over all rows, in percent, per run."""
     return mt.per_class_report(run_counts(spark, data_dir), RUN, 5)
@@ -143,7 +159,7 @@ _AUC = _r("tp * (tn + fp) + tn * (tp + fn)", "2 * (tp + fn) * (tn + fp)")
 ROC_AUC_SQL = f"""WITH {_BASE}, {_COUNTS}
 SELECT model, epoch, CASE WHEN tp + fn = 0 OR tn + fp = 0 THEN NULL ELSE {_AUC} END AS auc FROM counts"""
 
-SUBGROUP_METRICS_SQL = f"""WITH {_BASE},
+_SUBGROUP_COUNTS = f"""{_BASE},
 sg AS (SELECT * FROM (VALUES ('identity_attack'), ('obscene'), ('insult'), ('threat')) t(subgroup)),
 runs AS (SELECT DISTINCT model, epoch FROM lp),
 m AS (SELECT lp.*, sg.subgroup FROM lp CROSS JOIN sg WHERE CASE sg.subgroup
@@ -155,10 +171,16 @@ cnt AS (SELECT model, epoch, subgroup,
   FROM m GROUP BY ALL),
 counts AS (SELECT r.model, r.epoch, sg.subgroup, coalesce(tp, 0) AS tp, coalesce(fn, 0) AS fn,
   coalesce(fp, 0) AS fp, coalesce(tn, 0) AS tn FROM runs r CROSS JOIN sg
-  LEFT JOIN cnt ON cnt.model = r.model AND cnt.epoch IS NOT DISTINCT FROM r.epoch AND cnt.subgroup = sg.subgroup),
+  LEFT JOIN cnt ON cnt.model = r.model AND cnt.epoch IS NOT DISTINCT FROM r.epoch AND cnt.subgroup = sg.subgroup)"""
+
+SUBGROUP_METRICS_SQL = f"""WITH {_SUBGROUP_COUNTS},
 ms AS ({metrics_sql('counts', ['model', 'epoch', 'subgroup'], False)})
 SELECT model, epoch, subgroup, n, accuracy, precision, recall, f1 FROM ms WHERE slice = 'Overall'"""
 
+SUBGROUP_AUC_SQL = f"""WITH {_SUBGROUP_COUNTS}
+SELECT model, epoch, subgroup, tp + fn + fp + tn AS n, tp + fn AS positives,
+  CASE WHEN tp + fn = 0 OR tn + fp = 0 THEN NULL ELSE {_AUC} END AS auc FROM counts"""
+
 PER_CLASS_REPORT_SQL = f"""WITH {_BASE}, {_COUNTS}
 SELECT model, epoch, {_r('2 * tp', '2 * tp + fp + fn', 5, 100)} AS target_f1,
   {_r('tp', 'tp + fp', 5, 100)} AS target_precision, {_r('tp', 'tp + fn', 5, 100)} AS target_recall,
