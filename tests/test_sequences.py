@@ -113,3 +113,27 @@ def test_sweep_one_epoch(spark, data_dir, tmp_path):
     out = sq.sequence_model_sweep(spark, data_dir, str(tmp_path / "sw"), epochs=1).collect()
     assert len(out) == len({(r.proportion, r.ratio) for r in out})
     assert all(r.epoch == 1 and r.n_val > 0 and 0 <= r.accuracy <= 1 for r in out)
+
+
+def test_segmented_backpropagation_is_exact():
+    rng = np.random.RandomState(2)
+    emb = rng.normal(size=(30, 5))
+    params = rnn.init_params(5, 4, seed=4)
+    idx, mask = rnn.pad_batch([list(rng.randint(0, 30, n)) for n in (1, 7, 23, 40, 0)])
+    y = np.array([1, 0, 1, 0, 1])
+    loss, grads = rnn.loss_and_grads(params, emb, idx, mask, y)
+    seg_loss, seg_grads = rnn.loss_and_grads(params, emb, idx, mask, y, cache_bytes=0)
+    assert seg_loss == loss
+    for name in rnn.PARAM_ORDER:
+        assert np.array_equal(seg_grads[name], grads[name]), name
+
+
+def test_scoring_chunks_do_not_change_probabilities():
+    rng = np.random.RandomState(5)
+    emb = rng.normal(size=(40, 6))
+    flat = rnn.flatten(rnn.init_params(6, 5, seed=6))
+    seqs = [list(rng.randint(0, 40, n)) for n in (0, 1, 3, 60, 2, 9, 200, 4)]
+    one_by_one = np.array([rnn.predict_proba(flat, emb, [s], 6, 5)[0] for s in seqs])
+    chunked = rnn.predict_proba(flat, emb, seqs, 6, 5, budget=64)
+    wide = rnn.predict_proba(flat, emb, seqs, 6, 5, budget=10**6)
+    assert np.allclose(chunked, one_by_one, atol=1e-12) and np.allclose(wide, one_by_one, atol=1e-12)
