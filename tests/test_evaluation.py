@@ -13,6 +13,7 @@ CASES = [
     (ev.roc_auc, ev.ROC_AUC_SQL),
     (ev.subgroup_metrics, ev.SUBGROUP_METRICS_SQL),
     (ev.subgroup_auc, ev.SUBGROUP_AUC_SQL),
+    (ev.score_auc, ev.SCORE_AUC_SQL),
     (ev.per_class_report, ev.PER_CLASS_REPORT_SQL),
     (ev.loss_and_batch_recall, ev.LOSS_AND_BATCH_RECALL_SQL),
     (ev.select_best_model, ev.SELECT_BEST_MODEL_SQL),
@@ -31,3 +32,26 @@ def test_subgroups_cover_every_run(spark, data_dir):
     out = ev.subgroup_metrics(spark, data_dir)
     runs = ev.confusion_counts(spark, data_dir).count()
     assert out.count() == 4 * runs
+
+
+def test_score_auc_small_buckets_match_pairs(spark, data_dir):
+    """Few buckets put many scores in each; the result must not change, and
+    it must equal counting every (toxic, non-toxic) pair directly."""
+    import itertools
+    rows = ev.labelled_predictions(spark, data_dir).where("prob_toxic IS NOT NULL") \
+        .select("model", "epoch", "prob_toxic", "y").collect()
+    want = {}
+    for run, grp in itertools.groupby(sorted(rows, key=lambda r: (r.model, r.epoch or 0)),
+                                      key=lambda r: (r.model, r.epoch)):
+        grp = list(grp)
+        pos = [r.prob_toxic for r in grp if r.y == 1]
+        neg = [r.prob_toxic for r in grp if r.y == 0]
+        if pos and neg:
+            wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
+            want[run] = wins / (len(pos) * len(neg))
+    assert want
+    for b in (3, ev.SCORE_BUCKETS):
+        got = {(r.model, r.epoch): r.auc for r in ev.score_auc(spark, data_dir, buckets=b).collect()
+               if r.auc is not None}
+        assert got.keys() == want.keys()
+        assert all(abs(got[k] - want[k]) < 1e-9 for k in want)

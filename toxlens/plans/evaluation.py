@@ -49,6 +49,46 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.select(*RUN, mt.auc_of_counts(F.col("tp"), F.col("fn"), F.col("fp"), F.col("tn"), 3).alias("auc"))
 
 
+# Score buckets per run for the rank-based AUC. Bucket totals form a table
+# of at most runs x SCORE_BUCKETS rows; ranks inside a bucket run over the
+# bucket's distinct scores only.
+SCORE_BUCKETS = 1024
+
+
+def score_auc(spark: SparkSession, data_dir: str, buckets: int = SCORE_BUCKETS) -> DataFrame:
+    """Area under the ROC curve of each run's predicted probabilities: the
+    chance that a toxic comment scores above a non-toxic one, ties counting
+    half. Null for runs without probabilities or lacking either class.
+
+    Rows first collapse to one per run and distinct score (map-side
+    partial counts). Each score's count of lower-scored negatives is its
+    bucket's offset (a running sum over the small bucket-total table) plus
+    a running sum inside its (run, bucket) group, so no run is ranked in a
+    single task however many rows it holds.
+    """
+    lp = labelled_predictions(spark, data_dir)
+    scored = F.col("prob_toxic").isNotNull()
+    per_score = (lp.groupBy(*RUN, "prob_toxic")
+                 .agg(F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg"))
+                 .withColumn("_b", F.least(F.greatest(F.floor(F.col("prob_toxic") * buckets), F.lit(0)),
+                                           F.lit(buckets - 1)).cast("int")))
+    totals = per_score.where(scored).groupBy(*RUN, "_b").agg(F.sum("neg").alias("_bn"))
+    before = Window.partitionBy(*RUN).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(F.col("model").alias("_m"), F.col("epoch").alias("_e"), F.col("_b").alias("_ob"),
+                            F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_offset"))
+    key = ((per_score["model"] == offsets["_m"]) & per_score["epoch"].eqNullSafe(offsets["_e"])
+           & (per_score["_b"] == offsets["_ob"]))
+    within = Window.partitionBy(*RUN, "_b").orderBy("prob_toxic").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("_offset") + F.coalesce(F.sum("neg").over(within), F.lit(0))
+    ranked = per_score.join(offsets, key, "left").withColumn("_below", below)
+    pos, neg = F.col("pos"), F.col("neg")
+    runs = ranked.groupBy(*RUN).agg(
+        F.sum(F.when(scored, pos * F.col("_below") + 0.5 * pos * neg)).alias("_u"),
+        F.sum(F.when(scored, pos)).alias("_p"), F.sum(F.when(scored, neg)).alias("_n"))
+    auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p") * F.col("_n")))
+    return runs.select(*RUN, auc.cast("double").alias("auc"))
+
+
 def subgroup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """TP, FN, FP, TN per run within each overlapping subtype slice.
 
@@ -216,3 +256,13 @@ RANK_CLASSES_SQL = """WITH p AS (SELECT prediction_id, list_sort(list_filter(
     lambda s: -s.k > 0.2)) AS kept FROM predictions WHERE prob_toxic IS NOT NULL)
 SELECT prediction_id, list_transform(kept, lambda s: {'class': s.class, 'score': -s.k}) AS ranked,
   kept[1].class AS top FROM p"""
+
+SCORE_AUC_SQL = f"""WITH {_BASE},
+s AS (SELECT model, epoch, prob_toxic AS p, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y = 0) AS neg
+      FROM lp WHERE prob_toxic IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY model, epoch ORDER BY p
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM s),
+a AS (SELECT model, epoch, sum(pos * below + 0.5 * pos * neg) AS u, sum(pos) AS np, sum(neg) AS nn FROM r GROUP BY ALL),
+runs AS (SELECT DISTINCT model, epoch FROM lp)
+SELECT runs.model, runs.epoch, CASE WHEN np > 0 AND nn > 0 THEN u / (np * nn) END AS auc
+FROM runs LEFT JOIN a ON a.model = runs.model AND a.epoch IS NOT DISTINCT FROM runs.epoch"""
