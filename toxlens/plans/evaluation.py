@@ -72,7 +72,9 @@ def score_auc(spark: SparkSession, data_dir: str, buckets: int = SCORE_BUCKETS)
                  .agg(F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg"))
                  .withColumn("_b", F.least(F.greatest(F.floor(F.col("prob_toxic") * buckets), F.lit(0)),
                                            F.lit(buckets - 1)).cast("int")))
-    totals = per_score.where(scored).groupBy(*RUN, "_b").agg(F.sum("neg").alias("_bn"))
+    # Unfiltered, so this branch shares the per-score exchange with the
+    # other; the null-score group adds nothing to any offset.
+    totals = per_score.groupBy(*RUN, "_b").agg(F.sum(F.when(scored, F.col("neg"))).alias("_bn"))
     before = Window.partitionBy(*RUN).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(F.col("model").alias("_m"), F.col("epoch").alias("_e"), F.col("_b").alias("_ob"),
                             F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_offset"))
