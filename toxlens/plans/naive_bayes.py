@@ -59,11 +59,11 @@ def fit_nb(train: DataFrame, keys: list[str], text: str = "comment_text", label:
     The vocabulary and term table are cached: both are read by every later
     scoring step, and recomputing them would rescan the training text.
     """
-    n_docs = train.count()
-    vocab = tfidf.fit_vocabulary(train, keys, text, min_df, n_docs).cache()
+    counts = nb.class_counts(train, label)
+    vocab = tfidf.fit_vocabulary(train, keys, text, min_df, sum(counts.values())).cache()
     n_terms = vocab.count()
     weights = tfidf.transform(train, keys, vocab, text, n_terms, carry=[label])
-    priors = nb.class_priors(train, label)
+    priors = nb.priors_of(counts)
     terms = nb.fit_multinomial(weights, vocab, priors, label, n_terms).cache()
     return FittedNB(vocab, terms, priors, n_terms)
 
