@@ -20,7 +20,7 @@ from toxlens.functions import labels as lb
 from toxlens.functions import text as tx
 from toxlens.functions.text import join_tokens
 from toxlens.operators.features import with_all_features
-from toxlens.operators.stemming import stem_table, stem_tokens
+from toxlens.operators.stemming import spread_for_python, stem_table, stem_tokens
 from toxlens.session import job_dir
 from toxlens.sources.storage import path_exists
 from toxlens.sources.tables import comments, distinct_comments, stop_word_list
@@ -73,7 +73,7 @@ def feature_frame(df: DataFrame, stops: list[str]) -> DataFrame:
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row with the four model text columns added in one pass."""
     stops = stop_word_list(spark, data_dir)
-    df = comments(spark, data_dir)
+    df = spread_for_python(comments(spark, data_dir))
     cleaned = tx.remove_stopwords(tx.clean_tokens("comment_text"), stops)
     return (df.withColumn("_c", cleaned)
             .withColumn("cleaned_w_stopwords_str", join_tokens(tx.clean_tokens("comment_text")))
