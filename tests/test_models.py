@@ -70,3 +70,14 @@ def test_vectorizer_checks_vocabulary_size(spark, monkeypatch):
     monkeypatch.setattr(vectors, "MAX_VECTOR_TERMS", 2)
     with pytest.raises(ValueError):
         vectors.vocabulary_lists(vocab)
+
+
+def test_experiment_grid_runs_every_config_concurrently_and_resumes(spark, odd_dir, tmp_path):
+    store = str(tmp_path / "grid")
+    n_configs = spark.read.parquet(f"{odd_dir}/grid_configs.parquet").count()
+    first = md.experiment_grid(spark, odd_dir, store, workers=4, max_iter=10)
+    rows = sorted(map(tuple, first.collect()), key=repr)
+    assert len(rows) == 3 * n_configs
+    assert {r[0] for r in rows} == set(range(1, n_configs + 1))
+    again = sorted(map(tuple, md.experiment_grid(spark, odd_dir, store, workers=4, max_iter=10).collect()), key=repr)
+    assert again == rows

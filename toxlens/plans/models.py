@@ -205,9 +205,11 @@ def experiment_grid(spark: SparkSession, data_dir: str, store: str | None = None
     """Hold-out metrics by slice for every configuration of the grid.
 
     Features are written once and read by every configuration. Each
-    configuration's metrics are stored as they finish, so a restart skips
-    configurations already evaluated. Independent configurations run as
-    concurrent Spark jobs from a small driver thread pool.
+    configuration's metrics are stored as they finish, in a folder of their
+    own (``config_no=N``), so a restart skips configurations already
+    evaluated and concurrent writers never share a commit folder.
+    Independent configurations run as concurrent Spark jobs from a small
+    driver thread pool.
     """
     store = store or job_dir(spark, "experiment_grid")
     feats = grid_features(spark, data_dir, f"{store}/features").cache()
@@ -219,11 +221,13 @@ def experiment_grid(spark: SparkSession, data_dir: str, store: str | None = None
                if c.config_no not in done]
 
     def run(cfg):
-        evaluate_config(spark, feats, cfg, max_iter).write.mode("append").parquet(results)
+        (evaluate_config(spark, feats, cfg, max_iter).drop("config_no")
+         .write.mode("overwrite").parquet(f"{results}/config_no={cfg.config_no}"))
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
         list(pool.map(run, configs))
-    return spark.read.parquet(results).select("config_no", "slice", "n", "accuracy", "precision", "recall", "f1")
+    return spark.read.parquet(results).select(F.col("config_no").cast("int"), "slice", "n", "accuracy", "precision",
+                                              "recall", "f1")
 
 
 # ------------------------------------------------------------------- MLP
