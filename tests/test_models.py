@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,5 +81,7 @@ def test_experiment_grid_runs_every_config_concurrently_and_resumes(spark, odd_d
     rows = sorted(map(tuple, first.collect()), key=repr)
     assert len(rows) == 3 * n_configs
     assert {r[0] for r in rows} == set(range(1, n_configs + 1))
+    # An interrupted attempt leaves only its hidden temporary folder behind.
+    os.makedirs(os.path.join(store, "results", "config_no=1", "attempt=stopped", "_temporary", "0"))
     again = sorted(map(tuple, md.experiment_grid(spark, odd_dir, store, workers=4, max_iter=10).collect()), key=repr)
     assert again == rows

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
@@ -206,8 +207,8 @@ def experiment_grid(spark: SparkSession, data_dir: str, store: str | None = None
 
     Features are written once and read by every configuration. Each
     configuration's metrics are stored as they finish, in a folder of their
-    own (``config_no=N``), so a restart skips configurations already
-    evaluated and concurrent writers never share a commit folder.
+    own (``config_no=N/attempt=...``), so a restart skips configurations
+    already evaluated and concurrent writers never share a commit folder.
     Independent configurations run as concurrent Spark jobs from a small
     driver thread pool.
     """
@@ -221,8 +222,10 @@ def experiment_grid(spark: SparkSession, data_dir: str, store: str | None = None
                if c.config_no not in done]
 
     def run(cfg):
+        # A fresh attempt folder: an interrupted attempt leaves only a hidden
+        # temporary folder, which readers skip, and nothing is overwritten.
         (evaluate_config(spark, feats, cfg, max_iter).drop("config_no")
-         .write.mode("overwrite").parquet(f"{results}/config_no={cfg.config_no}"))
+         .write.mode("errorifexists").parquet(f"{results}/config_no={cfg.config_no}/attempt={uuid.uuid4().hex}"))
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
         list(pool.map(run, configs))
