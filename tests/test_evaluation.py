@@ -55,3 +55,19 @@ def test_score_auc_small_buckets_match_pairs(spark, data_dir):
                if r.auc is not None}
         assert got.keys() == want.keys()
         assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+@pytest.mark.parametrize("which", ["data_dir", "odd_dir"])
+def test_calibration_bins_match_sql(spark, request, which):
+    """Means are compared within 1e-9: both sides sum in their own order,
+    so rounding both to fixed places can split a value at a boundary."""
+    d = request.getfixturevalue(which)
+
+    def key(r):
+        return (r[0], -1 if r[1] is None else r[1], r[2])
+    got = sorted((tuple(r) for r in ev.calibration_bins(spark, d).collect()), key=key)
+    want = sorted(duck(d).sql(ev.CALIBRATION_BINS_SQL).fetchall(), key=key)
+    assert got and len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:3] == w[:3] and g[5] == w[5]
+        assert all(abs(a - b) < 1e-9 for a, b in zip(g[3:5] + g[6:], w[3:5] + w[6:]))

@@ -91,6 +91,25 @@ def score_auc(spark: SparkSession, data_dir: str, buckets: int = SCORE_BUCKETS)
     return runs.select(*RUN, auc.cast("double").alias("auc"))
 
 
+CALIBRATION_BINS = 10
+
+
+def calibration_bins(spark: SparkSession, data_dir: str, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Per run with probabilities and equal-width probability bin: rows,
+    mean predicted probability and observed toxic share, to see whether a
+    model's scores can be read as chances. A probability of exactly 1 falls
+    in the top bin; rows without a probability are left out. One partial
+    aggregate per (run, bin), so a busy run reaches the shuffle as one row
+    per bin and task."""
+    lp = labelled_predictions(spark, data_dir).where(F.col("prob_toxic").isNotNull())
+    b = F.least(F.greatest(F.floor(F.col("prob_toxic") * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    return (lp.groupBy(*RUN, b.alias("bin"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg("prob_toxic").alias("mean_prob"),
+                 F.avg("y").alias("toxic_share"))
+            .select(*RUN, "bin", (F.col("bin") / F.lit(float(bins))).alias("low"),
+                    ((F.col("bin") + 1) / F.lit(float(bins))).alias("high"), "rows", "mean_prob", "toxic_share"))
+
+
 def subgroup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """TP, FN, FP, TN per run within each overlapping subtype slice.
 
@@ -268,3 +287,9 @@ a AS (SELECT model, epoch, sum(pos * below + 0.5 * pos * neg) AS u, sum(pos) AS
 runs AS (SELECT DISTINCT model, epoch FROM lp)
 SELECT runs.model, runs.epoch, CASE WHEN np > 0 AND nn > 0 THEN u / (np * nn) END AS auc
 FROM runs LEFT JOIN a ON a.model = runs.model AND a.epoch IS NOT DISTINCT FROM runs.epoch"""
+
+CALIBRATION_BINS_SQL = f"""WITH {_BASE},
+b AS (SELECT *, CAST(least(greatest(floor(prob_toxic * 10), 0), 9) AS INTEGER) AS bin FROM lp
+      WHERE prob_toxic IS NOT NULL)
+SELECT model, epoch, bin, bin / 10 AS low, (bin + 1) / 10 AS high, count(*) AS rows, avg(prob_toxic) AS mean_prob,
+  avg(y) AS toxic_share FROM b GROUP BY model, epoch, bin"""
