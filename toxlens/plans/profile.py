@@ -317,18 +317,19 @@ def article_hourly_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     what that share predicts (``excess_toxic``), to find hours when abuse on
     an article spikes. Comments without a parseable time form the null hour.
 
-    Both aggregates combine map-side, so the busiest article reaches the
-    shuffle as one partial row per hour and task; the article totals are
-    one row per article and join back on the article key.
+    The aggregate combines map-side, so the busiest article reaches the
+    shuffle as one partial row per hour and task. The article's share is a
+    window over those hourly rows, so the comments are aggregated once and
+    the busiest article's window holds one row per hour it spans.
     """
     df = distinct_comments(spark, data_dir).select(
         "article_id", F.date_trunc("hour", parse_created(F.col("created_date"))).alias("hour"),
         lb.binary_label("target").alias("label"))
     hourly = (df.groupBy("article_id", "hour")
               .agg(F.count(F.lit(1)).cast("bigint").alias("comments"), F.sum("label").cast("bigint").alias("toxic")))
-    per_article = hourly.groupBy("article_id").agg(
-        (F.sum("toxic") / F.sum("comments")).alias("article_toxic_share"))
-    return (hourly.join(per_article, "article_id")
+    article = Window.partitionBy("article_id")
+    share = (F.sum("toxic").over(article) / F.sum("comments").over(article)).alias("article_toxic_share")
+    return (hourly.select("*", share)
             .select("article_id", "hour", "comments", "toxic", (F.col("toxic") / F.col("comments")).alias("toxic_share"),
                     "article_toxic_share",
                     (F.col("toxic") - F.col("comments") * F.col("article_toxic_share")).alias("excess_toxic")))
