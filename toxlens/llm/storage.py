@@ -1,0 +1,18 @@
+"""Intermediate tables in the shared folder of the session."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from toxlens.session import job_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write the rows as parquet under ``spark.checkpoint.dir`` and read them back.
+
+    Later steps start from files that every executor can read, so a lost
+    executor costs one step and not the whole job.
+    """
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
