@@ -36,6 +36,6 @@ def test_empty_table_and_clashing_columns(spark):
     schema = "doc_id long, text string, id long, first string, n_words string"
     assert remove_repeated_passages(spark.createDataFrame([], schema)).count() == 0
     text = " ".join(map(str, range(25)))
-    rows = [(1, text, 5, "x", "y"), (2, text, None, None, None), (2, text, 6, "x", "y")]
-    got = sorted((r.doc_id, r.n_removed) for r in remove_repeated_passages(spark.createDataFrame(rows, schema)).collect())
-    assert got == [(1, 0), (2, 25), (2, 25)]
+    rows = [(1, text, 5, "x", "y"), (2, text, None, None, None), (2, text, 6, "x", "y"), (None, text, 7, "x", "y")]
+    got = [(r.doc_id, r.n_removed) for r in remove_repeated_passages(spark.createDataFrame(rows, schema)).collect()]
+    assert sorted(got, key=str) == [(1, 0), (2, 25), (2, 25), (None, 0)]

@@ -46,7 +46,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "do
 
     A null or empty text has no words. A text with fewer words than a window
     keeps them all. Rows with the same id count as one document for the order,
-    so copies under one id keep their words. A null id comes last.
+    so copies under one id keep their words. Rows with a null id are returned
+    whole and never count as earlier.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -78,7 +79,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "do
                     ["window", "id"])
 
     id_type = docs.schema["id"].dataType
-    windows = docs.mapInArrow(candidates, T.StructType([
+    windows = docs.where(F.col("id").isNotNull()).mapInArrow(candidates, T.StructType([
         T.StructField("window", T.LongType()), T.StructField("id", id_type)]))
     held_first = (windows.groupBy("window").agg(F.min("id").alias("id"))
                   .groupBy(F.col("id").alias("owner")).agg(F.collect_list("window").alias("first")))
@@ -93,7 +94,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "do
                 lengths = first.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
                 own = keyed(first.flatten().to_numpy(zero_copy_only=False).view(np.uint64),
                             np.repeat(np.arange(len(texts)), lengths))
-                gone = ~(np.isin(keys, own) & first_of_each(keys))
+                has_id = block.column("id").is_valid().to_numpy(zero_copy_only=False)
+                gone = ~(np.isin(keys, own) & first_of_each(keys)) & has_id[text]
                 offsets = np.cumsum(counts) - counts
                 begins = np.sort(offsets[text[gone]] + start[gone])
                 cover = np.zeros(int(counts.sum()) + 1, np.int64)
@@ -107,7 +109,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "do
                     [block.column("id"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()),
                      pa.array(removed, pa.int64())], ["id", "kept_text", "n_words", "n_removed"])
 
-    joined = docs.join(held_first, F.col("id").eqNullSafe(F.col("owner")), "left").select("id", "text", "first")
+    joined = docs.join(held_first, F.col("id") == F.col("owner"), "left").select("id", "text", "first")
     return joined.mapInArrow(strip, T.StructType([
         T.StructField("id", id_type), T.StructField("kept_text", T.StringType()),
         T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])

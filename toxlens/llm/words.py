@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 BASE = 0x9E3779B97F4A7C15
 #: Bytes that separate words: space and tab to carriage return.
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
