@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from toxlens.llm.storage import stored
 
 
+BROADCAST_BYTES = 64 << 20
+
+
 def normalised_words(text: Column) -> Column:
     """Words of digits, letters and non-ASCII characters, with A-Z in lower case."""
     lower = F.translate(text, ascii_uppercase, ascii_lowercase)
@@ -36,53 +39,50 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 13, doc_i
     Any occurrence of a window covers one run of half its words that starts at
     a multiple of a fixed step, so only those runs of a document are hashed and
     looked up among all runs of the items. That look-up can only report too
-    much: each hit is then compared word by word. The item runs are stored
-    first, and Spark broadcasts them if small enough for its threshold and
-    joins by their hash otherwise.
+    much: each hit is then compared word by word where it is found, and no text
+    is shuffled. The item runs are broadcast in blocks of about
+    ``BROADCAST_BYTES``; more benchmark text means more scans, not more memory.
 
     Null texts have no words. Items with a null id mark words but are not
-    listed. Rows that share a document id share their candidate hits, and each
-    row is compared with its own words.
+    listed. Rows that share a document id share their hits.
     """
     docs = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("body"))
-    items = benchmark.select(F.col(item_id).alias("item"), normalised_words(F.col(item_text)).alias("item_words"))
+    items = benchmark.select(F.col(item_id).cast("string").alias("item"), normalised_words(F.col(item_text)).alias("item_words"))
     items = stored(items.where(F.size("item_words") > 0).withColumn(
         "span", F.least(F.size("item_words"), F.lit(width))).distinct(), "benchmark_items")
-    found = None
-    for span in sorted(r.span for r in items.select("span").distinct().collect()):
+    n = F.size("item_words").cast("long")
+    sizes = items.groupBy("span").agg(F.sum(n * (32 * n + 64)).alias("bytes")).orderBy("span").collect()
+    words = docs.select("doc", normalised_words(F.col("body")).alias("words"))
+    found = docs.select("doc", F.lit("").alias("item"), F.array().cast("array<int>").alias("covered")).where(F.lit(False))
+
+    def starts(span: int) -> Column:
+        """Where a window of the item that covers the hit run occurs in the document."""
+        def same(start: Column) -> Column:
+            at = F.col("offset") + start
+            return (at >= 0) & F.forall(F.sequence(F.lit(0), F.lit(span - 1)), lambda k: F.coalesce(
+                F.get("words", at + k) == F.get("item_words", start + k), F.lit(False)))
+        return F.filter(F.sequence(F.lit(0), F.size("item_words") - span), same)
+
+    for span, total in sizes:
         size = (span + 1) // 2
         step = span - size + 1
-        runs = stored(items.where(F.col("span") == span).select(
-            "item", "item_words", "span", F.posexplode(grams(F.col("item_words"), size, 1)).alias("at", "gram")), "benchmark_runs")
-        words = docs.select("doc", normalised_words(F.col("body")).alias("words"))
-        scanned = words.select("doc", F.posexplode(grams(F.col("words"), size, step)).alias("nth", "gram"))
-        hits = scanned.join(runs, "gram").select(
-            "doc", F.struct("item", "item_words", "span", (F.col("nth") * step - F.col("at")).alias("offset")).alias("hit"))
-        found = hits if found is None else found.union(hits)
-    if found is None:
-        return docs.select(F.col("doc").alias(doc_id), F.size(normalised_words(F.col("body"))).cast("long").alias("n_words"),
-                           F.array().cast("array<int>").alias("hit_words"), F.array().cast("array<string>").alias("items"))
-    found = stored(found.groupBy(F.col("doc").alias("hit_doc")).agg(F.collect_set("hit").alias("hits")), "benchmark_candidates")
-
-    def same(hit: Column, start: Column) -> Column:
-        at = hit["offset"] + start
-        return (at >= 0) & F.forall(F.sequence(F.lit(0), hit["span"] - 1), lambda k: F.coalesce(
-            F.get("words", at + k) == F.get(hit["item_words"], start + k), F.lit(False)))
-
-    def occurrences(hit: Column) -> Column:
-        starts = F.filter(F.sequence(F.lit(0), F.size(hit["item_words"]) - hit["span"]), lambda s: same(hit, s))
-        covered = F.transform(starts, lambda s: F.sequence(hit["offset"] + s, hit["offset"] + s + hit["span"] - 1))
-        return F.struct(hit["item"].cast("string").alias("item"), F.array_distinct(F.flatten(covered)).alias("covered"))
-
-    joined = docs.join(found, F.col("doc").eqNullSafe(F.col("hit_doc")), "left")
-    judged = (joined.select("doc", "hits", normalised_words(F.col("body")).alias("words"))
-              .select("doc", F.size("words").cast("long").alias("n_words"),
-                      F.filter(F.transform("hits", occurrences), lambda x: F.size(x["covered"]) > 0).alias("true_hits")))
-    none = F.array().cast("array<string>")
-    return judged.select(
-        F.col("doc").alias(doc_id), "n_words",
-        F.coalesce(F.array_sort(F.array_distinct(F.flatten(F.col("true_hits.covered")))), F.array().cast("array<int>")).alias("hit_words"),
-        F.coalesce(F.array_sort(F.array_distinct(F.filter(F.col("true_hits.item"), lambda i: i.isNotNull()))), none).alias("items"))
+        blocks = total // BROADCAST_BYTES + 1
+        scanned = (words.select("doc", "words", grams(F.col("words"), size, step).alias("grams"))
+                   .select("doc", "words", F.posexplode_outer("grams").alias("nth", "gram")))
+        for block in range(blocks):
+            own = items.where((F.col("span") == span) & (F.pmod(F.xxhash64("item", "item_words"), F.lit(blocks)) == block))
+            runs = own.select("item", "item_words", F.posexplode(grams(F.col("item_words"), size, 1)).alias("at", "gram"))
+            hits = (scanned.join(F.broadcast(runs), "gram").withColumn("offset", F.col("nth") * step - F.col("at"))
+                    .select("doc", "item", "offset", starts(span).alias("starts")))
+            found = found.union(hits.select("doc", "item", F.flatten(F.transform(
+                "starts", lambda s: F.sequence(F.col("offset") + s, F.col("offset") + s + (span - 1)))).alias("covered")))
+    found = found.distinct().groupBy(F.col("doc").alias("hit_doc")).agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("hit_words"),
+        F.array_sort(F.collect_set(F.when(F.size("covered") > 0, F.col("item")))).alias("items"))
+    counted = words.select("doc", F.size("words").cast("long").alias("n_words"))
+    return counted.join(found, F.col("doc").eqNullSafe(F.col("hit_doc")), "left").select(
+        F.col("doc").alias(doc_id), "n_words", F.coalesce("hit_words", F.array().cast("array<int>")).alias("hit_words"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
 def is_contaminated(n_hit: Column, n_words: Column, share: int = 20) -> Column:
