@@ -153,8 +153,11 @@ def simhash_groups(docs: DataFrame, size: int = 3, doc_id: str = "doc_id", text:
 
 
 def keep_one_of_each_group(docs: DataFrame, size: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keep the row with the smallest id of each SimHash group, with all columns."""
+    """Keep the row with the smallest id of each SimHash group, with all columns.
+
+    The list of rows to drop grows with the corpus, so it is never broadcast.
+    """
     groups = simhash_groups(docs, size, doc_id, text)
-    drop = groups.where(F.col(doc_id) != F.col("group")).select(F.col(doc_id).alias("drop_id"))
+    drop = groups.where(F.col(doc_id) != F.col("group")).select(F.col(doc_id).alias("drop_id")).hint("merge")
     kept = docs.select(F.struct("*").alias("doc")).join(drop, F.col(f"doc.{doc_id}") == F.col("drop_id"), "left_anti")
     return kept.select("doc.*")
