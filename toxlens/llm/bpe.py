@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 
 from toxlens.llm.words import text_blocks, texts_of
 
-MAX_MEMO = 400_000
+MAX_MEMO = 200_000
 
 
 class PairMerger:
@@ -144,6 +145,12 @@ class BpeCodec:
         return b" ".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
+@lru_cache(maxsize=1)
+def codec_of(definition: str) -> BpeCodec:
+    """The codec of a Python worker, with what it has seen in earlier tasks."""
+    return BpeCodec(definition)
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Token ids of every whole text and the text decoded from them.
 
@@ -157,9 +164,9 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", t
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
 
     def encode(batches):
-        codec = BpeCodec(definition.value)
+        codec = codec_of(definition.value)
         for batch in batches:
-            for block in text_blocks(batch, max_bytes=2_000_000):
+            for block in text_blocks(batch, max_bytes=1_000_000):
                 ids, starts = codec.encode(texts_of(block))
                 decoded = [codec.decode(ids[a:b]) for a, b in zip(starts, starts[1:])]
                 yield pa.RecordBatch.from_arrays(

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ from toxlens.llm.words import text_blocks, texts_of
 UNKNOWN = "und"
 LONGEST_GRAM = 5
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
-MAX_MEMO = 400_000
+MAX_MEMO = 200_000
 
 
 def words_in(text: bytes) -> list[str]:
@@ -144,6 +146,12 @@ class Identifier:
         return names, best
 
 
+@lru_cache(maxsize=1)
+def identifier_of(model: Broadcast) -> Identifier:
+    """The identifier of a Python worker, with what it has scored in earlier tasks."""
+    return Identifier(model.value)
+
+
 def identify_language(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``lang_pred`` and ``score`` (0 to 1) of every whole text, with its id.
 
@@ -154,7 +162,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
 
     def judge(batches):
-        identify = Identifier(known.value)
+        identify = identifier_of(known)
         for batch in batches:
             for block in text_blocks(batch):
                 names, best = identify(texts_of(block))
@@ -171,7 +179,7 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float
     known = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches):
-        identify = Identifier(known.value)
+        identify = identifier_of(known)
         for batch in batches:
             for block in text_blocks(batch, text):
                 _, best = identify(texts_of(block, text))
