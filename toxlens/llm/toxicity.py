@@ -47,15 +47,16 @@ def fit_toxicity(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Follows the regularised leader for each coordinate: frequent features take
     smaller steps, and rare or uninformative ones stay exactly zero. Each round,
     every shard of about ``shard_rows`` rows continues from the common state and the
-    states are averaged coordinate by coordinate. At most about ``max_rows`` labelled rows
+    states are averaged coordinate by coordinate. A shard passes on the features
+    that at least two of its texts have. At most about ``max_rows`` labelled rows
     are used. Rows with a null label teach nothing, a null text has no words, and
     without any rows all weights are zero.
     """
     rows = labelled.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
     rows = labelled_sample(rows.where(F.col("label").isNotNull()), "id", max_rows)
-    rows = stored(rows, "toxicity_rows")
-    shards = max(1, rows.count() // shard_rows)
-    rows = rows.repartition(shards, F.pmod(F.xxhash64("id"), F.lit(shards))).sortWithinPartitions(F.xxhash64("id", F.lit("order")), "id")
+    shards = max(1, min(max_rows, rows.count()) // shard_rows)
+    rows = stored(rows.repartition(shards, F.pmod(F.xxhash64("id"), F.lit(shards)))
+                  .sortWithinPartitions(F.xxhash64("id", F.lit("order")), "id"), "toxicity_rows")
     size = (1 << BITS) + 1
     z, n = np.zeros(size), np.zeros(size)
     for _ in range(rounds):
@@ -63,7 +64,7 @@ def fit_toxicity(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
         def train(batches, state=state):
             z, n, hasher = *(x.copy() for x in state.value), WordHasher()
-            touched = np.zeros(size, bool)
+            seen = np.zeros(size, np.int32)
             for batch in batches:
                 for block in text_blocks(batch):
                     found, where = features(hasher, texts_of(block))
@@ -75,8 +76,8 @@ def fit_toxicity(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text"
                         g = probability(w.sum()) - label
                         z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / ALPHA * w
                         n[at] += g * g
-                        touched[at] = True
-            at = np.flatnonzero(touched)
+                        seen[at] += 1
+            at = np.flatnonzero(seen > 1)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(z[at]), pa.array(n[at])], ["at", "z", "n"])
 
         parts = rows.select("text", "label").mapInArrow(train, "at long, z double, n double")
