@@ -41,7 +41,7 @@ def probability(x: np.ndarray | float) -> np.ndarray | float:
 
 
 def fit_toxicity(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
-                 max_rows: int = 20_000, shard_rows: int = 2_500, rounds: int = 4) -> np.ndarray:
+                 max_rows: int = 20_000, shard_rows: int = 2_500, rounds: int = 3) -> np.ndarray:
     """Weights of the hashed features, the last one being the intercept.
 
     Follows the regularised leader for each coordinate: frequent features take
