@@ -71,3 +71,12 @@ def test_calibration_bins_match_sql(spark, request, which):
     for g, w in zip(got, want):
         assert g[:3] == w[:3] and g[5] == w[5]
         assert all(abs(a - b) < 1e-9 for a, b in zip(g[3:5] + g[6:], w[3:5] + w[6:]))
+
+
+def test_metrics_of_a_hundred_billion_rows(spark):
+    from toxlens.operators import metrics
+    n = 10 ** 11
+    counts = spark.createDataFrame([("m", n, n, n, 3 * n)], "model string, tp long, fn long, fp long, tn long")
+    report = metrics.per_class_report(counts, ["model"]).first()
+    assert (report.target_f1, report.target_recall, report.accuracy, report.auc_roc) == (50.0, 50.0, 66.66667, 62.5)
+    assert metrics.slice_metrics(counts, ["model"], with_auc=True).where("slice = 'Overall'").first().auc == 0.625

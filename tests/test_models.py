@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from toxlens.plans import models as md
@@ -65,13 +64,10 @@ def test_grid_configs_each_model(spark, data_dir, tmp_path):
         assert out["Target"].n + out["Non-Target"].n == out["Overall"].n
 
 
-def test_vectorizer_checks_vocabulary_size(spark, monkeypatch):
+def test_vocabulary_lists_keep_index_order(spark):
     from toxlens.operators import vectors
     vocab = spark.createDataFrame([("abc", 0, 1.0), ("de", 1, 1.5), ("fgh", 2, 2.0)], "term string, idx int, idf double")
     assert vectors.vocabulary_lists(vocab) == (["abc", "de", "fgh"], [1.0, 1.5, 2.0])
-    monkeypatch.setattr(vectors, "MAX_VECTOR_TERMS", 2)
-    with pytest.raises(ValueError):
-        vectors.vocabulary_lists(vocab)
 
 
 def test_experiment_grid_runs_every_config_concurrently_and_resumes(spark, odd_dir, tmp_path):

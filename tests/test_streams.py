@@ -60,3 +60,39 @@ def test_stream_scores_equal_batch_scores(spark, odd_dir, tmp_path):
     newest = newest_versions(spark.read.parquet(f"{odd_dir}/incoming_comments.parquet"))
     assert rows_spark(streamed.select("id", "version", "ingested_at")) == \
         rows_spark(newest.select("id", "version", "ingested_at"))
+
+
+def test_rerun_on_one_store_scores_new_deliveries(spark, odd_dir, tmp_path):
+    """Both scoring jobs start again on their own store after more comments arrived."""
+    import shutil
+    from toxlens.plans.io_jobs import score_incoming_comments
+    data = tmp_path / "data"
+    shutil.copytree(odd_dir, data)
+    full = spark.read.parquet(f"{odd_dir}/incoming_comments.parquet")
+    (data / "incoming_comments.parquet").rename(data / "later")
+    full.where("id % 2 = 0").coalesce(1).write.parquet(str(data / "incoming_comments.parquet"))
+    half = score_incoming_comments(spark, str(data), str(tmp_path / "s")).count()
+    full.where("id % 2 = 1").coalesce(1).write.mode("append").parquet(str(data / "incoming_comments.parquet"))
+    both = score_incoming_comments(spark, str(data), str(tmp_path / "s")).count()
+    assert half < both == full.select("id").distinct().count()
+    first = rows_spark(st.stream_score_comments(spark, odd_dir, str(tmp_path / "t")), 9)
+    assert rows_spark(st.stream_score_comments(spark, odd_dir, str(tmp_path / "t")), 9) == first
+
+
+def test_hourly_volume_keeps_rows_just_inside_the_four_days(spark, tmp_path):
+    from toxlens.sources.tables import INCOMING_SCHEMA
+    from datetime import datetime, timedelta
+    event = datetime(2024, 3, 1, 10, 5)
+    late = [(1, timedelta(0)), (2, timedelta(days=3, hours=23, minutes=50)), (3, timedelta(days=4, minutes=1))]
+    now = event + timedelta(days=4)
+    batches = [[(9, now, now)], [(i, event, event + by) for i, by in late]]
+    names = ["id", "comment_text", "article_id", "created_date", "version", "ingested_at"]
+    for n, rows in enumerate(batches):
+        values = [(i, "x", 7, f"{made:%Y-%m-%d %H:%M:%S}+00", 1, at) for i, made, at in rows]
+        df = spark.createDataFrame(values, ", ".join(f"{c} {INCOMING_SCHEMA[c].dataType.simpleString()}" for c in names))
+        df.select(INCOMING_SCHEMA.fieldNames()).coalesce(1).write.parquet(str(tmp_path / f"src/p{n}"))
+        volume.run_hourly_volume(spark, str(tmp_path / "src/p*"), str(tmp_path / "v"), files_per_trigger=1)
+        # One more run lets the watermark advance before the next delivery.
+        volume.run_hourly_volume(spark, str(tmp_path / "src/p*"), str(tmp_path / "v"), files_per_trigger=1)
+    got = {r.hour: r.comments for r in volume.hourly_volume(spark, str(tmp_path / "v")).collect()}
+    assert got[datetime(2024, 3, 1, 10)] == 2

@@ -84,3 +84,13 @@ def test_clean_tokens_edges(spark):
     rows = spark.createDataFrame([("..a.b.. !!! 'x' c.\n d.",), ("well-known!",), ("",)], "t string") \
         .select(tx.clean_tokens("t").alias("c")).collect()
     assert [list(r.c) for r in rows] == [["a.b", "", "x", "c.\n", "d"], ["well", "known"], [""]]
+
+
+def test_cleaning_takes_linear_time_on_runs_of_marks(spark):
+    import time
+    from toxlens.functions.text import clean_tokens
+    df = spark.range(1).select(F.concat(F.lit("a"), F.repeat(F.lit("."), 100_000), F.lit("b c!")).alias("t"))
+    df.select(clean_tokens("t")).collect()
+    start = time.perf_counter()
+    (row,) = df.select(clean_tokens("t").alias("x")).collect()
+    assert time.perf_counter() - start < 1 and row.x == ["a" + "." * 100_000 + "b", "c"]

@@ -55,9 +55,11 @@ def strip_punctuation(token: Column) -> Column:
 
 
 # Punctuation runs touching a token boundary (text start or end, or a space).
-# \A and \z are absolute, so a token ending in a newline keeps its marks.
-_EDGE_PUNCT = ("(?<=\\A| )[" + "".join("\\" + ch for ch in ASCII_PUNCTUATION) + "]+|["
-               + "".join("\\" + ch for ch in ASCII_PUNCTUATION) + "]+(?= |\\z)")
+# \A and \z are absolute, so a token ending in a newline keeps its marks. A run
+# is only tried from its first mark and never given back, so a text of marks
+# takes time in proportion to its length.
+_MARKS = "[" + "".join("\\" + ch for ch in ASCII_PUNCTUATION) + "]"
+_EDGE_PUNCT = f"(?<=\\A| ){_MARKS}++|(?<!{_MARKS}){_MARKS}++(?= |\\z)"
 
 
 def clean_tokens(text: Column | str) -> Column:

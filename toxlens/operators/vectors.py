@@ -36,21 +36,11 @@ def solver_input(df: DataFrame, n_rows: int) -> DataFrame:
     return df.coalesce(max(1, math.ceil(n_rows / SOLVER_ROWS_PER_PARTITION)))
 
 
-# Most terms a vectorizer holds: the term list lives on the driver and in
-# every task, and a linear model keeps one dense coefficient per term.
-MAX_VECTOR_TERMS = 5_000_000
-
-
 def vocabulary_lists(vocab: DataFrame) -> tuple[list[str], list[float]]:
-    """Terms and idf in idx order; the size is checked before any row
-    reaches the driver."""
-    n = vocab.count()
-    if n > MAX_VECTOR_TERMS:
-        raise ValueError(
-            f"vocabulary of {n} terms exceeds {MAX_VECTOR_TERMS} for in-memory vectors; "
-            "fit it with a higher min_df or use the relational TF-IDF and Naive Bayes operators")
-    rows = vocab.select("idx", "term", "idf").orderBy("idx").collect()
-    return [r.term for r in rows], [float(r.idf) for r in rows]
+    """Terms and idf in idx order, fetched as columns. A linear model keeps one
+    coefficient per term, so this is of the size of the model itself."""
+    columns = vocab.select("idx", "term", F.col("idf").cast("double").alias("idf")).orderBy("idx").toArrow()
+    return columns["term"].to_pylist(), columns["idf"].to_pylist()
 
 
 class TfidfVectorizer:

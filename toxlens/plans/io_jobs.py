@@ -160,13 +160,12 @@ def read_upserted(spark: SparkSession, table: str) -> DataFrame:
 
 
 def merge_incoming_edits(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """The current-comments table after merging every delivery, then the
-    same deliveries again (a rerun must change nothing)."""
+    """The current-comments table after merging every delivery. A rerun on the
+    same store changes nothing."""
     store = store or job_dir(spark, "merge_incoming_edits")
     table = f"{store}/current"
     incoming = read_table(spark, data_dir, "incoming_comments")
     upsert_by_version(spark, incoming, table)
-    upsert_by_version(spark, incoming, table)
     return read_upserted(spark, table).select("id", "comment_text", "article_id", "created_date", "version",
                                               "ingested_at")
 
@@ -180,13 +179,13 @@ def score_newest(spark: SparkSession, incoming: DataFrame, model_path: str) -> D
 
 
 def score_incoming_comments(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Batch scores of delivered comments, upserted into a scores table."""
+    """Batch scores of delivered comments, upserted into a scores table. A
+    rerun on the same store uses the stored model and changes nothing."""
     store = store or job_dir(spark, "score_incoming_comments")
     _, model_path = train_nb_on_comments(spark, data_dir, f"{store}/nb")
     incoming = read_table(spark, data_dir, "incoming_comments")
     scores = f"{store}/scores"
-    for _ in range(2):
-        upsert_by_version(spark, score_newest(spark, incoming, model_path), scores)
+    upsert_by_version(spark, score_newest(spark, incoming, model_path), scores)
     return read_upserted(spark, scores).select("id", "version", "predicted", "prob_toxic")
 
 

@@ -24,6 +24,7 @@ from toxlens.operators import tfidf
 from toxlens.operators.features import NUMERIC_FEATURES, with_numeric_features
 from toxlens.session import job_dir
 from toxlens.sources.model_store import TextModel, load_model, save_model
+from toxlens.sources.storage import path_exists
 from toxlens.plans.sampling import h_sql, u_sql
 from toxlens.plans.text import NO_STEM_EXPR_SQL, RATIO_EXPR_SQL, STOPS_SQL
 from toxlens.sources.tables import distinct_comments, read_table, stop_word_list
@@ -99,12 +100,15 @@ def nb_train_and_evaluate(spark: SparkSession, data_dir: str, store: str | None
 
 
 def train_nb_on_comments(spark: SparkSession, data_dir: str, store: str | None = None) -> tuple[FittedNB, str]:
-    """The stored model of the main flow, fitted once per store folder."""
+    """The stored model of the main flow, fitted once per store folder: a later
+    run on the same store loads it, unless an earlier one stopped while saving."""
     store = store or job_dir(spark, "nb_model")
+    if path_exists(spark, f"{store}/model/terms/_SUCCESS"):
+        return fitted_from_model(load_model(spark, f"{store}/model")), f"{store}/model"
     docs = labelled_texts(spark, data_dir)
     pool = sm.random_split(docs).where(F.col("part") == "train").drop("part")
     fitted = fit_nb(doubled_positive_training_set(pool).cache(), ["id", "copy_no"])
-    save_model(spark, fitted.as_model("raw"), f"{store}/model")
+    save_model(spark, fitted.as_model("raw"), f"{store}/model", replace=True)
     return fitted_from_model(load_model(spark, f"{store}/model")), f"{store}/model"
 
 

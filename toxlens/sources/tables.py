@@ -122,17 +122,12 @@ def distinct_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return comments(spark, data_dir).dropDuplicates(["id"])
 
 
-# The stop-word table is a fixed reference list; it is read into the driver
-# only after its size is checked, then embedded in the plan as a constant set.
-MAX_STOP_WORDS = 100_000
-
-
+# The stop-word table is a fixed reference list, embedded in the plan as a
+# constant set.
 def stop_word_list(spark: SparkSession, data_dir: str, full: bool = False) -> list[str]:
     """Stop words to filter: those not marked keep, or all of them if ``full``."""
     df = read_table(spark, data_dir, "stop_words")
     if not full:
         df = df.where("NOT keep")
-    words = [r.word for r in df.select("word").limit(MAX_STOP_WORDS + 1).collect()]
-    if len(words) > MAX_STOP_WORDS:
-        raise ValueError(f"stop-word table exceeds {MAX_STOP_WORDS} rows")
+    words = [r.word for r in df.select("word").collect()]
     return sorted(w for w in words if w is not None)

@@ -5,7 +5,7 @@ most four days after its creation time. Distinct comments and distinct
 edited comments per (article, creation hour) come from streaming
 deduplication keyed by (article, hour, id, kind) with the watermark on the
 hour column, so the dedup state for an hour is dropped once the hour is
-more than four days behind the newest hour seen. Each micro-batch's new
+six days behind the newest hour seen. Each micro-batch's new
 distinct keys are counted and written as that batch's increment, replacing
 any earlier attempt of the same batch, so a restart from the checkpoint
 neither loses nor double-counts. The result is the sum of increments.
@@ -20,6 +20,9 @@ from toxlens.plans.profile import parse_created
 from toxlens.sources.tables import INCOMING_SCHEMA
 
 LATENESS = "4 days"
+# Spark drops rows at or below the watermark. Keys are whole hours, up to an
+# hour before their event, and files may be listed out of order by a day or so.
+KEPT_STATE = "6 days"
 
 
 def incoming_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -38,7 +41,7 @@ def distinct_keys(stream: DataFrame) -> DataFrame:
                .withColumn("hour", F.date_trunc("hour", F.col("event_time"))))
     comments = counted.select("article_id", "hour", "id", F.lit("comment").alias("kind"))
     edits = counted.where(F.col("version") > 1).select("article_id", "hour", "id", F.lit("edit").alias("kind"))
-    return (comments.unionByName(edits).withWatermark("hour", LATENESS)
+    return (comments.unionByName(edits).withWatermark("hour", KEPT_STATE)
             .dropDuplicates(["article_id", "hour", "id", "kind"]))
 
 
