@@ -29,8 +29,9 @@ def test_matches_the_library(spark):
 def test_lower_rank_made_by_a_merge_goes_first():
     ids = {t: i for i, t in enumerate(["a", "b", "c", "ab", "abc", "abab", "cab"])}
     merges = [["c", "ab"], ["a", "b"], ["ab", "ab"]]
-    words = PairMerger({"vocab": ids, "merges": merges})(["cabcab", "abab", "b", "ababab"])
-    assert [[list(ids)[i] for i in w] for w in words] == [["cab", "cab"], ["abab"], ["b"], ["abab", "ab"]]
+    merged, counts = PairMerger({"vocab": ids, "merges": merges})(["cabcab", "abab", "b", "ababab"])
+    assert [list(ids)[i] for i in merged] == ["cab", "cab", "abab", "b", "abab", "ab"]
+    assert counts.tolist() == [2, 1, 1, 2]
 
 
 def test_empty_table(spark):

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections import defaultdict
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -19,64 +18,91 @@ from pyspark.sql import types as T
 from toxlens.llm.words import text_blocks, texts_of
 
 MAX_MEMO = 200_000
+#: White space outside ASCII, as in a regular expression's set.
+WIDE_SPACES = "\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 class PairMerger:
     """Applies a vocabulary's merges to many words at once.
 
-    An index maps each pair of neighbouring symbols to all its positions. The
-    pair of the lowest rank is merged everywhere it stands, and only the lists
-    of the pairs beside those places change.
+    An index maps each pair of neighbouring symbols, known by its rank, to all
+    its positions. The pair of the lowest rank is merged everywhere it stands,
+    and only the lists of the pairs beside those places change.
     """
 
     def __init__(self, model: dict) -> None:
-        self.ids, self.suffix = model["vocab"], model.get("end_of_word_suffix") or ""
+        ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-
-    def __call__(self, words: list[str]) -> list[list[int]]:
-        merges, symbol, before, after, end, first = self.merges, [], [], [], [], []
-        for word in words:
-            first.append(len(symbol))
-            symbol += [self.ids[c] for c in word[:-1]] + [self.ids[word[-1] + self.suffix]]
-            end += [len(symbol)] * len(word)
-        where: dict[tuple[int, int], list[int]] = defaultdict(list)
-        for i in range(len(symbol)):
-            before.append(i - 1 if i and end[i - 1] == end[i] else -1)
-            after.append(i + 1 if i + 1 < end[i] else -1)
-            if after[i] > 0 and (pair := (symbol[i], symbol[i + 1])) in merges:
-                where[pair].append(i)
-        ranks = [(merges[pair][0], pair) for pair in where]
-        heapify(ranks)
+        self.pairs = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
+        self.size = max(ids.values()) + 1
+        self.ranks = {a * self.size + b: rank for rank, (a, b, _) in enumerate(self.pairs)}
+        self.keys = np.array(sorted(self.ranks), np.int64)
+        self.rank_of_key = np.array([self.ranks[k] for k in self.keys.tolist()], np.int64)
+        letters = [c for c in ids if len(c) == 1]
+        self.inner, self.final = np.full((2, max(map(ord, letters)) + 1), -1, np.int64)
+        for c in letters:
+            self.inner[ord(c)], self.final[ord(c)] = ids[c], ids[c + suffix]
+
+    def occurrences(self, symbols: np.ndarray, last: np.ndarray) -> dict[int, list[int]]:
+        """The positions of every pair that can be merged, by rank in ascending order."""
+        pairs = symbols[:-1] * self.size + symbols[1:]
+        key = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
+        known = self.keys[key] == pairs
+        known[last[:-1]] = False
+        at = np.flatnonzero(known)
+        rank = self.rank_of_key[key[at]]
+        order = np.argsort(rank, kind="stable")
+        ranks, first = np.unique(rank[order], return_index=True)
+        at, edges = at[order].tolist(), [*first.tolist(), len(at)]
+        return {r: at[i:j] for r, i, j in zip(ranks.tolist(), edges, edges[1:])}
+
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all words, number of ids of each); no word is empty."""
+        if not words:
+            return np.empty(0, np.int32), np.empty(0, np.int64)
+        points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        last = ends - 1
+        symbols = self.inner[points]
+        symbols[last] = self.final[points[last]]
+        where = self.occurrences(symbols, last)
+        after, before = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
+        after[last], before[0], before[ends[:-1]] = -1, -1, -1
+        symbol, after, before, ranks = symbols.tolist(), after.tolist(), before.tolist(), list(where)
+        rank_of, size = self.ranks.get, self.size
         while ranks:
-            rank, pair = heappop(ranks)
-            merged, wait = merges[pair][1], 0
-            for i in sorted(where.pop(pair, ())):
+            rank = heappop(ranks)
+            (a, b, merged), wait = self.pairs[rank], 0
+            for i in sorted(where.pop(rank)):
                 j = after[i]
-                if j < 0 or symbol[i] != pair[0] or symbol[j] != pair[1]:
+                if j < 0 or symbol[i] != a or symbol[j] != b:
                     continue  # a neighbouring merge took one of the two
                 if i < wait:
-                    where[pair].append(i)
+                    where.setdefault(rank, []).append(i)
                     continue
-                symbol[i], symbol[j], after[i] = merged, -1, after[j]
-                if after[j] >= 0:
-                    before[after[j]] = i
-                for left in (before[i], i):
-                    if left >= 0 and after[left] >= 0 and (new := (symbol[left], symbol[after[left]])) in merges:
-                        if new not in where:
-                            heappush(ranks, (merges[new][0], new))
-                        where[new].append(left)
-                        if merges[new][0] < rank:
-                            wait = end[i]  # the rest of this word comes after the new pair
-            if pair in where:
-                heappush(ranks, (rank, pair))
-        out = []
-        for i in first:
-            out.append([])
-            while i >= 0:
-                out[-1].append(symbol[i])
-                i = after[i]
-        return out
+                right = after[j]
+                symbol[i], symbol[j], after[i] = merged, -1, right
+                if right >= 0:
+                    before[right] = i
+                for at in (before[i], i):
+                    if at < 0 or after[at] < 0:
+                        continue
+                    new = rank_of(symbol[at] * size + symbol[after[at]])
+                    if new is None:
+                        continue
+                    if new in where:
+                        where[new].append(at)
+                    else:
+                        where[new] = [at]
+                        if new != rank:
+                            heappush(ranks, new)
+                    if new < rank:
+                        wait = int(ends[np.searchsorted(ends, i, side="right")])  # the rest of this word comes after it
+            if rank in where:
+                heappush(ranks, rank)
+        symbols = np.array(symbol, np.int32)
+        left = symbols >= 0
+        return symbols[left], np.add.reduceat(left, ends - np.diff(ends, prepend=0), dtype=np.int64)
 
 
 class BpeCodec:
@@ -96,7 +122,7 @@ class BpeCodec:
                                   for t in spec["added_tokens"]):
             raise ValueError("only tokenizers without a decoder and with plain added tokens are supported")
         longest = sorted(self.added, key=len, reverse=True)
-        self.specials = re.compile("(" + "|".join(map(re.escape, longest)) + ")") if longest else re.compile("(?!)")
+        self.breaks = re.compile("(" + "|".join(map(re.escape, longest)) + f")|[{WIDE_SPACES}]+" if longest else f"[{WIDE_SPACES}]+")
         self.merge = PairMerger(spec["model"])
         self.tokens = [b""] * (max([*spec["model"]["vocab"].values(), *self.added.values()]) + 1)
         for token, number in (spec["model"]["vocab"] | self.added).items():
@@ -109,22 +135,26 @@ class BpeCodec:
 
     def learn(self, stretches: list[bytes]) -> None:
         """Encode new stretches together and add them to the memo."""
-        parts, words, ids = [], [], []
-        for stretch in stretches:
-            own = []
-            for text in self.specials.split(stretch.decode()):
-                if text in self.added:
-                    own.append(-1 - self.added[text])
-                elif text:
-                    pieces = [p for p, _ in self.split(self.normalise(text))]
-                    own += range(len(words), len(words) + len(pieces))
-                    words += pieces
-            parts.append(own)
-        merged = self.merge(words)
-        for own in parts:
-            ids.append([i for p in own for i in (merged[p] if p >= 0 else [-1 - p])])
-        self.ids = np.concatenate([self.ids, np.array([i for x in ids for i in x], np.int32)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in ids])])
+        words, owner, added = [], [], {}
+        for number, stretch in enumerate(stretches):
+            for word in self.breaks.split(stretch.decode()):
+                if word:
+                    if word in self.added:
+                        added[len(words)] = self.added[word]
+                        word = "a"  # holds the place of one id
+                    words.append(word)
+                    owner.append(number)
+        text = self.normalise(" ".join(words))
+        pieces = self.split(text)
+        spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), np.uint32) == 32)
+        word = np.searchsorted(spaces, np.fromiter((start for _, (start, _) in pieces), np.int64, len(pieces)))
+        ids, counts = self.merge([piece for piece, _ in pieces])
+        if added:
+            first = np.cumsum(counts) - counts
+            ids[first[np.searchsorted(word, list(added))]] = list(added.values())
+        lengths = np.bincount(np.array(owner, np.int64)[word], counts, len(stretches)).astype(np.int64)
+        self.ids = np.concatenate([self.ids, ids])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
         for stretch in stretches:
             self.seen[stretch] = len(self.seen)
 
