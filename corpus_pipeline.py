@@ -16,7 +16,7 @@ from toxlens.llm.language import fit_language_model, keep_known_languages
 from toxlens.llm.lines import remove_boilerplate_lines
 from toxlens.llm.reports import table, tokenizer_file
 from toxlens.llm.simhash import keep_one_of_each_group
-from toxlens.llm.storage import stored
+from toxlens.operators.components import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import functions as F
 
 from toxlens.functions.stemmers import lancaster_stem, porter_stem
@@ -62,3 +64,20 @@ def test_bag_of_words(spark, data_dir):
     size = out[0].size
     assert all(r.size == size for r in out)
     assert all(list(r.present) == sorted(set(r.present)) and all(0 <= i < size for i in r.present) for r in out)
+
+
+def test_early_features_match_plain_python(spark, odd_dir):
+    stops = {r.word for r in spark.read.parquet(f"{odd_dir}/stop_words.parquet").collect()} | {""}
+    texts = {r.id: r.comment_text for r in spark.read.parquet(f"{odd_dir}/comments.parquet").collect()}
+    rows = fp.early_feature_table(spark, odd_dir).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        text = texts[r.id]
+        if text is None:
+            assert all(v is None for v in r[1:])
+            continue
+        words = [w.lower() for w in text.replace("-", " ").split(" ")]
+        kept = [w for w in words if w not in stops]
+        lists = [words, kept, [porter_stem(w) for w in kept], [lancaster_stem(w) for w in kept]]
+        assert list(r[2:6]) == [" ".join(w.strip(string.punctuation) for w in ws) for ws in lists]
+        assert r.split == text.split(" ") and r.num_words == len(r.split) and r.num_exclam == text.count("!")

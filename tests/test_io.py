@@ -81,3 +81,33 @@ def test_merge_matches_sql_and_any_batching(spark, odd_dir, tmp_path):
 def test_score_incoming_matches_sql(spark, odd_dir, tmp_path):
     out = io.score_incoming_comments(spark, odd_dir, str(tmp_path / "s"))
     assert_same(out, duck(odd_dir), io.SCORE_INCOMING_COMMENTS_SQL)
+
+
+def test_stopped_merge_leaves_the_old_table(spark, tmp_path, monkeypatch):
+    table, columns = str(tmp_path / "t"), "id long, version int, ingested_at timestamp, v string"
+
+    def batch(*rows):
+        return spark.createDataFrame([(i, n, None, v) for i, n, v in rows], columns)
+
+    def current():
+        return sorted((r.id, r.version, r.v) for r in io.read_upserted(spark, table).collect())
+
+    io.upsert_by_version(spark, batch((1, 1, "a"), (2, 2, "b")), table)
+    batch((1, 9, "lost")).write.parquet(f"{table}/parts/unlisted")  # as a merge stopped before its list leaves it
+    assert current() == [(1, 1, "a"), (2, 2, "b")]
+    monkeypatch.setattr(io, "MAX_PARTS", 3)
+    for n in range(2, 8):
+        io.upsert_by_version(spark, batch((1, n, f"n{n}"), (2, 1, "old"), (n + 10, 1, "new")), table)
+    assert current() == [(1, 7, "n7"), (2, 2, "b")] + [(n + 10, 1, "new") for n in range(2, 8)]
+    assert len(io.read_parts(spark, table)) <= 3
+
+
+def test_score_drift_adds_up(spark, odd_dir, tmp_path):
+    rows = io.incoming_score_drift(spark, odd_dir, str(tmp_path / "d")).collect()
+    incoming = spark.read.parquet(f"{odd_dir}/incoming_comments.parquet")
+    assert sum(r.comments for r in rows) == incoming.select("id", "version").distinct().count()
+    labels = {r.id: int((r.target or 0) > 0.5) for r in spark.read.parquet(f"{odd_dir}/comments.parquet").collect()}
+    share = sum(labels.values()) / len(labels)
+    assert all(abs(r.corpus_share - share) < 1e-12 and abs(r.drift - (r.toxic / r.comments - share)) < 1e-12 for r in rows)
+    scores = {(r.id, r.version): r.predicted for r in io.score_incoming_comments(spark, odd_dir, str(tmp_path / "s")).collect()}
+    assert sum(r.toxic for r in rows) >= sum(scores.values())

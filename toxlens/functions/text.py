@@ -92,13 +92,21 @@ def remove_stopwords(tokens: Column | str, stop_words: Iterable[str]) -> Column:
     return F.transform(kept, F.lower)
 
 
+def lower_words(text: Column | str) -> Column:
+    """Lower-cased words between spaces and hyphens, empty ones included."""
+    return split_words(F.lower(F.translate(_c(text), "-", " ")))
+
+
+def without_words(tokens: Column | str, stop_words: Iterable[str]) -> Column:
+    """Drop empty tokens and those equal to a stop word."""
+    stops = sorted(set(stop_words) | {""})
+    return F.filter(_c(tokens), lambda t: ~_is_stop(t, stops))
+
+
 def clean_lowercase_first(text: Column | str, stop_words: Iterable[str]) -> Column:
     """The earlier cleaner: lower-case, split, drop stop words and empties,
     then strip punctuation, keeping tokens that become empty."""
-    stops = sorted(set(stop_words) | {""})
-    tokens = split_words(F.translate(F.lower(_c(text)), "-", " "))
-    kept = F.filter(tokens, lambda t: ~_is_stop(t, stops))
-    return F.transform(kept, strip_punctuation)
+    return F.transform(without_words(lower_words(text), stop_words), strip_punctuation)
 
 
 def sequence_tokens(cleaned: Column | str) -> Column:

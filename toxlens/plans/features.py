@@ -83,6 +83,28 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
             .drop("_c"))
 
 
+def early_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight features of the earlier cleaner, one row per comment.
+
+    It lower-cases first, uses the whole stop list, and stems words before
+    their punctuation is stripped, so 'dogs,' keeps its s. Words that consist
+    of punctuation stay as empty words in the joined texts.
+    """
+    stops = stop_word_list(spark, data_dir, full=True)
+    docs = spread_for_python(distinct_comments(spark, data_dir).select("id", "comment_text"))
+    words = docs.withColumn("words", tx.lower_words("comment_text"))
+    words = words.withColumn("kept", tx.without_words("words", stops))
+
+    def cleaned(tokens):
+        return join_tokens(F.transform(tokens, tx.strip_punctuation))
+
+    return words.select(
+        "id", tx.split_words("comment_text").alias("split"), cleaned(F.col("words")).alias("cleaned_w_stopwords"),
+        cleaned(F.col("kept")).alias("cleaned_no_stem"), cleaned(stem_tokens("kept", "porter")).alias("cleaned_porter"),
+        cleaned(stem_tokens("kept", "lancaster")).alias("cleaned_lancaster"), tx.perc_upper("comment_text").alias("perc_upper"),
+        tx.num_exclam("comment_text").alias("num_exclam"), tx.num_words("comment_text").alias("num_words"))
+
+
 def chunk_of(id_col, chunks: int):
     """The chunk of an id: a hash of the id alone, modulo the chunk count."""
     return F.pmod(F.xxhash64(id_col), F.lit(chunks)).cast("int")
@@ -124,7 +146,8 @@ def store_feature_chunks(spark: SparkSession, data_dir: str, store: str, max_row
     stops = stop_word_list(spark, data_dir)
     docs = distinct_comments(spark, data_dir).select("id", "comment_text", "target")
     chunks = _read_or_plan(spark, docs, store, max_rows)
-    pending = [k for k in range(chunks) if k not in finished_chunks(spark, store)]
+    finished = finished_chunks(spark, store)
+    pending = [k for k in range(chunks) if k not in finished]
     rows = feature_frame(docs.withColumn("chunk", chunk_of(F.col("id"), chunks)), stops).select(*FEATURE_COLUMNS)
     per_wave = max(1, math.ceil(len(pending) / max_waves))
     target = f"{store}/features"
@@ -132,7 +155,7 @@ def store_feature_chunks(spark: SparkSession, data_dir: str, store: str, max_row
         if stop_after_waves is not None and i >= stop_after_waves:
             break
         wave = pending[start:start + per_wave]
-        (rows.where(F.col("chunk").isin(wave)).write.mode("overwrite")
+        (rows.where(F.col("chunk").isin(wave)).hint("rebalance", "chunk").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("chunk").parquet(target))
         spark.createDataFrame([(k,) for k in wave], "chunk int").write.mode("append").parquet(f"{store}/_done")
     return target

@@ -5,9 +5,8 @@
   overwrite the validated table and store a count report.
 * ``merge_incoming_edits``: upsert delivered comments into a current table
   keyed by id; a higher version replaces, anything else changes nothing.
-  The table is bucketed by a hash of the id, and a merge rewrites only the
-  buckets its batch touches (dynamic partition overwrite), via a staging
-  folder it made itself.
+  A merge writes its batch only, and a list of parts published last makes it
+  visible, so a job stopped at any point leaves the old or the new table.
 * ``score_incoming_comments``: score the newest version of each delivered
   comment with the stored Naive Bayes model and upsert the scores the same
   way, so a rerun changes nothing and new versions replace only their ids.
@@ -15,8 +14,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,11 +25,12 @@ from toxlens.plans.profile import parse_created
 from toxlens.session import job_dir
 from toxlens.sources.delimited import read_delimited, write_delimited
 from toxlens.sources.model_store import load_model
-from toxlens.sources.storage import path_exists, remove_own_path
+from toxlens.sources.parts import add_part, read_parts
 from toxlens.sources.table_store import load_table, save_table
 from toxlens.sources.tables import COMMENTS_SCHEMA, comments, distinct_comments, read_table, stop_word_list
 
-MERGE_BUCKETS = 64
+#: Batches that an upserted table holds side by side before they are merged.
+MAX_PARTS = 16
 
 
 def ingest_comments(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -120,10 +118,6 @@ def model_store_round_trip(spark: SparkSession, data_dir: str, store: str | None
     return model.score(docs, ["id"]).select("id", "predicted", "prob_toxic")
 
 
-def bucket_of(id_col, buckets: int = MERGE_BUCKETS):
-    return F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")
-
-
 def newest_versions(df: DataFrame, key: str = "id", version: str = "version",
                     arrived: str | None = "ingested_at") -> DataFrame:
     """One row per key at its highest version; among equal versions the
@@ -137,26 +131,25 @@ def newest_versions(df: DataFrame, key: str = "id", version: str = "version",
 
 
 def upsert_by_version(spark: SparkSession, batch: DataFrame, table: str, key: str = "id",
-                      version: str = "version", arrived: str | None = "ingested_at",
-                      buckets: int = MERGE_BUCKETS) -> None:
-    """Merge ``batch`` into the bucketed table at ``table`` by key; a row
-    replaces the stored one only with a higher version. Idempotent."""
-    batch = batch.withColumn("_bucket", bucket_of(F.col(key), buckets))
-    if path_exists(spark, table):
-        touched = [r._bucket for r in batch.select("_bucket").distinct().collect()]
-        current = spark.read.parquet(table).where(F.col("_bucket").isin(touched))
-        merged = newest_versions(current.unionByName(batch), key, version, arrived)
-    else:
-        merged = newest_versions(batch, key, version, arrived)
-    staging = f"{table}__staging_{uuid.uuid4().hex}"
-    merged.write.partitionBy("_bucket").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(table))
-    remove_own_path(spark, staging)
-
-
-def read_upserted(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop("_bucket")
+                      version: str = "version", arrived: str | None = "ingested_at") -> None:
+    """Merge ``batch`` into the table by key; a row replaces the stored one only
+    with a higher version, so a repeated batch changes nothing.
+
+    The batch is stored beside the rows already there, and readers take the
+    newest version of each key. After ``MAX_PARTS`` batches the next one
+    rewrites the table as one part.
+    """
+    parts = read_parts(spark, table)
+    rows = newest_versions(batch, key, version, arrived)
+    if len(parts) >= MAX_PARTS:
+        rows, parts = newest_versions(spark.read.parquet(*parts).unionByName(batch), key, version, arrived), []
+    add_part(spark, rows, table, keep=parts)
+
+
+def read_upserted(spark: SparkSession, table: str, key: str = "id", version: str = "version",
+                  arrived: str | None = "ingested_at") -> DataFrame:
+    """The newest version of each key."""
+    return newest_versions(spark.read.parquet(*read_parts(spark, table)), key, version, arrived)
 
 
 def merge_incoming_edits(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -189,6 +182,30 @@ def score_incoming_comments(spark: SparkSession, data_dir: str, store: str | Non
     return read_upserted(spark, scores).select("id", "version", "predicted", "prob_toxic")
 
 
+def incoming_score_drift(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Per hour of arrival, the share of delivered comments that the stored model
+    calls toxic, next to the toxic share of the rated corpus.
+
+    Every version of a comment counts once, in the hour it first arrived.
+    """
+    store = store or job_dir(spark, "incoming_score_drift")
+    _, model_path = train_nb_on_comments(spark, data_dir, f"{store}/nb")
+    model = fitted_from_model(load_model(spark, model_path))
+    delivered = (read_table(spark, data_dir, "incoming_comments").groupBy("id", "version")
+                 .agg(F.min_by(F.struct("comment_text", "ingested_at"), "ingested_at").alias("r"))
+                 .select("id", "version", F.coalesce("r.comment_text", F.lit("")).alias("comment_text"),
+                         F.date_trunc("hour", "r.ingested_at").alias("hour")))
+    scored = model.score(delivered.select("id", "version", "comment_text"), ["id", "version"])
+    hourly = (delivered.select("id", "version", "hour").join(scored.select("id", "version", "predicted"), ["id", "version"])
+              .groupBy("hour").agg(F.count("*").alias("comments"), F.sum("predicted").cast("bigint").alias("toxic")))
+    corpus = (comments(spark, data_dir).select("id", lb.binary_label("target").alias("label")).dropDuplicates(["id"])
+              .agg(F.avg("label").alias("corpus_share")).first().corpus_share)
+    share = F.col("toxic") / F.col("comments")
+    corpus_share = F.lit(corpus).cast("double")
+    return hourly.select("hour", "comments", "toxic", share.alias("toxic_share"), corpus_share.alias("corpus_share"),
+                         (share - corpus_share).alias("drift"))
+
+
 # SQL statements of the same results.
 def _sql_parts():
     from toxlens.plans import naive_bayes as nbp

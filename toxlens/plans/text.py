@@ -10,17 +10,24 @@ tables registered as views under their names; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toxlens.functions import text as tx
-from toxlens.sources.tables import distinct_comments, stop_word_list
+from toxlens.sources.tables import comments, distinct_comments, stop_word_list
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_comments(spark, data_dir).select("id", "comment_text")
 
 
+def _measured(spark: SparkSession, data_dir: str, **measures: Column) -> DataFrame:
+    """Numbers taken from each comment's text. They are taken before repeats of
+    an id are removed, so only numbers are shuffled, not texts."""
+    columns = [measure.alias(name) for name, measure in measures.items()]
+    return comments(spark, data_dir).select("id", *columns).dropDuplicates(["id"])
+
+
 def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment cut into words at single spaces, empty tokens kept."""
     return _texts(spark, data_dir).select("id", tx.split_words("comment_text").alias("split"))
@@ -74,40 +81,38 @@ def ngrams(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
 
 def num_exclam(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exclamation marks per comment."""
-    return _texts(spark, data_dir).select("id", tx.num_exclam("comment_text").alias("num_exclam"))
+    return _measured(spark, data_dir, num_exclam=tx.num_exclam("comment_text"))
 
 
 def perc_upper(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of ASCII capitals among all characters, to 3 decimals."""
-    return _texts(spark, data_dir).select("id", tx.perc_upper("comment_text").alias("perc_upper"))
+    return _measured(spark, data_dir, perc_upper=tx.perc_upper("comment_text"))
 
 
 def text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count on single spaces and code-point length."""
-    return _texts(spark, data_dir).select(
-        "id", tx.num_words("comment_text").alias("num_words"),
-        tx.comment_length("comment_text").alias("comment_length"))
+    return _measured(spark, data_dir, num_words=tx.num_words("comment_text"),
+                     comment_length=tx.comment_length("comment_text"))
 
 
 def perc_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of words removed by cleaning and stop-word filtering."""
     stops = stop_word_list(spark, data_dir)
     cleaned = tx.remove_stopwords(tx.clean_tokens("comment_text"), stops)
-    return _texts(spark, data_dir).select(
-        "id", tx.perc_stopwords(tx.num_words("comment_text"), cleaned).alias("perc_stopwords"))
+    return _measured(spark, data_dir, perc_stopwords=tx.perc_stopwords(tx.num_words("comment_text"), cleaned))
 
 
 def num_upper_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words written entirely in capitals."""
-    return _texts(spark, data_dir).select(
-        "id", tx.num_upper_words("comment_text").alias("num_upper_words"))
+    return _measured(spark, data_dir, num_upper_words=tx.num_upper_words("comment_text"))
 
 
 def token_length_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest and shortest non-empty cleaned token list, and empty lists."""
-    n = F.size("cleaned_no_stem")
-    return (_cleaned_no_stem(spark, data_dir)
-            .where(F.col("cleaned_no_stem").isNotNull())
+    stops = stop_word_list(spark, data_dir)
+    n = F.col("n")
+    return (_measured(spark, data_dir, n=F.size(tx.remove_stopwords(tx.clean_tokens("comment_text"), stops)))
+            .where(n >= 0)
             .agg(F.max(n).cast("int").alias("max_len"),
                  F.min(F.when(n > 0, n)).cast("int").alias("min_len"),
                  F.count_if(n == 0).cast("bigint").alias("empty")))
