@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from toxlens.llm.components import connected_components, local_roots
+from toxlens.llm.components import local_roots
 from toxlens.llm.grouped import whole_groups
-from toxlens.llm.storage import stored
 from toxlens.llm.words import text_blocks, texts_of
+from toxlens.operators.components import connected_components, stored
 
 SEED = 42
 SEGMENTS = 16

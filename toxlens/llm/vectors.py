@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from toxlens.llm.components import connected_components, local_roots
+from toxlens.llm.components import local_roots
 from toxlens.llm.grouped import group_starts, whole_groups
-from toxlens.llm.storage import stored
+from toxlens.operators.components import connected_components, stored
 
 #: Hash tables, and the coordinates per rotation that probes may use.
 TABLES, NEAREST = 4, 3
