@@ -18,6 +18,8 @@ CASES = [
     (ev.loss_and_batch_recall, ev.LOSS_AND_BATCH_RECALL_SQL),
     (ev.select_best_model, ev.SELECT_BEST_MODEL_SQL),
     (ev.rank_classes, ev.RANK_CLASSES_SQL),
+    (ev.best_decision_threshold, ev.BEST_DECISION_THRESHOLD_SQL),
+    (ev.identity_bias_report, ev.IDENTITY_BIAS_REPORT_SQL),
 ]
 
 

@@ -103,3 +103,21 @@ def string_positions(df: DataFrame, key: str, pos_col: str = "pos", rows: int |
         out = Bucketizer(splits=splits, inputCol="_k", outputCol="_b",
                          handleInvalid="keep").transform(keyed).drop("_k")
     return positions_by_bucket(out, "_b", [F.col(key)], pos_col).drop("_b")
+
+
+def sums_before(df: DataFrame, group: list[str], bucket: str, order: list[str], columns: list[str]) -> DataFrame:
+    """Add ``<column>_before``: the column's sum over rows of the same group that
+    come earlier in ``order``, which is unique within a group.
+
+    The buckets must agree with the order. A running sum over each group's
+    bucket totals and one inside each bucket make up the result, so no group
+    is sorted in one task. Nulls in the group columns are a value of their own.
+    """
+    totals = df.groupBy(*group, bucket).agg(*[F.sum(c).alias(c) for c in columns])
+    earlier = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(F.struct(*group, bucket).alias("_key"),
+                            *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}") for c in columns])
+    inside = Window.partitionBy("_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    out = df.withColumn("_key", F.struct(*group, bucket)).join(offsets, "_key")
+    return out.select(*df.columns, *[(F.col(f"_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0))).alias(f"{c}_before")
+                                     for c in columns])

@@ -10,13 +10,16 @@ comment that many predictions point at.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from toxlens.functions import labels as lb
 from toxlens.operators import metrics as mt
+from toxlens.operators.ranking import sums_before
 from toxlens.plans.naive_bayes import metrics_sql
-from toxlens.sources.tables import distinct_comments, read_table
+from toxlens.sources.tables import IDENTITY_COLUMNS, distinct_comments, read_table
 
 RUN = ["model", "epoch"]
 SUBGROUPS = ["identity_attack", "obscene", "insult", "threat"]
@@ -49,46 +52,100 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.select(*RUN, mt.auc_of_counts(F.col("tp"), F.col("fn"), F.col("fp"), F.col("tn"), 3).alias("auc"))
 
 
-# Score buckets per run for the rank-based AUC. Bucket totals form a table
-# of at most runs x SCORE_BUCKETS rows; ranks inside a bucket run over the
-# bucket's distinct scores only.
+# Buckets of probabilities within which scores are ranked.
 SCORE_BUCKETS = 1024
 
 
+def counts_by_score(rows: DataFrame, counts: list[Column], ranked: list[str], buckets: int = SCORE_BUCKETS) -> DataFrame:
+    """``counts`` per run and distinct probability, and for those named in
+    ``ranked`` also their sum over lower probabilities (``<name>_before``).
+
+    Rows without a probability form one row per run that counts as the highest.
+    """
+    bucket = F.least(F.greatest(F.floor(F.col("prob_toxic") * buckets), F.lit(0)), F.lit(buckets - 1))
+    per_score = rows.groupBy(*RUN, "prob_toxic").agg(*counts).withColumn(
+        "_b", F.when(F.col("prob_toxic").isNotNull(), bucket).otherwise(buckets))
+    return sums_before(per_score, RUN, "_b", ["prob_toxic"], ranked).drop("_b")
+
+
+def auc_of_scores(pos: Column, neg: Column, neg_before: Column) -> Column:
+    """The chance that a positive row scores above a negative one, ties counting
+    half, as an aggregate of ``counts_by_score``; null if either side is empty."""
+    def scored(c: Column) -> Column:
+        return F.sum(F.when(F.col("prob_toxic").isNotNull(), c.cast("double")))
+    return F.try_divide(scored(pos.cast("double") * (neg_before + neg / 2)), scored(pos) * scored(neg))
+
+
+def class_counts() -> list[Column]:
+    return [F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg")]
+
+
 def score_auc(spark: SparkSession, data_dir: str, buckets: int = SCORE_BUCKETS) -> DataFrame:
-    """Area under the ROC curve of each run's predicted probabilities: the
-    chance that a toxic comment scores above a non-toxic one, ties counting
-    half. Null for runs without probabilities or lacking either class.
-
-    Rows first collapse to one per run and distinct score (map-side
-    partial counts). Each score's count of lower-scored negatives is its
-    bucket's offset (a running sum over the small bucket-total table) plus
-    a running sum inside its (run, bucket) group, so no run is ranked in a
-    single task however many rows it holds.
+    """Area under the ROC curve of each run's predicted probabilities. Null for
+    runs without probabilities or lacking either class."""
+    by_score = counts_by_score(labelled_predictions(spark, data_dir), class_counts(), ["neg"], buckets)
+    return by_score.groupBy(*RUN).agg(auc_of_scores(F.col("pos"), F.col("neg"), F.col("neg_before")).alias("auc"))
+
+
+def best_decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the probability from which on calling a comment toxic gives the
+    best F1, and the F1 of the logged labels on the same rows.
+
+    Every distinct probability is a candidate, and of equal F1 values the
+    highest threshold wins. F1 values are compared by their first 24 decimals,
+    which tells apart all fractions of up to a trillion rows. Rows without a
+    probability are left out, and so are runs without a toxic row.
+    """
+    rows = labelled_predictions(spark, data_dir).where(F.col("prob_toxic").isNotNull())
+    called = F.col("predicted") == 1
+    by_score = counts_by_score(rows, [
+        *class_counts(), F.count_if(called & (F.col("y") == 1)).alias("logged_tp"),
+        F.count_if(called).alias("logged_called")], ["pos", "neg"])
+    runs = by_score.groupBy(F.struct(*RUN).alias("run")).agg(
+        F.sum("pos").alias("toxic"), F.sum("neg").alias("harmless"),
+        F.try_divide(2 * F.sum("logged_tp"), F.sum("logged_called") + F.sum("pos")).alias("logged_f1"))
+    at = by_score.withColumn("run", F.struct(*RUN)).join(runs.where(F.col("toxic") > 0), "run")
+    at = at.withColumn("tp", F.col("toxic") - F.col("pos_before"))
+    at = at.withColumn("called", F.col("tp") + F.col("harmless") - F.col("neg_before"))
+    top, bottom = (c.cast("decimal(38,0)") for c in (2 * F.col("tp"), F.col("called") + F.col("toxic")))
+    top = top * F.lit(Decimal(10 ** 24))
+    best = at.groupBy("run", "toxic", "logged_f1").agg(
+        F.max(F.struct(((top - top % bottom) / bottom).alias("f1"), "prob_toxic", "tp", "called")).alias("best"))
+    tp, called, toxic = F.col("best.tp"), F.col("best.called"), F.col("toxic")
+    return best.select("run.*", F.col("best.prob_toxic").alias("threshold"), (tp / called).alias("precision"),
+                       (tp / toxic).alias("recall"), (2 * tp / (called + toxic)).alias("f1"), "logged_f1")
+
+
+def identity_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and identity, how often harmless comments that mention the
+    identity are called toxic, and how well scores separate the classes there.
+
+    ``subgroup_auc`` ranks comments that mention the identity among themselves,
+    ``bpsn_auc`` toxic ones without the mention against harmless ones with it,
+    and ``bnsp_auc`` toxic ones with it against harmless ones without. A low
+    ``bpsn_auc`` means that the mention alone raises scores. Values with an
+    empty side are null. All identities are counted side by side in one pass.
     """
-    lp = labelled_predictions(spark, data_dir)
-    scored = F.col("prob_toxic").isNotNull()
-    per_score = (lp.groupBy(*RUN, "prob_toxic")
-                 .agg(F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg"))
-                 .withColumn("_b", F.least(F.greatest(F.floor(F.col("prob_toxic") * buckets), F.lit(0)),
-                                           F.lit(buckets - 1)).cast("int")))
-    # Unfiltered, so this branch shares the per-score exchange with the
-    # other; the null-score group adds nothing to any offset.
-    totals = per_score.groupBy(*RUN, "_b").agg(F.sum(F.when(scored, F.col("neg"))).alias("_bn"))
-    before = Window.partitionBy(*RUN).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(F.col("model").alias("_m"), F.col("epoch").alias("_e"), F.col("_b").alias("_ob"),
-                            F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_offset"))
-    key = ((per_score["model"] == offsets["_m"]) & per_score["epoch"].eqNullSafe(offsets["_e"])
-           & (per_score["_b"] == offsets["_ob"]))
-    within = Window.partitionBy(*RUN, "_b").orderBy("prob_toxic").rowsBetween(Window.unboundedPreceding, -1)
-    below = F.col("_offset") + F.coalesce(F.sum("neg").over(within), F.lit(0))
-    ranked = per_score.join(offsets, key, "left").withColumn("_below", below)
-    pos, neg = F.col("pos"), F.col("neg")
-    runs = ranked.groupBy(*RUN).agg(
-        F.sum(F.when(scored, pos * F.col("_below") + 0.5 * pos * neg)).alias("_u"),
-        F.sum(F.when(scored, pos)).alias("_p"), F.sum(F.when(scored, neg)).alias("_n"))
-    auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p") * F.col("_n")))
-    return runs.select(*RUN, auc.cast("double").alias("auc"))
+    y, wrong = F.col("y"), (F.col("y") == 0) & (F.col("predicted") == 1)
+    counts = [*class_counts(), F.count_if(wrong).alias("fp")]
+    for name in IDENTITY_COLUMNS:
+        inside = F.col(name) > 0.5
+        counts += [F.count_if(inside & (y == 1)).alias(f"{name}_pos"), F.count_if(inside & (y == 0)).alias(f"{name}_neg"),
+                   F.count_if(inside & wrong).alias(f"{name}_fp")]
+    by_score = counts_by_score(labelled_predictions(spark, data_dir, IDENTITY_COLUMNS), counts,
+                               ["neg", *[f"{name}_neg" for name in IDENTITY_COLUMNS]])
+
+    def report(name: str) -> Column:
+        pos, neg, fp, before = (F.col(f"{name}_{c}") for c in ("pos", "neg", "fp", "neg_before"))
+        other_pos, other_neg, other_fp = F.col("pos") - pos, F.col("neg") - neg, F.col("fp") - fp
+        return F.struct(
+            F.lit(name).alias("identity"), F.sum(pos + neg).alias("n"), F.sum(pos).alias("toxic"),
+            F.try_divide(F.sum(fp), F.sum(neg)).alias("fpr"), F.try_divide(F.sum(other_fp), F.sum(other_neg)).alias("background_fpr"),
+            auc_of_scores(pos, neg, before).alias("subgroup_auc"), auc_of_scores(other_pos, neg, before).alias("bpsn_auc"),
+            auc_of_scores(pos, other_neg, F.col("neg_before") - before).alias("bnsp_auc"))
+
+    wide = by_score.groupBy(*RUN).agg(F.array(*map(report, IDENTITY_COLUMNS)).alias("reports"))
+    return wide.select(*RUN, F.inline("reports"))
 
 
 CALIBRATION_BINS = 10
@@ -293,3 +350,37 @@ b AS (SELECT *, CAST(least(greatest(floor(prob_toxic * 10), 0), 9) AS INTEGER) A
       WHERE prob_toxic IS NOT NULL)
 SELECT model, epoch, bin, bin / 10 AS low, (bin + 1) / 10 AS high, count(*) AS rows, avg(prob_toxic) AS mean_prob,
   avg(y) AS toxic_share FROM b GROUP BY model, epoch, bin"""
+
+BEST_DECISION_THRESHOLD_SQL = f"""WITH {_BASE},
+d AS (SELECT * FROM lp WHERE prob_toxic IS NOT NULL),
+s AS (SELECT model, epoch, prob_toxic, count(*) AS n, sum(y) AS pos FROM d GROUP BY ALL),
+r AS (SELECT model, epoch, sum(y) AS toxic,
+      2 * count(*) FILTER (WHERE y = 1 AND predicted = 1) / (count(*) FILTER (WHERE predicted = 1) + sum(y)) AS logged_f1
+      FROM d GROUP BY ALL HAVING sum(y) > 0),
+t AS (SELECT *, sum(pos) OVER w AS tp, sum(n) OVER w AS called FROM s
+      WINDOW w AS (PARTITION BY model, epoch ORDER BY prob_toxic DESC))
+SELECT t.model, t.epoch, prob_toxic AS threshold, tp / called AS precision, tp / toxic AS recall,
+  2 * tp / (called + toxic) AS f1, logged_f1
+FROM t JOIN r ON t.model = r.model AND t.epoch IS NOT DISTINCT FROM r.epoch
+QUALIFY row_number() OVER (PARTITION BY t.model, t.epoch ORDER BY 2 * tp / (called + toxic) DESC, prob_toxic DESC) = 1"""
+
+
+def _auc_sql(pos: str, neg: str) -> str:
+    return (f"sum(CASE WHEN p IS NOT NULL THEN {pos} * ({neg}_before + {neg} / 2) END) / nullif("
+            f"sum({pos}) FILTER (WHERE p IS NOT NULL) * sum({neg}) FILTER (WHERE p IS NOT NULL), 0)")
+
+
+IDENTITY_BIAS_REPORT_SQL = f"""WITH c AS (SELECT * FROM comments QUALIFY row_number() OVER (PARTITION BY id) = 1),
+m AS ({" UNION ALL ".join(f"SELECT id, target, '{c}' AS identity, coalesce({c} > 0.5, false) AS hit FROM c" for c in IDENTITY_COLUMNS)}),
+s AS (SELECT model, epoch, identity, prob_toxic AS p,
+  count(*) FILTER (WHERE hit AND target > 0.5) AS sp, count(*) FILTER (WHERE hit AND NOT coalesce(target > 0.5, false)) AS sn,
+  count(*) FILTER (WHERE NOT hit AND target > 0.5) AS bp, count(*) FILTER (WHERE NOT hit AND NOT coalesce(target > 0.5, false)) AS bn,
+  count(*) FILTER (WHERE hit AND predicted = 1 AND NOT coalesce(target > 0.5, false)) AS sf,
+  count(*) FILTER (WHERE NOT hit AND predicted = 1 AND NOT coalesce(target > 0.5, false)) AS bf
+  FROM predictions JOIN m ON comment_id = id GROUP BY ALL),
+r AS (SELECT *, coalesce(sum(sn) OVER w, 0) AS sn_before, coalesce(sum(bn) OVER w, 0) AS bn_before FROM s
+      WINDOW w AS (PARTITION BY model, epoch, identity ORDER BY p NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT model, epoch, identity, CAST(sum(sp + sn) AS BIGINT) AS n, CAST(sum(sp) AS BIGINT) AS toxic,
+  sum(sf) / nullif(sum(sn), 0) AS fpr, sum(bf) / nullif(sum(bn), 0) AS background_fpr,
+  {_auc_sql('sp', 'sn')} AS subgroup_auc, {_auc_sql('bp', 'sn')} AS bpsn_auc, {_auc_sql('sp', 'bn')} AS bnsp_auc
+FROM r GROUP BY model, epoch, identity"""
