@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toxlens.functions.hashing import DEFAULT_SEED, unit_hash
@@ -109,10 +109,14 @@ def undersample_majority(df: DataFrame, k: int = 3, label: str = "label", key: s
     return df.where(F.col(label) == 1).unionByName(negs)
 
 
-def _copies(df: DataFrame, times, copy_col: str = "copy_no") -> DataFrame:
-    times_col = times if not isinstance(times, int) else F.lit(times)
-    return (df.withColumn(copy_col, F.explode(F.sequence(F.lit(1), times_col)))
-            .withColumn(copy_col, F.col(copy_col).cast("int")))
+def _drawn_sets(base: DataFrame, negs: DataFrame, sets: list[Column], label: str) -> DataFrame:
+    """Each positive ``copies`` times and the first ``negatives`` negatives for
+    every set, a struct with these two fields among others. One ranking serves all."""
+    rows = base.where(F.col(label) == 1).withColumn("neg_pos", F.lit(None).cast("bigint")).unionByName(negs)
+    rows = rows.withColumn("set", F.explode(F.array(*sets)))
+    kept = rows.where(F.col("neg_pos").isNull() | (F.col("neg_pos") < F.col("set.negatives")))
+    last = F.when(F.col("neg_pos").isNull(), F.col("set.copies")).otherwise(1).cast("int")
+    return kept.withColumn("copy_no", F.explode(F.sequence(F.lit(1), last)))
 
 
 def rebalance_multiples(df: DataFrame, plans=((1, 3), (2, 2), (3, 1)), label: str = "label",
@@ -128,16 +132,10 @@ def rebalance_multiples(df: DataFrame, plans=((1, 3), (2, 2), (3, 1)), label: st
         raise ValueError(f"{q} negatives cannot supply {need}")
     base = df.select(key, label)
     negs = negatives_in_hash_order(base, label, key=key, negatives=q)
-    sets = []
-    for a, b in plans:
-        tag = f"{a}:{b}"
-        pos = _copies(base.where(F.col(label) == 1), a)
-        neg = negs.where(F.col("neg_pos") < b * p).drop("neg_pos").withColumn("copy_no", F.lit(1))
-        sets.append(pos.unionByName(neg).withColumn("balance", F.lit(tag)))
-    out = sets[0]
-    for s in sets[1:]:
-        out = out.unionByName(s)
-    return out.select("balance", key, "copy_no", label)
+    sets = [F.struct(F.lit(f"{a}:{b}").alias("balance"), F.lit(a).cast("bigint").alias("copies"),
+                     F.lit(b * p).cast("bigint").alias("negatives"))
+            for a, b in plans]
+    return _drawn_sets(base, negs, sets, label).select("set.balance", key, "copy_no", label)
 
 
 def ratio_plan(n: int, p: int, ratios) -> list[tuple[float, int, int]]:
@@ -166,21 +164,13 @@ def rebalance_to_ratios(df: DataFrame, ratios=(0.35, 0.5, 0.6, 0.65, 0.75), labe
     n = p + q
     base = df.select(key, label)
     negs = negatives_in_hash_order(base, label, key=key, negatives=q)
-    sets = []
-    for r, k, m in ratio_plan(n, p, ratios):
-        pos = _copies(base.where(F.col(label) == 1), k)
-        neg = negs.where(F.col("neg_pos") < m).drop("neg_pos").withColumn("copy_no", F.lit(1))
-        achieved = (p * k) / (p * k + min(m, q))
-        sets.append(pos.unionByName(neg).withColumn("ratio", F.lit(float(r)))
-                    .withColumn("achieved", F.lit(achieved)))
+    plan = [(float(r), k, m, (p * k) / (p * k + min(m, q))) for r, k, m in ratio_plan(n, p, ratios)]
     if control:
-        sets.append(base.withColumn("copy_no", F.lit(1)).withColumn("ratio", F.lit(None).cast("double"))
-                    .withColumn("achieved", F.lit(p / n if n else None).cast("double")))
-    out = sets[0]
-    for s in sets[1:]:
-        out = out.unionByName(s)
-    return out.select("ratio", key, F.col("copy_no").cast("int"), F.col(label).cast("int"),
-                      F.col("achieved").cast("double"))
+        plan.append((None, 1, q, p / n))
+    sets = [F.struct(F.lit(r).cast("double").alias("ratio"), F.lit(k).cast("bigint").alias("copies"),
+                     F.lit(m).cast("bigint").alias("negatives"), F.lit(achieved).alias("achieved"))
+            for r, k, m, achieved in plan]
+    return _drawn_sets(base, negs, sets, label).select("set.ratio", key, "copy_no", F.col(label).cast("int"), "set.achieved")
 
 
 def train_val_test(spark: SparkSession, df: DataFrame, proportion: float = 0.2, ratio: float = 0.8,
