@@ -111,3 +111,17 @@ def test_score_drift_adds_up(spark, odd_dir, tmp_path):
     assert all(abs(r.corpus_share - share) < 1e-12 and abs(r.drift - (r.toxic / r.comments - share)) < 1e-12 for r in rows)
     scores = {(r.id, r.version): r.predicted for r in io.score_incoming_comments(spark, odd_dir, str(tmp_path / "s")).collect()}
     assert sum(r.toxic for r in rows) >= sum(scores.values())
+
+
+def test_malformed_csv_records_are_counted_and_kept(spark, tmp_path):
+    from pyspark.sql import types as T
+    from toxlens.sources.delimited import read_delimited
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    # deliberately broken record, made up for the test: text where a number belongs
+    (folder / "a.csv").write_text('id,said\n1,"x, ""y"""\nnot a number,"z"\n2,\n')
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("said", T.StringType())])
+    rows, malformed = read_delimited(spark, str(folder), schema, count_malformed=True, quarantine=str(tmp_path / "bad"))
+    assert sorted(map(tuple, rows.collect())) == [(1, 'x, "y"'), (2, None)] and malformed == 1
+    kept = [r.value for r in spark.read.text(str(tmp_path / "bad")).collect() if r.value]
+    assert len(kept) == 1 and kept[0].startswith("not a number")

@@ -86,12 +86,13 @@ def write_delimited_round_trip(spark: SparkSession, data_dir: str, store: str |
     return out
 
 
-def read_comments_csv(spark: SparkSession, path: str, label: bool = False):
+def read_comments_csv(spark: SparkSession, path: str, label: bool = False, quarantine: str | None = None):
     """Read a headed CSV export of the comment table with its schema.
 
     Returns (rows, malformed count). With ``label`` the binary label is added.
+    Malformed records are stored under ``quarantine`` if it is given.
     """
-    rows, malformed = read_delimited(spark, path, COMMENTS_SCHEMA, ",", count_malformed=True)
+    rows, malformed = read_delimited(spark, path, COMMENTS_SCHEMA, ",", count_malformed=True, quarantine=quarantine)
     if label:
         rows = rows.withColumn("label", lb.binary_label("target"))
     return rows, malformed

@@ -150,15 +150,15 @@ def grid_features(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _gaussian_predict(train: DataFrame, test: DataFrame) -> DataFrame:
-    params = nb.fit_gaussian(train, NUMERIC_FEATURES).collect()
+def gaussian_predict(params: DataFrame, columns: list[str], test: DataFrame) -> DataFrame:
+    """Add ``predicted``: the class with the strictly higher log score under ``nb.fit_gaussian``'s result."""
     by_class: dict[int, dict] = {}
-    for r in params:
+    for r in params.collect():
         by_class.setdefault(r.label, {"prior": r.prior})[r.feature] = (r.mean, r.variance)
     scores = {}
     for c, p in by_class.items():
         s = F.lit(math.log(p["prior"]))
-        for f in NUMERIC_FEATURES:
+        for f in columns:
             mean, var = p[f]
             s = s - F.lit(0.5 * math.log(2 * math.pi * var)) - (F.col(f) - F.lit(mean)) ** 2 / F.lit(2 * var)
         scores[c] = s
@@ -189,7 +189,7 @@ def evaluate_config(spark: SparkSession, feats: DataFrame, cfg, max_iter: int =
         terms = nb.fit_multinomial(weights, vocab, priors).cache()
         scored = nb.score(tfidf.transform(test, ["id"], vocab, text, v), test, ["id"], terms, priors, v)
     elif cfg.model == "gaussian_nb":
-        scored = _gaussian_predict(train, test)
+        scored = gaussian_predict(nb.fit_gaussian(train, NUMERIC_FEATURES), NUMERIC_FEATURES, test)
     else:
         vocab = tfidf.fit_vocabulary(train, keys, text).cache()
         vec = TfidfVectorizer.from_vocabulary(vocab)

@@ -41,13 +41,14 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", overwrite: bool =
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
-                   count_malformed: bool = False):
+                   count_malformed: bool = False, quarantine: str | None = None):
     """Read files written by ``write_delimited`` (or any CSV quoted the same
     way) with a declared schema; JSON columns are restored to their types.
 
     With ``count_malformed`` returns (rows, malformed count): malformed
     records are kept aside in a corrupt-record column and counted, not
-    silently dropped.
+    silently dropped. They are also stored as text under ``quarantine`` if it
+    is given.
     """
     file_fields = []
     for f in schema.fields:
@@ -74,5 +75,8 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     if not count_malformed:
         return raw.select(*cols)
     raw = raw.cache()
-    malformed = raw.where(F.col(CORRUPT_COLUMN).isNotNull()).count()
+    bad = raw.where(F.col(CORRUPT_COLUMN).isNotNull()).select(CORRUPT_COLUMN)
+    malformed = bad.count()
+    if quarantine:
+        bad.write.text(quarantine, lineSep="\n\n")
     return raw.where(F.col(CORRUPT_COLUMN).isNull()).select(*cols), malformed
