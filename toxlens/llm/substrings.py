@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 from toxlens.llm.sketch import MAX_BITS, MIN_BITS, may_repeat, merged_sketch
 from toxlens.llm.words import WordHasher, mixed, text_blocks, texts_of, windows_of_texts
 
+#: Text that one task counts into its sketch, so that tasks stay short as the corpus grows.
+SKETCH_BYTES = 4 << 30
+
 
 def keyed(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
     """One value for each window hash within a text."""
@@ -59,8 +62,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "do
         for block in text_blocks(batch):
             yield windows_of_texts(*hasher(texts_of(block)), width)[0]
 
-    sketch = spark.sparkContext.broadcast(
-        merged_sketch(docs.select("text"), hashes_of, bits, spark.sparkContext.defaultParallelism))
+    tasks = max(spark.sparkContext.defaultParallelism, size // SKETCH_BYTES)
+    sketch = spark.sparkContext.broadcast(merged_sketch(docs.select("text"), hashes_of, bits, tasks))
 
     def repeated(hasher, texts):
         words, counts = hasher(texts)
