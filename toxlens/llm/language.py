@@ -48,7 +48,7 @@ class LanguageModel:
             return self.words[word]
         for size in range(LONGEST_GRAM, 0, -1):
             if known := [self.grams[g] for g in grams_in(word, size) if g in self.grams]:
-                return np.mean(known, axis=0)
+                return sum(known) / len(known)
         return np.zeros(len(self.languages))
 
 
