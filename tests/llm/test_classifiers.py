@@ -34,6 +34,16 @@ def test_language(spark):
     assert identify_language(docs.limit(0), model).count() == 0
 
 
+def test_rare_language_takes_no_other_texts(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(word(rng, lang) for _ in range(20)), lang) for i in range(400) for lang in [rng.choice(list(SYLLABLES))]]
+    docs = spark.createDataFrame(rows + [(1000, "zyx wvu zyx", "rare")], "doc_id long, text string, lang string")
+    model = fit_language_model(docs.where("doc_id < 200 or doc_id = 1000"))
+    got = {r.doc_id: r.lang_pred for r in identify_language(docs, model).collect()}
+    assert np.mean([got[i] == lang for i, _, lang in rows if i >= 200]) > .97
+    assert got[1000] == "rare"
+
+
 def test_toxicity(spark):
     rng = random.Random(2)
     rows = []

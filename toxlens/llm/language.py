@@ -56,13 +56,15 @@ def relative_logs(counts: DataFrame, key: str, languages: list[str], limit: int)
     """The ``limit`` most frequent keys with their log frequency in each language.
 
     A key counts with its share of a language's total, so that languages with
-    more text have no advantage. Half a count stands for none.
+    more text have no advantage. Half a count in the text of all languages is
+    added to each share. This floor is the same for every language, so one with
+    little text does not win the words it has never seen.
     """
     totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     total = np.array([totals.get(x, 1) for x in languages], float)
     rows = (counts.groupBy(key).agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
             .orderBy(F.desc("n"), key).limit(limit).collect())
-    return {r[key]: np.log((np.array([r.by.get(x, 0) for x in languages]) + .5) / total) for r in rows}
+    return {r[key]: np.log(np.array([r.by.get(x, 0) for x in languages]) / total + .5 / total.sum()) for r in rows}
 
 
 def fit_language_model(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
