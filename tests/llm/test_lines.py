@@ -32,7 +32,7 @@ def test_matches_direct_count(spark):
     rows += [(500, None, "hot", "x"), (501, "", "hot", "x"), (502, "menu", "tiny", None)]
     got = {r.doc_id: (r.text, r.n, r.lines) for r in remove_boilerplate_lines(
         spark.createDataFrame(rows, "doc_id long, text string, source string, lines string"), removed="n").collect()}
-    cut = direct(rows, 10)
+    cut = direct(rows, 3)
     for doc, text, host, other in rows:
         before = (text or "").split("\n")
         kept = [x for x in before if x.strip(" ") not in cut[host]]
@@ -55,6 +55,13 @@ def test_copied_pages_keep_their_text(spark):
     assert {(r.source, r.doc_id): r.text.split("\n") for r in got} == pages
 
 
+def test_small_hosts_lose_their_footer(spark):
+    rows = [(f"host {n}", i, f"story {i}\nfooter of {n}") for n in range(1, 13) for i in range(n)]
+    got = remove_boilerplate_lines(spark.createDataFrame(rows, "source string, doc_id long, text string")).collect()
+    assert {(r.source, r.doc_id): r.text for r in got} == {
+        (host, i): text if host in ("host 1", "host 2") else f"story {i}" for host, i, text in rows}
+
+
 def test_page_of_boilerplate_only_stays(spark):
     rows = [(i, f"story {i}\nmenu\nfooter", "a") for i in range(40)] + [(40, "menu\n\nfooter", "a")]
     got = {r.doc_id: r.text for r in remove_boilerplate_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}

@@ -50,12 +50,12 @@ def boilerplate_lines(docs: DataFrame, host: str, text: str, max_ratio: float, m
 
 
 def remove_boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.08,
-                             min_pages: int = 10, removed: str | None = None) -> DataFrame:
+                             min_pages: int = 3, removed: str | None = None) -> DataFrame:
     """Drop from each page the lines that its host repeats on too many pages.
 
     A line is boilerplate when more than ``max_ratio`` of the host's pages, and
-    at least ``min_pages`` of them, hold it; the second bound keeps small hosts
-    from losing lines to a chance repeat. A line counts once per page, and lines
+    at least ``min_pages`` of them, hold it. The second bound only keeps the
+    smallest hosts from losing lines to a chance repeat. A line counts once per page, and lines
     compare without surrounding spaces.
 
     Copied texts are not boilerplate. Pages of a host with the same whole text
