@@ -11,10 +11,11 @@ START = datetime(2024, 1, 1)
 def test_matches_replay(spark):
     rng = random.Random(6)
     hosts = ["a.example.com", "b.example.com", "example.com", "example.org", "x.y.example.org", "com.net"]
-    patterns = hosts + ["com", "a.example.com/ads", "a.example.com/ads/x", "example.org/p"]
+    patterns = hosts + ["com", "a.example.com/ads", "a.example.com/ads/x", "example.org/p", "Example.com/Ads", "example.com/Ads/X"]
+    lower = lambda p: p.partition("/")[0].lower() + "".join(p.partition("/")[1:])
     entries = [(rng.choice(patterns), START + timedelta(days=rng.randint(0, 30)), rng.random() < .6) for _ in range(80)]
     captures = [(i, rng.choice(["http://", "HTTPS://u:p@", "//"]) + rng.choice(hosts).upper() + rng.choice(["", ".", ":80"])
-                 + rng.choice(["", "/", "/ads?q=/x", "/ads/x/y", "/p#f", "/adsx"]), START + timedelta(days=rng.randint(-2, 40)))
+                 + rng.choice(["", "/", "/ads?q=/x", "/ads/x/y", "/p#f", "/adsx", "/Ads", "/Ads/X"]), START + timedelta(days=rng.randint(-2, 40)))
                 for i in range(300)]
     want = {}
     for i, url, at in captures:
@@ -24,7 +25,7 @@ def test_matches_replay(spark):
         state = {}
         for pattern, since, on in sorted(entries, key=lambda e: (e[1], e[2])):
             if since <= at:
-                state[pattern] = on
+                state[lower(pattern)] = on
         covers = [p for p, on in state.items() if on and (
             host == p or host.endswith("." + p) or ("/" in p and f"{host}/{path}/".startswith(p + "/")))]
         want[i] = min(covers, key=lambda p: (-len(p), p)) if covers else None
@@ -33,5 +34,6 @@ def test_matches_replay(spark):
     lists = spark.createDataFrame(entries + [(None, START, True), ("com", None, True)], "pattern string, dated timestamp, listed boolean")
     got = {r.page_id: (r.pattern, r.blocked) for r in judge_captures(df, lists).collect()}
     assert got == {i: (p, p is not None) for i, p in (want | {900: None, 901: None, 902: None}).items()}
+    assert {"example.com/Ads", "example.com/Ads/X"} <= {p for p, _ in got.values()}
     assert judge_captures(df.limit(0), lists).count() == 0
     assert not any(r.blocked for r in judge_captures(df, lists.limit(0)).collect())

@@ -26,14 +26,21 @@ def patterns_matching(url: Column) -> Column:
     return F.when(host_of(url) != "", F.array_distinct(F.concat(domains, F.coalesce(paths, F.array().cast("array<string>")))))
 
 
+def lower_host(pattern: Column) -> Column:
+    """The pattern with all before its first slash in lower case."""
+    host = F.substring_index(pattern, "/", 1)
+    return F.concat(F.lower(host), F.substring(pattern, F.length(host) + 1, F.length(pattern)))
+
+
 def validity_intervals(entries: DataFrame, pattern: str = "pattern", dated: str = "dated", listed: str = "listed") -> DataFrame:
     """For each pattern, the times at which it was on the list, as ``intervals`` of since and until.
 
     An entry states from when on a pattern is listed (true) or no longer (false).
+    Patterns compare with their host in lower case; the case of a path counts.
     An interval ends with the next change, or is open. If entries of one time
     disagree, the pattern is listed. Entries with a null field are passed over.
     """
-    changes = (entries.select(F.lower(pattern).alias("pattern"), F.col(dated).cast("timestamp").alias("since"), F.col(listed).alias("on"))
+    changes = (entries.select(lower_host(F.col(pattern)).alias("pattern"), F.col(dated).cast("timestamp").alias("since"), F.col(listed).alias("on"))
                .dropna().groupBy("pattern", "since").agg(F.max("on").alias("on")))
     by_time = Window.partitionBy("pattern").orderBy("since")
     return (changes.withColumn("until", F.lead("since").over(by_time)).where("on")
