@@ -46,6 +46,17 @@ def test_matches_direct_scan(spark):
     assert kept == {i for i, (n, hit, _) in want.items() if not hit or 20 * len(hit) < n}
 
 
+def test_long_item(spark):
+    item = [f"w{i}" for i in range(20_000)]
+    cuts = [(at, at + n) for at in [*range(40, 120), 9_999, 19_980, 19_987] for n in (12, 13, 30)]
+    docs = [(i, " ".join(["x", *item[a:b], "y"])) for i, (a, b) in enumerate(cuts)]
+    got = benchmark_hits(spark.createDataFrame(docs, "doc_id long, text string"),
+                         spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    sizes = {i: len(item[a:b]) for i, (a, b) in enumerate(cuts)}
+    assert {r.doc_id: (r.hit_words, r["items"]) for r in got} == {
+        i: (list(range(1, n + 1)), ["7"]) if n >= 13 else ([], []) for i, n in sizes.items()}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")

@@ -27,6 +27,13 @@ def grams(words: Column, size: int, step: int) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)]))
 
 
+def pieces(words: Column, span: Column, width: int) -> Column:
+    """The words in pieces of up to ``4 * width`` windows; each window of ``span`` words lies whole in one piece."""
+    step = 4 * width
+    starts = F.sequence(F.lit(0), F.size(words) - span, F.lit(step))
+    return F.transform(starts, lambda i: F.slice(words, i + 1, step + width - 1))
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 13, doc_id: str = "doc_id",
                    text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Words of each document that lie inside a word window of a benchmark item.
@@ -42,14 +49,16 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 13, doc_i
     much: each hit is then compared word by word where it is found, and no text
     is shuffled. The item runs are broadcast in blocks of about
     ``BROADCAST_BYTES``; more benchmark text means more scans, not more memory.
+    Each run carries the words around it, so long items are cut into pieces first.
 
     Null texts have no words. Items with a null id mark words but are not
     listed. Rows that share a document id share their hits.
     """
     docs = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("body"))
     items = benchmark.select(F.col(item_id).cast("string").alias("item"), normalised_words(F.col(item_text)).alias("item_words"))
-    items = stored(items.where(F.size("item_words") > 0).withColumn(
-        "span", F.least(F.size("item_words"), F.lit(width))).distinct(), "benchmark_items")
+    items = items.where(F.size("item_words") > 0).withColumn("span", F.least(F.size("item_words"), F.lit(width)))
+    items = stored(items.select("item", "span", F.explode(pieces(F.col("item_words"), F.col("span"), width)).alias("item_words"))
+                   .distinct(), "benchmark_items")
     n = F.size("item_words").cast("long")
     sizes = items.groupBy("span").agg(F.sum(n * (32 * n + 64)).alias("bytes")).orderBy("span").collect()
     words = docs.select("doc", normalised_words(F.col("body")).alias("words"))
