@@ -13,23 +13,26 @@ from pyspark.sql import functions as F
 
 from toxlens.llm.benchmarks import benchmark_hits, is_contaminated
 from toxlens.llm.bpe import encode_texts
+from toxlens.llm.divergence import source_divergence
 from toxlens.llm.language import fit_language_model, identify_language
 from toxlens.llm.lines import remove_boilerplate_lines
 from toxlens.llm.simhash import simhash_groups
 from toxlens.llm.substrings import remove_repeated_passages
+from toxlens.llm.token_counts import count_tokens
 from toxlens.llm.toxicity import fit_toxicity, score_toxicity
 from toxlens.llm.vectors import near_duplicate_vectors
 
 TOKENIZER = "word_bpe_49k.json"
+BUDGET_TOKENIZER, MAX_TOKENS = "byte_bpe_50k.json", 1024
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The tokenizer's file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def fold(parts: int) -> Column:
@@ -91,3 +94,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = table(spark, data_dir, "labels").select("doc_id", "toxic")
     scored = score_toxicity(docs, fit_toxicity(docs.join(labels.where(fold(5) != 0), "doc_id")))
     return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
+    counted = count_tokens(table(spark, data_dir, "documents"), tokenizer_file(BUDGET_TOKENIZER))
+    return counted.withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
+
+
+def source_word_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and language, the terms it favours and how far it is from each other source."""
+    return source_divergence(table(spark, data_dir, "documents"))
