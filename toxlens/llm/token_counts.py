@@ -65,8 +65,8 @@ class TokenCounter:
         begins. Starts near the end, which more text could move, are left out.
         """
         encoding = self.tokenizer.encode(chunk, add_special_tokens=False)
-        words, total, first = encoding.word_ids, len(encoding), len(chunk) - tail
-        starts = [(encoding.offsets[k][0], k) for k in range(total) if k == 0 or words[k] != words[k - 1]] if head + tail else []
+        words, offsets, total, first = encoding.word_ids, encoding.offsets, len(encoding), len(chunk) - tail
+        starts = [(offsets[k][0], k) for k in range(total) if k == 0 or words[k] != words[k - 1]]
         return (total, [x for x in starts if x[0] < head],
                 [(at - first, total - k) for at, k in starts if first <= at <= len(chunk) - self.unsure])
 
