@@ -57,6 +57,12 @@ def test_long_item(spark):
         i: (list(range(1, n + 1)), ["7"]) if n >= 13 else ([], []) for i, n in sizes.items()}
 
 
+def test_long_text_of_hits(spark):
+    docs = spark.createDataFrame([(1, "yes " * 200_000)], "doc_id long, text string")
+    row = benchmark_hits(docs, spark.createDataFrame([(1, "yes"), (2, "Yes!")], "item_id long, text string")).first()
+    assert (row.n_words, len(row.hit_words), row["items"]) == (200_000, 200_000, ["1", "2"])
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
