@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from toxlens.llm.samples import labelled_sample
 from toxlens.llm.words import text_blocks, texts_of
+from toxlens.operators.components import stored
 
 UNKNOWN = "und"
 LONGEST_GRAM = 5
@@ -36,44 +36,47 @@ def grams_in(word: str, size: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies of words and character n-grams, one value per language."""
+    """Log frequencies of words and character n-grams, one column per language.
 
-    languages: list[str]
-    words: dict[str, np.ndarray] = field(default_factory=dict)
-    grams: dict[str, np.ndarray] = field(default_factory=dict)
+    Keys are held as one string with a line each, in the order of the rows, so
+    that a worker that keeps the model between tasks keeps little memory.
+    """
 
-    def word_score(self, word: str) -> np.ndarray:
-        """A known word's own log frequencies, else the mean over its longest known n-grams."""
-        if word in self.words:
-            return self.words[word]
-        for size in range(LONGEST_GRAM, 0, -1):
-            if known := [self.grams[g] for g in grams_in(word, size) if g in self.grams]:
-                return sum(known) / len(known)
-        return np.zeros(len(self.languages))
+    languages: list[str]
+    words: str = ""
+    word_logs: np.ndarray = field(default_factory=lambda: np.empty((0, 0), np.float32))
+    grams: str = ""
+    gram_logs: np.ndarray = field(default_factory=lambda: np.empty((0, 0), np.float32))
 
 
-def relative_logs(counts: DataFrame, key: str, languages: list[str], limit: int) -> dict[str, np.ndarray]:
-    """The ``limit`` most frequent keys with their log frequency in each language.
+def relative_logs(counts: DataFrame, key: str, languages: list[str], size_of: Callable[[str], int]) -> tuple[str, np.ndarray]:
+    """All keys, a line each, with their log frequency in each language.
 
-    A key counts with its share of a language's total, so that languages with
-    more text have no advantage. Half a count in the text of all languages is
-    added to each share. This floor is the same for every language, so one with
-    little text does not win the words it has never seen.
+    A key counts with its share of a language's total for keys of its size, so
+    that languages with more text have no advantage. Half a count in the text of
+    all languages is added to each share. This floor is the same for every
+    language, so one with little text does not win the words it has never seen.
     """
-    totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    total = np.array([totals.get(x, 1) for x in languages], float)
-    rows = (counts.groupBy(key).agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
-            .orderBy(F.desc("n"), key).limit(limit).collect())
-    return {r[key]: np.log(np.array([r.by.get(x, 0) for x in languages]) / total + .5 / total.sum()) for r in rows}
+    rows = counts.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by")).toArrow()
+    keys, column = rows.column(key).to_pylist(), {x: i for i, x in enumerate(languages)}
+    found = np.zeros((len(keys), len(languages)), np.float32)
+    for row, by in zip(found, rows.column("by").to_pylist()):
+        for lang, n in by:
+            row[column[lang]] = n
+    sizes = np.fromiter(map(size_of, keys), np.int64, len(keys))
+    for size in np.unique(sizes):
+        own = sizes == size
+        total = np.maximum(found[own].sum(axis=0, dtype=float), 1)
+        found[own] = np.log(found[own] / total + .5 / total.sum())
+    return "\n".join(keys), found
 
 
 def fit_language_model(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-                       max_rows: int = 20_000, max_words: int = 50_000, max_grams: int = 50_000) -> LanguageModel:
+                       max_rows: int = 5_000) -> LanguageModel:
     """Learn word and n-gram frequencies per language from labelled texts.
 
-    At most about ``max_rows`` texts are read, and the model keeps the most
-    frequent ``max_words`` words and as many n-grams of each length as
-    ``max_grams``, so its size is bounded. Rows with a null text or language
+    At most about ``max_rows`` texts are read, which bounds the model; it keeps
+    all their words and n-grams. Rows with a null text or language
     teach nothing; without any labelled row the model knows no language.
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang")).dropna(subset=["text", "lang"])
@@ -94,22 +97,15 @@ def fit_language_model(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
             for name, word, n in zip(*(c.to_pylist() for c in batch.columns)):
                 for size in range(1, LONGEST_GRAM + 1):
                     for gram in grams_in(word, size):
-                        counts[name, size, gram] += n
-            yield pa.RecordBatch.from_pydict({
-                "lang": pa.array([k[0] for k in counts], pa.string()), "size": pa.array([k[1] for k in counts], pa.int64()),
-                "gram": pa.array([k[2] for k in counts], pa.string()), "n": pa.array(counts.values(), pa.int64())})
+                        counts[name, gram] += n
+            yield pa.RecordBatch.from_pydict({"lang": pa.array([k for k, _ in counts], pa.string()),
+                                              "gram": pa.array([g for _, g in counts], pa.string()), "n": pa.array(counts.values(), pa.int64())})
 
     words = rows.select("lang", "text").mapInArrow(count_words, "lang string, word string, n long")
-    words = words.groupBy("lang", "word").agg(F.sum("n").alias("n")).persist()
-    grams = words.mapInArrow(count_grams, "lang string, size long, gram string, n long")
-    grams = grams.groupBy("lang", "size", "gram").agg(F.sum("n").alias("n")).persist()
-    model = LanguageModel(sorted(r.lang for r in words.select("lang").distinct().collect()))
-    model.words = relative_logs(words, "word", model.languages, max_words)
-    for size in range(1, LONGEST_GRAM + 1):
-        model.grams |= relative_logs(grams.where(F.col("size") == size), "gram", model.languages, max_grams)
-    words.unpersist()
-    grams.unpersist()
-    return model
+    words = stored(words.groupBy("lang", "word").agg(F.sum("n").alias("n")), "language_words")
+    grams = words.mapInArrow(count_grams, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    languages = sorted(r.lang for r in words.select("lang").distinct().collect())
+    return LanguageModel(languages, *relative_logs(words, "word", languages, lambda _: 0), *relative_logs(grams, "gram", languages, len))
 
 
 class Identifier:
@@ -117,12 +113,23 @@ class Identifier:
 
     def __init__(self, model: LanguageModel) -> None:
         self.model = model
+        self.words, self.grams = ({k: i for i, k in enumerate(keys.split("\n"))} for keys in (model.words, model.grams))
         self.clear()
 
     def clear(self) -> None:
         self.seen: dict[bytes, int] = {}
         self.scores = np.empty((0, len(self.model.languages) + 1))
 
+    def word_score(self, word: str) -> np.ndarray:
+        """A known word's own log frequencies, else the mean over its longest known n-grams."""
+        at = self.words.get(word)
+        if at is not None:
+            return self.model.word_logs[at]
+        for size in range(LONGEST_GRAM, 0, -1):
+            if known := [self.grams[g] for g in grams_in(word, size) if g in self.grams]:
+                return sum(map(self.model.gram_logs.__getitem__, known)) / len(known)
+        return np.zeros(len(self.model.languages))
+
     def __call__(self, texts: list[bytes]) -> tuple[list[str], np.ndarray]:
         """(language of each text, its probability among the known languages)."""
         split = [t.split() for t in texts]
@@ -132,7 +139,7 @@ class Identifier:
             rows = np.zeros((len(new), self.scores.shape[1]))
             for row, stretch in zip(rows, new):
                 for word in words_in(stretch):
-                    row[:-1] += self.model.word_score(word)
+                    row[:-1] += self.word_score(word)
                     row[-1] += 1
                 self.seen[stretch] = len(self.seen)
             self.scores = np.concatenate([self.scores, rows])
@@ -148,12 +155,6 @@ class Identifier:
         return names, best
 
 
-@lru_cache(maxsize=1)
-def identifier_of(model: Broadcast) -> Identifier:
-    """The identifier of a Python worker, with what it has scored in earlier tasks."""
-    return Identifier(model.value)
-
-
 def identify_language(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``lang_pred`` and ``score`` (0 to 1) of every whole text, with its id.
 
@@ -164,7 +165,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
 
     def judge(batches):
-        identify = identifier_of(known)
+        identify = Identifier(known.value)
         for batch in batches:
             for block in text_blocks(batch):
                 names, best = identify(texts_of(block))
@@ -181,7 +182,7 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float
     known = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches):
-        identify = identifier_of(known)
+        identify = Identifier(known.value)
         for batch in batches:
             for block in text_blocks(batch, text):
                 _, best = identify(texts_of(block, text))
