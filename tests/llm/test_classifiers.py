@@ -1,11 +1,14 @@
 """Language identification and toxicity on held-out rows made up for the tests."""
 
+import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from toxlens.llm.language import fit_language_model, identify_language, keep_known_languages
-from toxlens.llm.toxicity import fit_toxicity, score_toxicity
+from toxlens.llm.toxicity import ALPHA, BETA, L1, L2, fit_toxicity, score_toxicity
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "en", "ung", "er"], "cc": ["é", "ou", "que", "le"]}
 
@@ -65,3 +68,71 @@ def test_toxicity(spark):
     assert np.mean(held_out) > .95
     assert got[5000] == got[5001] < .5 < got[5002]
     assert not fit_toxicity(docs.limit(0)).any() and score_toxicity(docs.limit(0), model).count() == 0
+
+
+def test_language_scores_as_in_plain_python(spark):
+    rng = random.Random(7)
+    texts = [(i, " ".join(word(rng, lang) for _ in range(12)), lang) for i in range(150) for lang in [rng.choice(list(SYLLABLES))]]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    counts = defaultdict(lambda: defaultdict(Counter))  # kind of key: key: language
+
+    def grams(w, size):
+        return [f"^{w}$"[i:i + size] for i in range(len(w) + 3 - size)]
+    for i, text, lang in texts[:100]:
+        for w in text.split():
+            counts[0][w][lang] += 1
+            for size in range(1, 6):
+                for g in grams(w, size):
+                    counts[size][g][lang] += 1
+
+    def logs(size, key):
+        totals = {x: sum(c[x] for c in counts[size].values()) for x in SYLLABLES}
+        return [math.log(counts[size][key][x] / totals[x] + .5 / sum(totals.values())) for x in SYLLABLES]
+
+    def score(w):
+        if w in counts[0]:
+            return logs(0, w)
+        known = next(k for size in range(5, 0, -1) if (k := [g for g in grams(w, size) if g in counts[size]]))
+        return np.mean([logs(len(known[0]), g) for g in known], axis=0)
+    got = {r.doc_id: r for r in identify_language(docs, fit_language_model(docs.where("doc_id < 100"))).collect()}
+    for i, text, _ in texts[100:]:
+        total = np.sum([score(w) for w in text.split()], axis=0)
+        chance = np.exp(total - total.max())
+        assert got[i].lang_pred == list(SYLLABLES)[chance.argmax()]
+        assert abs(got[i].score - chance.max() / chance.sum()) < 1e-4
+
+
+def test_toxicity_learns_as_in_plain_python(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices("abcdefgh", k=rng.randint(0, 9))), rng.randint(0, 1)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    z, n = Counter(), Counter()
+
+    def weight(f):
+        return 0.0 if abs(z[f]) <= L1 else (math.copysign(L1, z[f]) - z[f]) / ((BETA + math.sqrt(n[f])) / ALPHA + L2)
+
+    def found(text):
+        w = text.split()
+        return {"intercept", *w, *zip(w, w[1:]), *zip(w, w[2:], "x" * len(w))}
+
+    def chance(text):
+        return 1 / (1 + math.exp(-sum(map(weight, found(text)))))
+    for row in docs.orderBy(F.xxhash64("doc_id", F.lit("order")), "doc_id").collect():
+        g, old = chance(row.text) - row.toxic, {f: weight(f) for f in found(row.text)}
+        for f, w in old.items():
+            z[f] += g - (math.sqrt(n[f] + g * g) - math.sqrt(n[f])) / ALPHA * w
+            n[f] += g * g
+    got = {r.doc_id: r.score for r in score_toxicity(docs, fit_toxicity(docs, rounds=1)).collect()}
+    assert max(abs(got[i] - chance(text)) for i, text, _ in rows) < 1e-4
+
+
+def test_rare_marker_words_are_learnt(spark):
+    rng = random.Random(9)
+    rows = [(i, " ".join(word(rng, "aa") for _ in range(15)) + (" zorg" if i % 250 == 0 else ""), int(i % 250 == 0)) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    odd = spark.createDataFrame([(1, "zorg"), (2, "kalo")], "doc_id long, text string")
+
+    def weight(shard_rows):
+        got = {r.doc_id: math.log(r.score / (1 - r.score)) for r in score_toxicity(odd, fit_toxicity(docs, shard_rows=shard_rows)).collect()}
+        return got[1] - got[2]
+    assert weight(500) > .6 * weight(4000) > 0

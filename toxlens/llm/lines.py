@@ -56,7 +56,9 @@ def remove_boilerplate_lines(docs: DataFrame, host: str = "source", text: str =
     A line is boilerplate when more than ``max_ratio`` of the host's pages, and
     at least ``min_pages`` of them, hold it. The second bound only keeps the
     smallest hosts from losing lines to a chance repeat. A line counts once per page, and lines
-    compare without surrounding spaces.
+    compare without surrounding spaces. Menus, notices and footers of a section stand
+    on about a tenth of a site's pages or more, sentences of running text on far
+    less than a hundredth; the default ratio lies between the two.
 
     Copied texts are not boilerplate. Pages of a host with the same whole text
     count as one. Near copies share most of their lines, so a line also has to

@@ -13,8 +13,10 @@ from toxlens.llm.samples import labelled_sample
 from toxlens.operators.components import stored
 from toxlens.llm.words import BASE, WordHasher, mixed, text_blocks, texts_of
 
-BITS = 20
+BITS, BLOCK = 20, 1 << 15
 ALPHA, BETA, L1, L2 = 0.1, 1.0, 1.0, 1.0
+#: Sum of squared gradients at which a feature's changes are halfway between added up and averaged.
+RARE = 16.0
 #: ASCII letters in lower case, digits and all other bytes as they are, the rest as spaces.
 FOLD = bytes(ord(chr(b).lower()) if chr(b).isalnum() or b > 127 else 32 for b in range(128)) + bytes(range(128, 256))
 
@@ -41,15 +43,14 @@ def probability(x: np.ndarray | float) -> np.ndarray | float:
 
 
 def fit_toxicity(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
-                 max_rows: int = 20_000, shard_rows: int = 2_500, rounds: int = 3) -> np.ndarray:
+                 max_rows: int = 20_000, shard_rows: int = 2_500, rounds: int = 4) -> np.ndarray:
     """Weights of the hashed features, the last one being the intercept.
 
     Follows the regularised leader for each coordinate: frequent features take
     smaller steps, and rare or uninformative ones stay exactly zero. Each round,
-    every shard of about ``shard_rows`` rows continues from the common state and the
-    states are averaged coordinate by coordinate. A shard passes on the features
-    that at least two of its texts have. At most about ``max_rows`` labelled rows
-    are used. Rows with a null label teach nothing, a null text has no words, and
+    every shard of about ``shard_rows`` rows continues from the common state. The
+    changes of a rare feature are added up, as one pass over all rows would do; those of a frequent one,
+    which each shard learns for itself, are averaged. They travel as packed blocks. At most about ``max_rows`` labelled rows are used. Rows with a null label teach nothing, a null text has no words, and
     without any rows all weights are zero.
     """
     rows = labelled.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
@@ -63,8 +64,7 @@ def fit_toxicity(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text"
         state = labelled.sparkSession.sparkContext.broadcast((z, n))
 
         def train(batches, state=state):
-            z, n, hasher = *(x.copy() for x in state.value), WordHasher()
-            seen = np.zeros(size, np.int32)
+            (z, n), hasher = (x.copy() for x in state.value), WordHasher()
             for batch in batches:
                 for block in text_blocks(batch):
                     found, where = features(hasher, texts_of(block))
@@ -76,14 +76,33 @@ def fit_toxicity(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text"
                         g = probability(w.sum()) - label
                         z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / ALPHA * w
                         n[at] += g * g
-                        seen[at] += 1
-            at = np.flatnonzero(seen > 1)
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(z[at]), pa.array(n[at])], ["at", "z", "n"])
-
-        parts = rows.select("text", "label").mapInArrow(train, "at long, z double, n double")
-        mean = parts.groupBy("at").agg(F.avg("z").alias("z"), F.avg("n").alias("n")).toArrow()
-        at = mean.column("at").to_numpy()
-        z[at], n[at] = mean.column("z").to_numpy(), mean.column("n").to_numpy()
+            change = np.stack([z - state.value[0], n - state.value[1]]).astype(np.float32)
+            for start in range(0, size, BLOCK):
+                yield pa.RecordBatch.from_pydict({"start": [start], "change": [change[:, start:start + BLOCK].tobytes()]})
+
+        def merge(batches):
+            def merged():
+                common = total[1] / (total[1] + RARE)
+                return pa.RecordBatch.from_pydict({"start": [start], "change": [(total / (1 + np.maximum(shards - 1, 0) * common)).tobytes()]})
+
+            start, total, shards = None, None, None
+            for batch in batches:
+                for row in batch.to_pylist():
+                    change = np.frombuffer(row["change"], np.float32).reshape(2, -1)
+                    if row["start"] != start:
+                        if start is not None:
+                            yield merged()
+                        start, total, shards = row["start"], np.zeros(change.shape), np.zeros(change.shape[1])
+                    total += change
+                    shards += change[1] > 0
+            if start is not None:
+                yield merged()
+
+        parts = rows.select("text", "label").mapInArrow(train, "start long, change binary")
+        for row in parts.repartition(F.col("start")).sortWithinPartitions("start").mapInArrow(merge, parts.schema).toLocalIterator():
+            change = np.frombuffer(row.change).reshape(2, -1)
+            z[row.start:row.start + BLOCK] += change[0]
+            n[row.start:row.start + BLOCK] += change[1]
         state.unpersist()
     return weights(z, n)
 
