@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import functions as F
-
 from toxlens.plans import models as md
 
 
@@ -51,33 +47,7 @@ def test_mlp_predicts_argmax(spark, data_dir, tmp_path):
     assert len(ids) == len(set(ids))
 
 
-def test_grid_configs_each_model(spark, data_dir, tmp_path):
-    feats = md.grid_features(spark, data_dir, str(tmp_path / "f"))
-    configs = spark.read.parquet(f"{data_dir}/grid_configs.parquet")
-    picked = [configs.where((F.col("model") == m) & (F.col("balance") == b)).orderBy("config_no").first()
-              for m, b in [("multinomial_nb", "2:2"), ("gaussian_nb", "none"), ("linear_svm", "1:3"),
-                           ("l1_logistic", "3:1")]]
-    for cfg in picked:
-        out = {r.slice: r for r in md.evaluate_config(spark, feats, cfg, max_iter=20).collect()}
-        n = feats.count()
-        assert out["Overall"].n == n - round(n * cfg.train_frac)
-        assert out["Target"].n + out["Non-Target"].n == out["Overall"].n
-
-
 def test_vocabulary_lists_keep_index_order(spark):
     from toxlens.operators import vectors
     vocab = spark.createDataFrame([("abc", 0, 1.0), ("de", 1, 1.5), ("fgh", 2, 2.0)], "term string, idx int, idf double")
     assert vectors.vocabulary_lists(vocab) == (["abc", "de", "fgh"], [1.0, 1.5, 2.0])
-
-
-def test_experiment_grid_runs_every_config_concurrently_and_resumes(spark, odd_dir, tmp_path):
-    store = str(tmp_path / "grid")
-    n_configs = spark.read.parquet(f"{odd_dir}/grid_configs.parquet").count()
-    first = md.experiment_grid(spark, odd_dir, store, workers=4, max_iter=10)
-    rows = sorted(map(tuple, first.collect()), key=repr)
-    assert len(rows) == 3 * n_configs
-    assert {r[0] for r in rows} == set(range(1, n_configs + 1))
-    # An interrupted attempt leaves only its hidden temporary folder behind.
-    os.makedirs(os.path.join(store, "results", "config_no=1", "attempt=stopped", "_temporary", "0"))
-    again = sorted(map(tuple, md.experiment_grid(spark, odd_dir, store, workers=4, max_iter=10).collect()), key=repr)
-    assert again == rows

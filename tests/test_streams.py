@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -68,6 +69,7 @@ def test_rerun_on_one_store_scores_new_deliveries(spark, odd_dir, tmp_path):
     from toxlens.plans.io_jobs import score_incoming_comments
     data = tmp_path / "data"
     shutil.copytree(odd_dir, data)
+    data.chmod(0o755)  # the source may be read-only
     full = spark.read.parquet(f"{odd_dir}/incoming_comments.parquet")
     (data / "incoming_comments.parquet").rename(data / "later")
     full.where("id % 2 = 0").coalesce(1).write.parquet(str(data / "incoming_comments.parquet"))
@@ -79,20 +81,34 @@ def test_rerun_on_one_store_scores_new_deliveries(spark, odd_dir, tmp_path):
     assert rows_spark(st.stream_score_comments(spark, odd_dir, str(tmp_path / "t")), 9) == first
 
 
-def test_hourly_volume_keeps_rows_just_inside_the_four_days(spark, tmp_path):
+def deliver(spark, root, n, rows):
+    """Write made-up comments (id, created, arrived) as delivery ``n`` and count what is there."""
     from toxlens.sources.tables import INCOMING_SCHEMA
-    from datetime import datetime, timedelta
+    names = ["id", "comment_text", "article_id", "created_date", "version", "ingested_at"]
+    values = [(i, "x", 7, f"{made:%Y-%m-%d %H:%M:%S}+00", 1, at) for i, made, at in rows]
+    df = spark.createDataFrame(values, ", ".join(f"{c} {INCOMING_SCHEMA[c].dataType.simpleString()}" for c in names))
+    df.select(INCOMING_SCHEMA.fieldNames()).coalesce(1).write.parquet(str(root / f"src/p{n}"))
+    for _ in range(2):  # one more run lets the watermark advance before the next delivery
+        query = volume.run_hourly_volume(spark, str(root / "src/p*"), str(root / "v"), files_per_trigger=1)
+    return query
+
+
+def test_hourly_volume_keeps_rows_just_inside_the_four_days(spark, tmp_path):
     event = datetime(2024, 3, 1, 10, 5)
     late = [(1, timedelta(0)), (2, timedelta(days=3, hours=23, minutes=50)), (3, timedelta(days=4, minutes=1))]
     now = event + timedelta(days=4)
-    batches = [[(9, now, now)], [(i, event, event + by) for i, by in late]]
-    names = ["id", "comment_text", "article_id", "created_date", "version", "ingested_at"]
-    for n, rows in enumerate(batches):
-        values = [(i, "x", 7, f"{made:%Y-%m-%d %H:%M:%S}+00", 1, at) for i, made, at in rows]
-        df = spark.createDataFrame(values, ", ".join(f"{c} {INCOMING_SCHEMA[c].dataType.simpleString()}" for c in names))
-        df.select(INCOMING_SCHEMA.fieldNames()).coalesce(1).write.parquet(str(tmp_path / f"src/p{n}"))
-        volume.run_hourly_volume(spark, str(tmp_path / "src/p*"), str(tmp_path / "v"), files_per_trigger=1)
-        # One more run lets the watermark advance before the next delivery.
-        volume.run_hourly_volume(spark, str(tmp_path / "src/p*"), str(tmp_path / "v"), files_per_trigger=1)
+    deliver(spark, tmp_path, 0, [(9, now, now)])
+    deliver(spark, tmp_path, 1, [(i, event, event + by) for i, by in late])
     got = {r.hour: r.comments for r in volume.hourly_volume(spark, str(tmp_path / "v")).collect()}
     assert got[datetime(2024, 3, 1, 10)] == 2
+
+
+def test_a_date_in_the_future_drops_no_other_comment(spark, tmp_path):
+    day, at = timedelta(days=1), datetime(2024, 3, 1, 10, 5)
+    deliver(spark, tmp_path, 0, [(1, at, at), (2, at.replace(year=2034), at)])
+    deliver(spark, tmp_path, 1, [(3, at, at + day), (1, at, at + day), (2, at.replace(year=2034), at + 2 * day)])
+    query = deliver(spark, tmp_path, 2, [(4, at + 40 * day, at + 40 * day), (2, at.replace(year=2034), at + 40 * day)])
+    got = {r.hour: r.comments for r in volume.hourly_volume(spark, str(tmp_path / "v")).collect()}
+    assert got == {at.replace(minute=0): 2, at.replace(year=2034, minute=0): 1, (at + 40 * day).replace(minute=0): 1}
+    kept = [p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators]
+    assert not kept or kept[-1] == 2  # the first hour's ids are gone

@@ -1,11 +1,9 @@
-"""Linear, neural and Gaussian classifiers, their evaluation and the grid.
+"""Linear and neural classifiers and their evaluation.
 
-Linear models are MLlib estimators on the TF-IDF vectors of
-``operators.vectors``. scikit-style costs map onto MLlib's averaged loss:
-minimising ``C * sum(loss) + penalty`` is minimising ``mean(loss) +
-penalty / (C n)``, so ``regParam = 1 / (C n)``; features are not
-standardised. Training vectors are persisted because every solver iteration
-is a pass over them, and iterations are bounded.
+Classifiers on terms alone are fitted by ``operators.linear``. ``fit_linear`` serves
+vectors that also hold numeric features; there, minimising ``C * sum(loss) +
+penalty`` is minimising MLlib's ``mean(loss) + penalty / (C n)``, so ``regParam =
+1 / (C n)``; features are not standardised, and iterations are bounded.
 """
 
 from __future__ import annotations
@@ -13,27 +11,22 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
-import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from toxlens.functions import labels as lb
 from toxlens.functions import text as tx
 from toxlens.operators import metrics as mt
-from toxlens.operators import naive_bayes as nb
 from toxlens.operators import sampling as sm
 from toxlens.operators import tfidf
-from toxlens.operators.features import NUMERIC_FEATURES, with_numeric_features
+from toxlens.operators.linear import COSTS, INTERCEPT, feature_rows, fit_linear_models, margins
 from toxlens.operators.stemming import stem_tokens
-from toxlens.operators.vectors import TfidfVectorizer, bag_of_words, solver_input
+from toxlens.operators.vectors import bag_of_words, solver_input
 from toxlens.session import job_dir
-from toxlens.sources.storage import path_exists
-from toxlens.sources.tables import distinct_comments, read_table, stop_word_list
+from toxlens.sources.tables import distinct_comments, stop_word_list
 
 MAX_ITER = 100
 # Relative change of the objective at which the solvers stop.
@@ -63,45 +56,44 @@ def fit_linear(train: DataFrame, kind: str, cost: float, n: int, max_iter: int =
     return est.fit(solver_input(train, n))
 
 
-def _vectorized(docs: DataFrame, text: str = "comment_text"):
+def fit_on_terms(docs: DataFrame, kind: str, text: str = "comment_text") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(vocabulary, TF-IDF weights, coefficients) of a linear classifier fitted on ``docs``."""
     vocab = tfidf.fit_vocabulary(docs, ["id"], text).cache()
-    vec = TfidfVectorizer.from_vocabulary(vocab)
-    return vec, vec.transform(docs, text).persist(StorageLevel.MEMORY_AND_DISK)
+    weights = tfidf.transform(docs, ["id"], vocab, text).select("id", "term", "weight").cache()
+    rows = feature_rows(weights, docs.select("id", "label"), ["id"])
+    return vocab, weights, fit_linear_models(rows.select(
+        F.lit("one").alias("model"), F.lit(kind).alias("kind"), "id", "label", F.lit(1).alias("copies"), "features"))
 
 
-def linear_svm(spark: SparkSession, data_dir: str, cost: float = 1.0) -> DataFrame:
+def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hinge-loss linear classifier on TF-IDF of raw text, scored on its own rows."""
     docs = _labelled(spark, data_dir).cache()
-    _, train = _vectorized(docs)
-    model = fit_linear(train, "linear_svm", cost, train.count())
-    scored = model.transform(train)
-    margin = vector_to_array("rawPrediction")[1]
-    return scored.select("id", "label", margin.alias("margin"),
-                         F.when(margin > 0, 1).otherwise(0).cast("int").alias("predicted"))
+    _, weights, coefficients = fit_on_terms(docs, "linear_svm")
+    scored = margins(weights, docs.select("id", "label"), ["id"], coefficients)
+    return scored.select("id", "label", "margin", F.when(F.col("margin") > 0, 1).otherwise(0).cast("int").alias("predicted"))
 
 
-def l1_logistic(spark: SparkSession, data_dir: str, cost: float = 1e5) -> DataFrame:
+def l1_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression with a very weak L1 penalty, scored on its own rows."""
     docs = _labelled(spark, data_dir).cache()
-    _, train = _vectorized(docs)
-    model = fit_linear(train, "l1_logistic", cost, train.count())
-    prob = vector_to_array("probability")[1]
-    return model.transform(train).select("id", "label", prob.alias("prob_toxic"),
-                                         F.when(prob > 0.5, 1).otherwise(0).cast("int").alias("predicted"))
+    _, weights, coefficients = fit_on_terms(docs, "l1_logistic")
+    scored = margins(weights, docs.select("id", "label"), ["id"], coefficients)
+    prob = 1 / (1 + F.exp(-F.col("margin")))
+    return scored.select("id", "label", prob.alias("prob_toxic"), F.when(prob > 0.5, 1).otherwise(0).cast("int").alias("predicted"))
 
 
-def term_weights(vec: TfidfVectorizer, coefficients, k: int = 10) -> list[tuple[str, int, str, float]]:
-    """The k strongest (most positive) and k weakest terms of a linear model."""
-    pairs = list(zip(coefficients.toArray().tolist(), vec.terms))
-    top = sorted(pairs, key=lambda p: (-p[0], p[1]))[:k]
-    bottom = sorted(pairs, key=lambda p: (p[0], p[1]))[:k]
-    return [("top", i + 1, t, w) for i, (w, t) in enumerate(top)] + \
-           [("bottom", i + 1, t, w) for i, (w, t) in enumerate(bottom)]
+def strongest_terms(coefficients: DataFrame, k: int = 10) -> DataFrame:
+    """The k terms with the highest and the k with the lowest coefficients."""
+    terms, parts = coefficients.where(F.col("term") != INTERCEPT), []
+    for side, order in (("top", [F.desc("weight"), F.col("term")]), ("bottom", [F.col("weight"), F.col("term")])):
+        best = terms.orderBy(*order).limit(k).withColumn("side", F.lit(side))
+        parts.append(best.withColumn("rank", F.row_number().over(Window.partitionBy("side").orderBy(*order))))
+    return parts[0].union(parts[1]).select("side", "rank", "term", "weight")
 
 
 def svm_train_and_evaluate(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Linear SVM on TF-IDF of stop-word-filtered text of an undersampled
-    training set; hold-out metrics by slice. Model, vectorizer, preprocessing
+    training set; hold-out metrics by slice. Coefficients, vocabulary, preprocessing
     and the strongest and weakest terms are stored."""
     store = store or job_dir(spark, "svm_train_and_evaluate")
     stops = stop_word_list(spark, data_dir)
@@ -113,43 +105,19 @@ def svm_train_and_evaluate(spark: SparkSession, data_dir: str, store: str | None
     pool = tagged.where(F.col("part") == "train").drop("part")
     holdout = tagged.where(F.col("part") == "test").drop("part")
     chosen = sm.undersample_majority(pool.select("id", "label"), 3)
-    train_docs = chosen.join(pool.drop("label"), "id").cache()
-    vocab = tfidf.fit_vocabulary(train_docs, ["id"], "text").cache()
-    vec = TfidfVectorizer.from_vocabulary(vocab)
-    train = vec.transform(train_docs, "text").persist(StorageLevel.MEMORY_AND_DISK)
-    model = fit_linear(train, "linear_svm", 1.0, train.count())
-    model.write().overwrite().save(f"{store}/model/svm")
+    vocab, _, coefficients = fit_on_terms(chosen.join(pool.drop("label"), "id").cache(), "linear_svm", "text")
+    coefficients.select("term", "weight").write.parquet(f"{store}/model/coefficients")
     vocab.write.parquet(f"{store}/model/vocabulary")
-    spark.createDataFrame([{"preprocessing": "cleaned_no_stem_str", "kind": "linear_svm", "cost": 1.0,
+    spark.createDataFrame([{"preprocessing": "cleaned_no_stem_str", "kind": "linear_svm", "cost": COSTS["linear_svm"],
                             "saved_at": dt.datetime.now(dt.timezone.utc).isoformat()}]) \
         .coalesce(1).write.json(f"{store}/model/meta")
-    spark.createDataFrame(term_weights(vec, model.coefficients), "side string, rank int, term string, weight double") \
-        .write.parquet(f"{store}/top_terms")
-    scored = model.transform(vec.transform(holdout, "text"))
-    counts = mt.confusion_counts(scored.withColumn("predicted", F.col("prediction").cast("int")), [], y="label")
+    coefficients = spark.read.parquet(f"{store}/model/coefficients")
+    strongest_terms(coefficients).write.parquet(f"{store}/top_terms")
+    scored = margins(tfidf.transform(holdout, ["id"], vocab, "text"), holdout.select("id", "label"), ["id"], coefficients)
+    counts = mt.confusion_counts(scored.withColumn("predicted", (F.col("margin") > 0).cast("int")), [], y="label")
     return mt.slice_metrics(counts, [], 3, with_auc=True)
 
 
-# ------------------------------------------------------------------ grid
-
-BALANCES = {"1:3": (1, 3), "2:2": (2, 2), "3:1": (3, 1)}
-GRID_TEXT = ["cleaned_w_stopwords", "cleaned_no_stem", "cleaned_porter", "cleaned_lancaster"]
-
-
-def grid_features(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """The features every configuration reads, written once: the four text
-    variants as strings, the numeric features and the label."""
-    if not path_exists(spark, path):
-        from toxlens.plans.features import feature_frame
-        stops = stop_word_list(spark, data_dir)
-        docs = distinct_comments(spark, data_dir).select("id", "comment_text", "target")
-        feats = feature_frame(docs, stops).select(
-            "id", "label", *[F.coalesce(F.col(f"{v}_str"), F.lit("")).alias(v) for v in GRID_TEXT],
-            *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC_FEATURES])
-        feats.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def gaussian_predict(params: DataFrame, columns: list[str], test: DataFrame) -> DataFrame:
     """Add ``predicted``: the class with the strictly higher log score under ``nb.fit_gaussian``'s result."""
     by_class: dict[int, dict] = {}
@@ -168,71 +136,6 @@ def gaussian_predict(params: DataFrame, columns: list[str], test: DataFrame) ->
     return test.withColumn("predicted", F.when(scores[1] > scores[0], 1).otherwise(0).cast("int"))
 
 
-def evaluate_config(spark: SparkSession, feats: DataFrame, cfg, max_iter: int = MAX_ITER) -> DataFrame:
-    """Hold-out metrics by slice of one grid configuration."""
-    parts = sm.exact_split(feats, cfg.train_frac).cache()
-    train = parts.where(F.col("part") == "train")
-    test = parts.where(F.col("part") == "test")
-    if cfg.balance in BALANCES:
-        sets = sm.rebalance_multiples(train.select("id", "label"), plans=(BALANCES[cfg.balance],))
-        train = sets.drop("balance", "label").join(train, "id")
-        keys = ["id", "copy_no"]
-    else:
-        keys = ["id"]
-    train = train.cache()
-    text = cfg.text_variant
-    if cfg.model == "multinomial_nb":
-        vocab = tfidf.fit_vocabulary(train, keys, text).cache()
-        v = vocab.count()
-        weights = tfidf.transform(train, keys, vocab, text, v, carry=["label"])
-        priors = nb.class_priors(train)
-        terms = nb.fit_multinomial(weights, vocab, priors).cache()
-        scored = nb.score(tfidf.transform(test, ["id"], vocab, text, v), test, ["id"], terms, priors, v)
-    elif cfg.model == "gaussian_nb":
-        scored = gaussian_predict(nb.fit_gaussian(train, NUMERIC_FEATURES), NUMERIC_FEATURES, test)
-    else:
-        vocab = tfidf.fit_vocabulary(train, keys, text).cache()
-        vec = TfidfVectorizer.from_vocabulary(vocab)
-        vectors = vec.transform(train, text).persist(StorageLevel.MEMORY_AND_DISK)
-        cost = 1.0 if cfg.model == "linear_svm" else 1e5
-        model = fit_linear(vectors, cfg.model, cost, vectors.count(), max_iter)
-        scored = model.transform(vec.transform(test, text)).withColumn("predicted", F.col("prediction").cast("int"))
-    counts = mt.confusion_counts(scored, [], y="label")
-    return mt.slice_metrics(counts, [], 3).withColumn("config_no", F.lit(cfg.config_no).cast("int"))
-
-
-def experiment_grid(spark: SparkSession, data_dir: str, store: str | None = None, workers: int = 4,
-                    max_iter: int = MAX_ITER) -> DataFrame:
-    """Hold-out metrics by slice for every configuration of the grid.
-
-    Features are written once and read by every configuration. Each
-    configuration's metrics are stored as they finish, in a folder of their
-    own (``config_no=N/attempt=...``), so a restart skips configurations
-    already evaluated and concurrent writers never share a commit folder.
-    Independent configurations run as concurrent Spark jobs from a small
-    driver thread pool.
-    """
-    store = store or job_dir(spark, "experiment_grid")
-    feats = grid_features(spark, data_dir, f"{store}/features").cache()
-    results = f"{store}/results"
-    done = set()
-    if path_exists(spark, results):
-        done = {r.config_no for r in spark.read.parquet(results).select("config_no").distinct().collect()}
-    configs = [c for c in read_table(spark, data_dir, "grid_configs").orderBy("config_no").collect()
-               if c.config_no not in done]
-
-    def run(cfg):
-        # A fresh attempt folder: an interrupted attempt leaves only a hidden
-        # temporary folder, which readers skip, and nothing is overwritten.
-        (evaluate_config(spark, feats, cfg, max_iter).drop("config_no")
-         .write.mode("errorifexists").parquet(f"{results}/config_no={cfg.config_no}/attempt={uuid.uuid4().hex}"))
-
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        list(pool.map(run, configs))
-    return spark.read.parquet(results).select(F.col("config_no").cast("int"), "slice", "n", "accuracy", "precision",
-                                              "recall", "f1")
-
-
 # ------------------------------------------------------------------- MLP
 
 def mlp_classifier(spark: SparkSession, data_dir: str, store: str | None = None, hidden: int = 10,

@@ -131,14 +131,18 @@ def multinomial_nb(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The k terms with highest and lowest log-odds of toxicity."""
+    """The k terms with highest and lowest log-odds of toxicity.
+
+    Equal log-odds can differ in their last digits, depending on the order in
+    which weights were added up, so terms are ranked by the rounded value."""
     fitted = fit_nb(labelled_texts(spark, data_dir).cache(), ["id"])
     terms = fitted.terms.select("term", (F.col("log_prob_1") - F.col("log_prob_0")).alias("log_odds"),
                                 F.col("log_prob_1").alias("log_prob_toxic"))
-    top = terms.orderBy(F.desc("log_odds"), "term").limit(k).withColumn("side", F.lit("top"))
-    bottom = terms.orderBy("log_odds", "term").limit(k).withColumn("side", F.lit("bottom"))
-    w_top = Window.partitionBy("side").orderBy(F.desc("log_odds"), "term")
-    w_bottom = Window.partitionBy("side").orderBy("log_odds", "term")
+    rounded = F.round("log_odds", 9)
+    top = terms.orderBy(rounded.desc(), "term").limit(k).withColumn("side", F.lit("top"))
+    bottom = terms.orderBy(rounded, "term").limit(k).withColumn("side", F.lit("bottom"))
+    w_top = Window.partitionBy("side").orderBy(rounded.desc(), "term")
+    w_bottom = Window.partitionBy("side").orderBy(rounded, "term")
     return (top.withColumn("rank", F.row_number().over(w_top))
             .unionByName(bottom.withColumn("rank", F.row_number().over(w_bottom)))
             .select("side", F.col("rank").cast("int"), "term", "log_odds", "log_prob_toxic"))
@@ -292,8 +296,8 @@ l2 AS (SELECT id, 1 AS copy_no, t, label FROM l),
 {_nb_sql('l2')},
 o AS (SELECT term, max(lp) FILTER (WHERE label = 1) - max(lp) FILTER (WHERE label = 0) AS log_odds,
       max(lp) FILTER (WHERE label = 1) AS log_prob_toxic FROM lp GROUP BY term),
-r AS (SELECT *, row_number() OVER (ORDER BY log_odds DESC, term) AS rt,
-      row_number() OVER (ORDER BY log_odds, term) AS rb FROM o)
+r AS (SELECT *, row_number() OVER (ORDER BY round(log_odds, 9) DESC, term) AS rt,
+      row_number() OVER (ORDER BY round(log_odds, 9), term) AS rb FROM o)
 SELECT 'top' AS side, CAST(rt AS INTEGER) AS rank, term, log_odds, log_prob_toxic FROM r WHERE rt <= 10
 UNION ALL SELECT 'bottom', CAST(rb AS INTEGER), term, log_odds, log_prob_toxic FROM r WHERE rb <= 10"""
 
