@@ -76,10 +76,12 @@ def test_learns_order_dependent_task(spark, tmp_path):
         rows.append((i, seq, len(seq), i % 2))
     seqs = spark.createDataFrame(rows, "id long, seq array<int>, length int, label int")
     emb = np.eye(8)
-    log = sq.train_epochs(spark, sq.bucket_batches(seqs, 100), emb, str(tmp_path / "t"), epochs=4, hidden=8,
-                          lr=0.05).orderBy("epoch").collect()
-    assert log[-1].loss < log[0].loss
-    assert all(np.isfinite(r.loss) and r.loss > 0 for r in log)
+    batches = sq.bucket_batches(seqs, 100).withColumn("model", F.explode(F.array(*map(F.lit, rnn.OPTIMIZERS))))
+    optimizers = {"adam": ("adam", .05), "rmsprop": ("rmsprop", .02), "sgd": ("sgd", .5)}
+    log = sq.train_epochs(spark, batches, emb, str(tmp_path / "t"), epochs=4, hidden=8, optimizers=optimizers).orderBy("epoch").collect()
+    for model in optimizers:
+        own = [r.loss for r in log if r.model == model]
+        assert len(own) == 4 and own[-1] < own[0] and np.isfinite(own).all() and min(own) > 0, model
 
 
 def test_fit_resumes(spark, data_dir, tmp_path):
@@ -109,10 +111,44 @@ def test_experiment_sets_sizes(spark, data_dir, tmp_path):
         sq.write_experiment_sets(spark, data_dir, f"{store}/sets")
 
 
-def test_sweep_one_epoch(spark, data_dir, tmp_path):
-    out = sq.sequence_model_sweep(spark, data_dir, str(tmp_path / "sw"), epochs=1).collect()
-    assert len(out) == len({(r.proportion, r.ratio) for r in out})
-    assert all(r.epoch == 1 and r.n_val > 0 and 0 <= r.accuracy <= 1 for r in out)
+def test_sweep_resumes_after_a_stop_and_agrees_with_its_predictions(spark, data_dir, tmp_path, monkeypatch):
+    store = str(tmp_path / "sw")
+
+    def stop(*_):
+        raise InterruptedError
+    with monkeypatch.context() as patch:  # the weights of epoch 1 are saved, its predictions are not
+        patch.setattr(sq, "score_sequences", stop)
+        with pytest.raises(InterruptedError):
+            sq.sequence_model_sweep(spark, data_dir, store, epochs=1)
+    assert sq.last_epoch(spark, store) == 0
+    out = sq.sequence_model_sweep(spark, data_dir, store, epochs=1).collect()
+    assert sq.last_epoch(spark, store) == 1
+    assert len(out) == len({(r.proportion, r.ratio) for r in out}) == 24
+    stored = spark.read.parquet(f"{store}/predictions").groupBy("model").agg(
+        F.count("*").alias("n"), F.avg((F.col("predicted") == F.col("label")).cast("int")).alias("accuracy")).collect()
+    stored = {r.model: r for r in stored}
+    for r in out:
+        own = stored[f"{r.proportion}_{r.ratio or 'control'}"]
+        assert r.epoch == 1 and r.n_val == own.n > 0 and r.accuracy == pytest.approx(own.accuracy)
+
+
+def test_optimizers_are_compared_on_the_same_rows(spark, data_dir, tmp_path):
+    store = str(tmp_path / "oc")
+    out = {r.optimizer: r for r in sq.sequence_optimizer_comparison(spark, data_dir, store, epochs=1).collect()}
+    assert out.keys() == rnn.OPTIMIZERS.keys() and len({(r.n_train, r.n_test) for r in out.values()}) == 1
+    assert all(np.isfinite(r.loss) and r.loss > 0 for r in out.values())
+    predicted = spark.read.parquet(f"{store}/predictions")
+    assert predicted.count() == predicted.select("model", "id").distinct().count() == 3 * out["sgd"].n_test
+
+
+def test_trained_classifier_scores_the_newest_versions(spark, data_dir, tmp_path):
+    store = str(tmp_path / "cl")
+    rows = sq.sequence_classifier_score(spark, data_dir, store, epochs=1).collect()
+    incoming = spark.read.parquet(f"{data_dir}/incoming_comments.parquet")
+    assert len(rows) == len({r.id for r in rows}) == incoming.select("id").distinct().count()
+    assert all(0 <= r.prob_toxic <= 1 and r.predicted == (r.prob_toxic > .5) for r in rows)
+    again = {r.id: r.prob_toxic for r in sq.sequence_classifier_score(spark, data_dir, store, epochs=1).collect()}
+    assert all(again[r.id] == pytest.approx(r.prob_toxic, abs=1e-5) for r in rows)
 
 
 def test_segmented_backpropagation_is_exact():

@@ -10,7 +10,6 @@ comments arrive partitioned by id, so the regroup adds no shuffle.
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,13 +17,15 @@ from pyspark.sql import functions as F
 
 from toxlens.functions import labels as lb
 from toxlens.functions import text as tx
-from toxlens.functions.hashing import hash_hex
+from toxlens.functions.hashing import hash_hex, unit_hash
+from toxlens.operators import metrics as mt
 from toxlens.operators import recurrent as rnn
 from toxlens.operators import sampling as sm
-from toxlens.operators.ranking import positions_by_bucket
+from toxlens.operators.components import stored
+from toxlens.operators.ranking import positions_by_bucket, sums_before
 from toxlens.plans.io_jobs import newest_versions
 from toxlens.session import job_dir
-from toxlens.sources.storage import path_exists
+from toxlens.sources.storage import finished_folders, path_exists
 from toxlens.sources.tables import distinct_comments, read_table, stop_word_list
 
 UNK, PAD = "<unk>", "<pad>"
@@ -150,75 +151,88 @@ def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HIDDEN = 100
 EPOCHS = 6
-SHARD_BATCHES = 4
+# A shard trains about so many batches an epoch, until a model has MAX_SHARDS.
+SHARD_BATCHES, MAX_SHARDS = 4, 256
 LEARNING_RATE = 0.01
 
 
 def embedding_matrix(embeddings: DataFrame) -> np.ndarray:
     """The (vocabulary x dim) table; bounded by the vocabulary cap."""
     rows = embeddings.select("idx", "vector").collect()
-    mat = np.zeros((max(r.idx for r in rows) + 1, len(rows[0].vector)))
+    mat = np.zeros((max(r.idx for r in rows) + 1, len(rows[0].vector)), np.float32)
     for r in rows:
         mat[r.idx] = r.vector
     return mat
 
 
-def _shard_trainer(w_b, emb_b, dim: int, hidden: int, lr: float):
-    def shard(pdf):
-        return rnn.train_shard(pdf, w_b.value, emb_b.value, dim, hidden, lr)
-    return shard
+def last_epoch(spark: SparkSession, store: str) -> int:
+    """The last epoch whose log is complete, or 0."""
+    done = finished_folders(spark, f"{store}/log/epoch=*")
+    return max([0, *(int(path.rpartition("=")[2]) for path in done)])
 
 
-def train_epochs(spark: SparkSession, batches: DataFrame, emb: np.ndarray, store: str, epochs: int = EPOCHS,
-                 hidden: int = HIDDEN, lr: float = LEARNING_RATE, on_epoch=None) -> DataFrame:
-    """Train on the full batches, saving weights and the loss log after every
-    epoch; a rerun on the same store resumes after the last saved epoch."""
-    dim = emb.shape[1]
-    train = batches.where("full").select("id", "seq", "label", "batch") \
-        .withColumn("shard", F.floor(F.col("batch") / SHARD_BATCHES)).cache()
-    n_batches = train.select("batch").distinct().count()
-    flat = rnn.flatten(rnn.init_params(dim, hidden))
-    start = 1
-    if path_exists(spark, f"{store}/log"):
-        last = spark.read.parquet(f"{store}/log").agg(F.max("epoch")).first()[0]
-        if last is not None:
-            flat = np.array(spark.read.parquet(f"{store}/weights").where(F.col("epoch") == last).first().weights)
-            start = last + 1
+def load_weights(spark: SparkSession, store: str, epoch: int) -> dict[str, np.ndarray]:
+    return {r.model: np.array(r.weights) for r in spark.read.parquet(f"{store}/weights/epoch={epoch}").collect()}
+
+
+def train_epochs(spark: SparkSession, batches: DataFrame, emb: np.ndarray, store: str, epochs: int = EPOCHS, hidden: int = HIDDEN,
+                 optimizers: dict[str, tuple[str, float]] | None = None, on_epoch=None) -> DataFrame:
+    """Train every model in ``batches`` on its full batches and return (model, epoch, loss, n_batches).
+
+    ``batches`` holds model, seq, label, batch and full; ``optimizers`` gives each model's
+    optimizer and learning rate. An epoch saves the weights, calls ``on_epoch``
+    with them, and writes its log last. So an epoch with a log is whole, and a
+    rerun on the same store starts after the last of these.
+    """
+    dim, optimizers = emb.shape[1], optimizers or {"one": ("adam", LEARNING_RATE)}
+    train = batches.where("full").select("model", "batch", "label", "seq")
+    counts = {r.model: r.n for r in train.groupBy("model").agg((F.max("batch") + 1).alias("n")).collect()}
+    if counts:  # batches are dealt out in turn, so each shard has short and long texts
+        by_model = {m: min(MAX_SHARDS, -(-n // SHARD_BATCHES)) for m, n in counts.items()}
+        shards = F.create_map(*[F.lit(x) for pair in by_model.items() for x in pair])
+        train = stored(train.withColumn("shard", F.col("batch") % F.element_at(shards, F.col("model"))), "training_batches")
+        # A fixed number: the rows are few bytes but much work, so small partitions must not be merged.
+        train = train.repartition(2 * sum(by_model.values()), "model", "shard").sortWithinPartitions("model", "shard", "batch")
+    start = last_epoch(spark, store)
+    weights = load_weights(spark, store, start) if start else {m: rnn.flatten(rnn.init_params(dim, hidden)) for m in optimizers}
     emb_b = spark.sparkContext.broadcast(emb)
-    for epoch in range(start, epochs + 1):
-        w_b = spark.sparkContext.broadcast(flat)
-        parts = train.groupBy("shard").applyInPandas(
-            _shard_trainer(w_b, emb_b, dim, hidden, lr),
-            "weights array<double>, rows long, loss_sum double, batches long").cache()
-        totals = parts.agg(F.sum("rows").alias("rows"), F.sum("loss_sum").alias("loss")).first()
-        summed = (parts.select(F.posexplode("weights").alias("pos", "w")).groupBy("pos").agg(F.sum("w").alias("w"))
-                  .orderBy("pos").collect())
-        flat = np.array([r.w for r in summed]) / max(int(totals.rows or 0), 1)
-        parts.unpersist()
-        w_b.unpersist()
-        loss = float(totals.loss) / max(int(totals.rows), 1) if totals.rows else None
-        spark.createDataFrame([(epoch, flat.tolist())], "epoch int, weights array<double>") \
-            .write.mode("append").parquet(f"{store}/weights")
-        spark.createDataFrame([(epoch, loss, n_batches)], "epoch int, loss double, n_batches bigint") \
-            .write.mode("append").parquet(f"{store}/log")
+    for epoch in range(start + 1, epochs + 1):
+        losses = {}
+        if counts:
+            w_b = spark.sparkContext.broadcast(weights)
+
+            def run(parts, w_b=w_b):
+                return rnn.train_shards(parts, w_b.value, emb_b.value, dim, hidden, optimizers)
+
+            def average(pdf):
+                rows = pdf["rows"].sum()
+                return pdf.head(1).assign(weights=[np.sum(pdf["weights"].tolist(), axis=0) / rows], rows=rows, loss_sum=pdf["loss_sum"].sum())
+            schema = "model string, weights array<double>, rows long, loss_sum double, batches long"
+            trained = train.mapInPandas(run, schema).groupBy("model").applyInPandas(average, schema).collect()
+            weights = weights | {r.model: np.array(r.weights) for r in trained}
+            losses = {r.model: r.loss_sum / r.rows for r in trained}
+            w_b.unpersist()
+        spark.createDataFrame([(m, w.tolist()) for m, w in weights.items()], "model string, weights array<double>") \
+            .write.mode("overwrite").parquet(f"{store}/weights/epoch={epoch}")
         if on_epoch is not None:
-            on_epoch(epoch, flat)
+            on_epoch(epoch, weights)
+        spark.createDataFrame([(m, losses.get(m), counts.get(m, 0)) for m in weights], "model string, loss double, n_batches bigint") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{store}/log/epoch={epoch}")
     return spark.read.parquet(f"{store}/log")
 
 
-def score_sequences(spark: SparkSession, seqs: DataFrame, flat, emb: np.ndarray, hidden: int = HIDDEN) -> DataFrame:
-    """(id, prob_toxic, predicted) from a forward pass in Arrow batches."""
-    w_b, emb_b = spark.sparkContext.broadcast(np.asarray(flat)), spark.sparkContext.broadcast(emb)
+def score_sequences(spark: SparkSession, seqs: DataFrame, weights: dict[str, np.ndarray], emb: np.ndarray, hidden: int = HIDDEN) -> DataFrame:
+    """``seqs`` with prob_toxic, from each row's own model, and predicted instead of seq."""
+    w_b, emb_b = spark.sparkContext.broadcast(weights), spark.sparkContext.broadcast(emb)
     dim = emb.shape[1]
 
-    def run(batches):
-        import pandas as pd
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            p = rnn.predict_proba(w_b.value, emb_b.value, [list(s) for s in pdf["seq"]], dim, hidden)
-            yield pd.DataFrame({"id": pdf["id"].to_numpy(), "prob_toxic": p})
-    scored = seqs.select("id", "seq").mapInPandas(run, "id long, prob_toxic double")
+    def run(parts):
+        for pdf in parts:
+            for model, rows in pdf.groupby("model"):
+                p = rnn.predict_proba(w_b.value[model], emb_b.value, rows["seq"].tolist(), dim, hidden)
+                yield rows.drop(columns="seq").assign(prob_toxic=p.astype(float))
+    rest = seqs.drop("seq")
+    scored = seqs.select(*rest.columns, "seq").mapInPandas(run, rest.withColumn("prob_toxic", F.lit(0.0)).schema)
     return scored.withColumn("predicted", F.when(F.col("prob_toxic") > 0.5, 1).otherwise(0).cast("int"))
 
 
@@ -229,29 +243,30 @@ def _prepared(spark: SparkSession, data_dir: str):
     emb = embedding_matrix(embeddings_for(vocab, read_table(spark, data_dir, "word_vectors")))
     labels = distinct_comments(spark, data_dir).select("id", lb.binary_label("target").alias("label"))
     seqs = encode(tokens, vocab).join(labels, "id")
-    return stops, vocab, emb, seqs
+    return stops, vocab, emb, bucket_batches(seqs.cache()).withColumn("model", F.lit("one"))
 
 
 def sequence_classifier_fit(spark: SparkSession, data_dir: str, store: str | None = None,
                             epochs: int = EPOCHS) -> DataFrame:
     """Per-epoch training loss of the recurrent classifier on all comments."""
     store = store or job_dir(spark, "sequence_classifier_fit")
-    _, vocab, emb, seqs = _prepared(spark, data_dir)
-    batches = bucket_batches(seqs.cache())
+    _, vocab, emb, batches = _prepared(spark, data_dir)
     vocab.write.mode("overwrite").parquet(f"{store}/vocabulary")
-    return train_epochs(spark, batches, emb, store, epochs).select("epoch", "loss", "n_batches")
+    return train_epochs(spark, batches, emb, store, epochs).select(F.col("epoch").cast("int").alias("epoch"), "loss", "n_batches")
+
 
+def sequence_classifier_score(spark: SparkSession, data_dir: str, store: str | None = None, epochs: int = EPOCHS) -> DataFrame:
+    """Class-1 probability of the newest version of each delivered comment.
 
-def sequence_classifier_score(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Class-1 probability of the newest version of each delivered comment."""
+    A store that holds a trained classifier is used as it is.
+    """
     store = store or job_dir(spark, "sequence_classifier")
-    stops, vocab, emb, seqs = _prepared(spark, data_dir)
-    train_epochs(spark, bucket_batches(seqs.cache()), emb, store)
-    last = spark.read.parquet(f"{store}/log").agg(F.max("epoch")).first()[0]
-    flat = spark.read.parquet(f"{store}/weights").where(F.col("epoch") == last).first().weights
+    stops, vocab, emb, batches = _prepared(spark, data_dir)
+    if last_epoch(spark, store) < epochs:
+        train_epochs(spark, batches, emb, store, epochs)
     newest = newest_versions(read_table(spark, data_dir, "incoming_comments"))
-    inc = encode(tokens_of(newest, stops), vocab)
-    return score_sequences(spark, inc, flat, emb).select("id", "prob_toxic", "predicted")
+    inc = encode(tokens_of(newest, stops), vocab).select("id", "seq", F.lit("one").alias("model"))
+    return score_sequences(spark, inc, load_weights(spark, store, epochs), emb).select("id", "prob_toxic", "predicted")
 
 
 # ------------------------------------------------------------ experiment sets
@@ -260,36 +275,50 @@ PROPORTIONS = (0.2, 0.4, 0.6, 0.8)
 RATIOS = (0.35, 0.5, 0.6, 0.65, 0.75)
 
 
-def experiment_sets(spark: SparkSession, labelled: DataFrame, proportion: float) -> DataFrame:
-    """Train and validation rows of one proportion for every ratio set:
-    (ratio, split, id, copy_no, label); (id, copy_no) is unique per set.
+def experiment_sets(spark: SparkSession, labelled: DataFrame, proportions: tuple[float, ...] = PROPORTIONS) -> DataFrame:
+    """Training and validation rows of every (proportion, ratio) set:
+    (proportion, ratio, split, id, copy_no, label); (id, copy_no) is unique per set.
 
-    The bootstrapped draws are the rows being rebalanced; ratios that the
-    draws cannot reach (D < P) are left out, and the control set keeps every
-    draw once.
+    The bootstrapped draws of a proportion are the rows being rebalanced; ratios
+    that they cannot reach (D < P) are left out, and the control set (null ratio) keeps every
+    draw once. The draws of a small proportion are the first ones of a larger
+    one, so one drawing, one ranking and one pass serve all sets, and the number
+    of jobs does not grow with them.
     """
-    sets = sm.train_val_test(spark, labelled.select("id"), proportion).cache()
-    draws = sets.where("set_name = 'train'").join(labelled, "id").select("id", "copy_no", "label").cache()
-    val_ids = sets.where("set_name = 'val'").select("id")
-    p, q = sm.class_counts(draws)
-    ratios = tuple(r for r in RATIOS if p > 0 and math.floor((p + q) * r) >= p)
-    groups = []
-    if ratios:
-        balanced = sm.rebalance_to_ratios(draws, ratios=ratios, control=False)
-        groups += [(r, balanced.where(F.col("ratio") == r).select("id", "label")) for r in ratios]
-    groups.append((None, draws.select("id", "label")))
-    copy = F.row_number().over(Window.partitionBy("id").orderBy("label")).cast("bigint")
-    out = None
-    for r, rows in groups:
-        tag = F.lit(r).cast("double")
-        train = rows.select(tag.alias("ratio"), F.lit("train").alias("split"), "id", copy.alias("copy_no"), "label")
-        pool = rows.select(F.lit("train").alias("set_name"), "id", F.lit(0).cast("bigint").alias("copy_no")) \
-            .unionByName(val_ids.select(F.lit("val").alias("set_name"), "id", F.lit(0).cast("bigint").alias("copy_no")))
-        val = sm.matched_validation_sample(spark, pool).join(labelled, "id") \
-            .select(tag.alias("ratio"), F.lit("val").alias("split"), "id", "copy_no", "label")
-        part = train.unionByName(val)
-        out = part if out is None else out.unionByName(part)
-    return out.withColumn("proportion", F.lit(proportion))
+    tagged = sm.random_split(labelled.select("id"))
+    pool = tagged.where("part = 'train'").select("id")
+    n = pool.count()
+    cuts = {p: round(p * n) for p in proportions}
+    drawn = sm.positional_draws(spark, pool, max(cuts.values()), "boot", pool_size=n)
+    own = F.explode(F.array(*[F.struct(F.lit(p).alias("proportion"), F.lit(c).alias("cut")) for p, c in cuts.items()]))
+    draws = drawn.join(labelled, "id").withColumn("own", own).where(F.col("draw") < F.col("own.cut"))
+    draws = stored(draws.select("own.proportion", "draw", "id", "label"), "training_draws")
+    counts = {(r.proportion, r.label): r.n for r in draws.groupBy("proportion", "label").agg(F.count("*").alias("n")).collect()}
+
+    plan = []  # proportion, ratio, copies of a positive, negatives, validation rows
+    for p in proportions:
+        pos, neg = counts.get((p, 1), 0), counts.get((p, 0), 0)
+        reached = [r for r in RATIOS if pos and math.floor((pos + neg) * r) >= pos]
+        sets = [*(sm.ratio_plan(pos + neg, pos, reached) if reached else []), (None, 1, neg)]
+        plan += [(p, r, k, m, math.ceil(0.2 * (pos * k + min(m, neg)))) for r, k, m in sets]
+
+    digest = draws.where("label = 0").withColumn("_h", hash_hex("neg", "id")).withColumn("_b", F.substring("_h", 1, 4)).withColumn("one", F.lit(1))
+    ranked = sums_before(digest, ["proportion"], "_b", [F.col("_h"), F.col("id"), F.col("draw")], ["one"])
+    rows = ranked.select("proportion", "draw", "id", "label", F.col("one_before").alias("rank")).unionByName(
+        draws.where("label = 1").withColumn("rank", F.lit(None).cast("bigint")))
+    sets = F.broadcast(spark.createDataFrame(plan, "proportion double, ratio double, copies int, negatives bigint, n_val bigint"))
+    train = rows.join(sets, "proportion").where(F.col("rank").isNull() | (F.col("rank") < F.col("negatives")))
+    train = train.withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(F.col("rank").isNull(), F.col("copies")).otherwise(1))))
+    copy_no = F.row_number().over(Window.partitionBy("proportion", "ratio", "id").orderBy("draw", "copy")).cast("bigint")
+    train = train.select("proportion", "ratio", F.lit("train").alias("split"), "id", copy_no.alias("copy_no"), "label")
+
+    held_out = sm.random_split(labelled).where((F.col("part") == "test") & (unit_hash("valtest", "id") < 0.5)).select("id", "label").cache()
+    m, most = held_out.count(), max(x[-1] for x in plan)
+    once = sm.hash_positions(held_out, "valsample").select("id", "label", F.lit(0).cast("bigint").alias("copy_no"), "pos", F.lit(True).alias("fits"))
+    again = sm.positional_draws(spark, held_out, most if most > m else 0, "valdraw", pool_size=m).join(held_out, "id")
+    val = once.unionByName(again.select("id", "label", F.col("draw").alias("copy_no"), F.col("draw").alias("pos"), F.lit(False).alias("fits")))
+    val = val.join(sets, (F.col("pos") < F.col("n_val")) & (F.col("fits") == (F.col("n_val") <= m)))
+    return train.unionByName(val.select("proportion", "ratio", F.lit("val").alias("split"), "id", "copy_no", "label"))
 
 
 def materialize_experiment_sets(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -301,15 +330,11 @@ def materialize_experiment_sets(spark: SparkSession, data_dir: str, store: str |
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.sum("label").cast("bigint").alias("positives")))
 
 
-def write_experiment_sets(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Write all sets partitioned by proportion, ratio and split; fails if
-    the path exists."""
+def write_experiment_sets(spark: SparkSession, data_dir: str, path: str, mode: str = "errorifexists") -> None:
+    """Write all sets partitioned by proportion, ratio and split; unless told otherwise,
+    fails if the path exists."""
     labelled = distinct_comments(spark, data_dir).select("id", lb.binary_label("target").alias("label")).cache()
-    allsets = None
-    for p in PROPORTIONS:
-        s = experiment_sets(spark, labelled, p)
-        allsets = s if allsets is None else allsets.unionByName(s)
-    allsets.write.mode("errorifexists").partitionBy("proportion", "ratio", "split").parquet(path)
+    experiment_sets(spark, labelled).write.mode(mode).partitionBy("proportion", "ratio", "split").parquet(path)
 
 
 def load_pair(spark: SparkSession, path: str, proportion: float, ratio: float | None) -> tuple[DataFrame, DataFrame]:
@@ -319,63 +344,101 @@ def load_pair(spark: SparkSession, path: str, proportion: float, ratio: float |
     return df.where("split = 'train'"), df.where("split = 'val'")
 
 
-def sequence_model_sweep(spark: SparkSession, data_dir: str, store: str | None = None,
-                         epochs: int = EPOCHS, workers: int = 4) -> DataFrame:
+def encode_models(spark: SparkSession, data_dir: str, rows: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """(``rows`` with seq, embedding table) for rows of (model, split, id, copy_no, label).
+
+    Each model knows the most frequent terms of its own training rows. A term's
+    vector is the same for all models, so they share one table of vectors.
+    """
+    tokens = tokens_of(distinct_comments(spark, data_dir), stop_word_list(spark, data_dir)).cache()
+    used = rows.groupBy("model", "id").agg(F.count_if(F.col("split") == "train").alias("copies"))
+    terms = used.join(tokens, "id").select("model", "id", "copies", F.posexplode("tokens").alias("pos", "term")).cache()
+    rank = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("n"), "term"))
+    known = (terms.where("copies > 0").groupBy("model", "term").agg(F.sum("copies").alias("n"))
+             .withColumn("rank", rank).where(F.col("rank") <= VOCAB_SIZE).select("model", "term").cache())
+    # One row per term of any vocabulary, so this window's single partition is bounded.
+    index = known.select("term").distinct().withColumn("idx", (F.row_number().over(Window.orderBy("term")) + 1).cast("int"))
+    index = stored(spark.createDataFrame([(UNK, 0), (PAD, 1)], "term string, idx int").unionByName(index), "sequence_terms")
+    emb = embedding_matrix(embeddings_for(index, read_table(spark, data_dir, "word_vectors")))
+    found = terms.join(known.join(index, "term"), ["model", "term"], "left")
+    seqs = found.groupBy("model", "id").agg(F.sort_array(F.collect_list(F.struct("pos", F.coalesce("idx", F.lit(0)).alias("i")))).alias("_s"))
+    encoded = rows.join(seqs, ["model", "id"]).select(*rows.columns, F.transform("_s", lambda s: s["i"]).alias("seq"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))  # scoring is much work for few bytes
+    return stored(encoded.repartition(parts, "model", "id"), "sequences"), emb
+
+
+def model_batches(rows: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Each model's training rows with batch and full, by length, as ``bucket_batches`` does for one model."""
+    keyed = rows.where("split = 'train'").select("model", "id", "copy_no", "label", "seq", F.size("seq").alias("length"), F.lit(1).alias("one"))
+    keyed = keyed.withColumn("_h", hash_hex("batch", "id"))
+    keyed = keyed.withColumn("_b", F.col("length").cast("bigint") * 256 + F.conv(F.substring("_h", 1, 2), 16, 10).cast("bigint"))
+    ranked = sums_before(keyed, ["model"], "_b", [F.col("length"), F.col("_h"), F.col("id"), F.col("copy_no")], ["one"])
+    sizes = keyed.groupBy("model").agg(F.count("*").alias("rows"))
+    batch = F.floor(F.col("one_before") / batch_size)
+    return ranked.join(sizes, "model").select("model", "label", "seq", batch.alias("batch"), (batch < F.floor(F.col("rows") / batch_size)).alias("full"))
+
+
+def train_and_predict(spark: SparkSession, rows: DataFrame, emb: np.ndarray, store: str, epochs: int,
+                      optimizers: dict[str, tuple[str, float]]) -> DataFrame:
+    """Train all models and return the stored predictions of their other rows after each epoch."""
+    held_out = rows.where("split != 'train'").select("model", "id", "copy_no", "label", "seq")
+
+    def predict(epoch: int, weights: dict[str, np.ndarray]) -> None:
+        score_sequences(spark, held_out, weights, emb).write.mode("overwrite").parquet(f"{store}/predictions/epoch={epoch}")
+    train_epochs(spark, model_batches(rows), emb, store, epochs, optimizers=optimizers, on_epoch=predict)
+    return spark.read.parquet(f"{store}/predictions").withColumn("epoch", F.col("epoch").cast("int"))
+
+
+def prediction_metrics(predictions: DataFrame, group: list[str]) -> DataFrame:
+    """Mean log loss and the metrics of each class, as fractions, of stored predictions."""
+    chance = F.when(F.col("label") == 1, F.col("prob_toxic")).otherwise(1 - F.col("prob_toxic"))
+    loss = predictions.groupBy(*group).agg(F.avg(-F.log(F.least(F.greatest(chance, F.lit(1e-7)), F.lit(1 - 1e-7)))).alias("loss"))
+    report = mt.per_class_report(mt.confusion_counts(predictions, group, y="label"), group, None).withColumnRenamed("auc_roc", "auc")
+    return loss.join(report, group).select(*group, "loss", *[(F.col(c) / 100).alias(c) for c in METRICS])
+
+
+METRICS = ("target_f1", "target_precision", "target_recall", "nontarget_f1", "nontarget_precision", "nontarget_recall", "accuracy", "auc")
+
+
+def sequence_model_sweep(spark: SparkSession, data_dir: str, store: str | None = None, epochs: int = EPOCHS) -> DataFrame:
     """Train the recurrent classifier on every (proportion, ratio) set and
-    log validation metrics per epoch. Sets, weights and logs are stored; a
-    rerun resumes each set after its last complete epoch."""
-    from toxlens.operators import metrics as mt
+    report validation metrics per epoch.
+
+    All sets train in the same jobs. Sets, weights, predictions and logs are
+    stored, the metrics are computed from the stored predictions, and a
+    rerun resumes after the last complete epoch."""
     store = store or job_dir(spark, "sequence_model_sweep")
-    sets_path = f"{store}/sets"
-    if not path_exists(spark, sets_path):
-        write_experiment_sets(spark, data_dir, sets_path)
-    stops = stop_word_list(spark, data_dir)
-    texts = distinct_comments(spark, data_dir).select("id", "comment_text").cache()
-    wv = read_table(spark, data_dir, "word_vectors").cache()
-    keys = spark.read.parquet(sets_path).select("proportion", "ratio").distinct().orderBy("proportion", "ratio").collect()
-
-    def train_set(key) -> str:
-        train, val = load_pair(spark, sets_path, key.proportion, key.ratio)
-        row_key = F.xxhash64("id", "copy_no").alias("row")
-        tr_rows = train.join(texts, "id").select(row_key, "comment_text", "label").withColumnRenamed("row", "id")
-        tr_tokens = tokens_of(tr_rows, stops).cache()
-        vocab = build_vocabulary(tr_tokens).cache()
-        emb = embedding_matrix(embeddings_for(vocab, wv))
-        tr_seqs = encode(tr_tokens, vocab).join(tr_rows.select("id", "label"), "id").cache()
-        va_rows = val.join(texts, "id").select(row_key, "comment_text", "label").withColumnRenamed("row", "id").cache()
-        va_seqs = encode(tokens_of(va_rows, stops), vocab).cache()
-        n_train, n_val = tr_seqs.count(), va_rows.count()
-        tag = f"p{key.proportion}_r{key.ratio}"
-        metrics_path = f"{store}/metrics/{tag}"
-
-        def on_epoch(epoch, flat):
-            scored = score_sequences(spark, va_seqs, flat, emb).join(va_rows.select("id", "label"), "id")
-            y = F.col("label")
-            p = F.least(F.greatest(F.when(y == 1, F.col("prob_toxic")).otherwise(1 - F.col("prob_toxic")),
-                                   F.lit(1e-7)), F.lit(1 - 1e-7))
-            loss = scored.agg(F.avg(-F.log(p))).first()[0]
-            counts = mt.confusion_counts(scored, [], y="label")
-            rep = mt.per_class_report(counts, [], None).first()
-            row = (float(key.proportion), key.ratio, epoch, n_train, n_val, loss,
-                   *[None if rep[c] is None else rep[c] / 100 for c in
-                     ("target_f1", "target_precision", "target_recall", "nontarget_f1", "nontarget_precision",
-                      "nontarget_recall", "accuracy", "auc_roc")])
-            spark.createDataFrame([row], SWEEP_SCHEMA).write.mode("append").parquet(metrics_path)
-        train_epochs(spark, bucket_batches(tr_seqs), emb, f"{store}/runs/{tag}", epochs, on_epoch=on_epoch)
-        for df in (tr_tokens, vocab, tr_seqs, va_rows, va_seqs):
-            df.unpersist()
-        return metrics_path
-
-    # Sets are independent: their small jobs run concurrently from a few
-    # driver threads instead of one after another.
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        logs = list(pool.map(train_set, keys))
-    return spark.read.parquet(*logs).dropDuplicates(["proportion", "ratio", "epoch"])
-
-
-SWEEP_SCHEMA = ("proportion double, ratio double, epoch int, n_train bigint, n_val bigint, loss double, "
-                "target_f1 double, target_precision double, target_recall double, nontarget_f1 double, "
-                "nontarget_precision double, nontarget_recall double, accuracy double, auc double")
+    if not path_exists(spark, f"{store}/sets/_SUCCESS"):
+        write_experiment_sets(spark, data_dir, f"{store}/sets", "overwrite")
+    name = F.concat_ws("_", F.col("proportion").cast("string"), F.coalesce(F.col("ratio").cast("string"), F.lit("control"))).alias("model")
+    sets = spark.read.parquet(f"{store}/sets").select(name, "proportion", "ratio", "split", "id", "copy_no", "label")
+    sizes = sets.groupBy("model", "proportion", "ratio").agg(F.count_if(F.col("split") == "train").alias("n_train"),
+                                                             F.count_if(F.col("split") == "val").alias("n_val")).cache()
+    rows, emb = encode_models(spark, data_dir, sets.drop("proportion", "ratio"))
+    optimizers = {r.model: ("adam", LEARNING_RATE) for r in sizes.collect()}
+    metrics = prediction_metrics(train_and_predict(spark, rows, emb, store, epochs, optimizers), ["model", "epoch"])
+    return sizes.join(metrics, "model").select("proportion", "ratio", "epoch", "n_train", "n_val", "loss", *METRICS)
+
+
+def sequence_optimizer_comparison(spark: SparkSession, data_dir: str, store: str | None = None, epochs: int = EPOCHS,
+                                  proportion: float = 0.4, ratio: float = 0.6, lr: float = 0.001) -> DataFrame:
+    """Train one model with each optimizer and report how each does on the untouched test rows.
+
+    Weights are saved and all test rows predicted after each epoch; the metrics
+    are those of the last one."""
+    store = store or job_dir(spark, "sequence_optimizer_comparison")
+    labelled = distinct_comments(spark, data_dir).select("id", lb.binary_label("target").alias("label")).cache()
+    train = experiment_sets(spark, labelled, (proportion,)).where((F.col("ratio") == ratio) & (F.col("split") == "train"))
+    test = sm.train_val_test(spark, labelled.select("id"), proportion).where("set_name = 'test'").join(labelled, "id")
+    rows = train.select("split", "id", "copy_no", "label").unionByName(test.select(F.lit("test").alias("split"), "id", "copy_no", "label"))
+    rows = stored(rows, "optimizer_rows")
+    n_train, n_test = rows.agg(F.count_if(F.col("split") == "train"), F.count_if(F.col("split") == "test")).first()
+    encoded, emb = encode_models(spark, data_dir, rows.withColumn("model", F.lit("one")))
+    encoded = encoded.withColumn("model", F.explode(F.array(*map(F.lit, rnn.OPTIMIZERS))))
+    predictions = train_and_predict(spark, encoded, emb, store, epochs, {o: (o, lr) for o in rnn.OPTIMIZERS})
+    metrics = prediction_metrics(predictions.where(F.col("epoch") == epochs), ["model"])
+    return metrics.select(F.col("model").alias("optimizer"), F.lit(n_train).cast("bigint").alias("n_train"),
+                          F.lit(n_test).cast("bigint").alias("n_test"), "loss", *METRICS)
 
 
 # SQL statements of the same results.
