@@ -22,6 +22,16 @@ def test_stems_match_kernel_on_corpus(spark, odd_dir):
         assert r.cleaned_lancaster == want
 
 
+def test_published_stems():
+    porter = {"caresses": "caress", "ponies": "poni", "cats": "cat", "feed": "feed", "agreed": "agre", "plastered": "plaster",
+              "motoring": "motor", "conflated": "conflat", "troubled": "troubl", "sized": "size", "hopping": "hop", "falling": "fall",
+              "filing": "file", "happy": "happi", "sky": "sky", "generalizations": "gener", "oscillators": "oscil"}
+    lancaster = {"maximum": "maxim", "presumably": "presum", "provision": "provid", "owed": "ow", "ear": "ear", "saying": "say",
+                 "crying": "cry", "string": "string", "meant": "meant", "cement": "cem"}
+    assert {w: porter_stem(w) for w in porter} == porter
+    assert {w: lancaster_stem(w) for w in lancaster} == lancaster
+
+
 def test_stem_table_and_join_agree(spark, data_dir):
     from toxlens.operators.stemming import apply_stem_table
     cleaned = fp._cleaned(spark, data_dir)
@@ -59,6 +69,22 @@ def test_chunks_resume_and_read_alone(spark, data_dir, tmp_path):
     assert fp.read_chunk(spark, path).count() == ids
 
 
+def test_materialized_chunks_hold_every_comment(spark, data_dir, tmp_path):
+    chunks = fp.materialize_features(spark, data_dir, str(tmp_path / "mf"), max_rows=1500).collect()
+    comments = {r.id: r.target for r in spark.read.parquet(f"{data_dir}/comments.parquet").select("id", "target").collect()}
+    assert sum(r["rows"] for r in chunks) == len(comments) and max(r["rows"] for r in chunks) <= 1500
+    assert sum(r.positives for r in chunks) == sum((t or 0) > .5 for t in comments.values())
+
+
+def test_bag_of_words_holds_the_stems(spark):
+    # Made-up comments with few stems.
+    docs = spark.createDataFrame([(1, "Crying? crying, cement"), (2, "Saying cement"), (3, None), (4, "?")], "id long, comment_text string")
+    vocab = sorted({lancaster_stem(w) for w in ("crying", ",", "cement", "saying")})
+    want = {1: {"crying", ",", "cement"}, 2: {"saying", "cement"}, 3: set(), 4: set()}
+    got = {r.id: (r.present, r.size) for r in fp.binary_bag_of_words(spark, None, docs).collect()}
+    assert got == {i: (sorted(vocab.index(lancaster_stem(w)) for w in words), len(vocab)) for i, words in want.items()}
+
+
 def test_bag_of_words(spark, data_dir):
     out = fp.binary_bag_of_words(spark, data_dir).collect()
     size = out[0].size

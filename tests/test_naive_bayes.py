@@ -61,3 +61,26 @@ def test_scores_are_posteriors(spark, data_dir):
     out = nbp.score_holdout(spark, data_dir).collect()
     assert all(0.0 <= r.prob_toxic <= 1.0 for r in out)
     assert all((r.prob_toxic > 0.5) == (r.predicted == 1) or math.isclose(r.prob_toxic, 0.5) for r in out)
+
+
+def test_other_classifiers_can_be_chosen(spark, data_dir):
+    ids = {r.id for r in nbp.train_classifier(spark, data_dir).collect()}
+    for kind in ("linear_svm", "l1_logistic"):
+        rows = nbp.train_classifier(spark, data_dir, kind=kind).collect()
+        assert {r.id for r in rows} == ids and all(r.accuracy == (r.predicted == r.y_test) for r in rows)
+        assert sum(r.accuracy for r in rows) > .85 * len(rows)
+    fitted, _ = nbp.train_classifier_model(spark, data_dir, kind="linear_svm")
+    assert [set(part.columns) >= {"term"} for part in fitted] == [True, True]
+
+
+def test_assembled_features_hold_weights_and_numbers(spark, data_dir):
+    v = nbp.tfidf_fit(spark, data_dir).count()
+    rows = nbp.assemble_features(spark, data_dir)
+    wide = {r.id: r for r in rows.groupBy("id").agg(
+        F.sum(F.when(F.col("position") < v, F.col("value") ** 2)).alias("length"),
+        F.max(F.when(F.col("position") == v + 2, F.col("value"))).alias("words")).collect()}
+    comments = {r.id: r.comment_text for r in spark.read.parquet(f"{data_dir}/comments.parquet").select("id", "comment_text").collect()}
+    for i, r in wide.items():
+        assert r.length is None or abs(r.length - 1) < 1e-9
+        assert r.words == len(comments[i].split(" "))
+    assert rows.where((F.col("position") < 0) | (F.col("position") >= v + 5) | (F.col("value") == 0)).isEmpty()

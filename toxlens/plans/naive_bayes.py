@@ -22,9 +22,11 @@ from toxlens.operators import naive_bayes as nb
 from toxlens.operators import sampling as sm
 from toxlens.operators import tfidf
 from toxlens.operators.features import NUMERIC_FEATURES, with_numeric_features
+from toxlens.operators.linear import margins
 from toxlens.session import job_dir
 from toxlens.sources.model_store import TextModel, load_model, save_model
 from toxlens.sources.storage import path_exists
+from toxlens.plans.models import fit_on_terms
 from toxlens.plans.sampling import h_sql, u_sql
 from toxlens.plans.text import NO_STEM_EXPR_SQL, RATIO_EXPR_SQL, STOPS_SQL
 from toxlens.sources.tables import distinct_comments, read_table, stop_word_list
@@ -167,21 +169,28 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("id", F.col("position").cast("int"), "value"))
 
 
-def train_classifier(spark: SparkSession, data_dir: str, train_perc: float = 0.8) -> DataFrame:
-    """Position split, TF-IDF and Naive Bayes on the train part, test part scored."""
-    return train_classifier_model(spark, data_dir, train_perc)[1]
+def train_classifier(spark: SparkSession, data_dir: str, train_perc: float = 0.8, kind: str = "multinomial_nb") -> DataFrame:
+    """Position split, TF-IDF and the chosen classifier on the train part, test part scored."""
+    return train_classifier_model(spark, data_dir, train_perc, kind)[1]
 
 
-def train_classifier_model(spark: SparkSession, data_dir: str, train_perc: float = 0.8):
-    """(fitted vectorizer and model, scored test rows)."""
+def train_classifier_model(spark: SparkSession, data_dir: str, train_perc: float = 0.8, kind: str = "multinomial_nb"):
+    """(fitted vectorizer and model, scored test rows).
+
+    ``kind`` is ``multinomial_nb``, ``linear_svm`` or ``l1_logistic``. A linear
+    classifier is returned as its vocabulary and coefficients."""
     parts = sm.exact_split(labelled_texts(spark, data_dir), train_perc).cache()
     train = parts.where(F.col("part") == "train")
     test = parts.where(F.col("part") == "test")
-    fitted = fit_nb(train, ["id"])
-    scored = fitted.score(test, ["id"]).select(
-        "id", F.col("label").alias("y_test"), "predicted",
-        (F.col("predicted") == F.col("label")).alias("accuracy"))
-    return fitted, scored
+    if kind == "multinomial_nb":
+        fitted = fit_nb(train, ["id"])
+        scored = fitted.score(test, ["id"])
+    else:
+        vocab, _, coefficients = fit_on_terms(train, kind)
+        fitted = vocab, coefficients
+        scored = margins(tfidf.transform(test, ["id"], vocab), test, ["id"], coefficients)
+        scored = scored.withColumn("predicted", (F.col("margin") > 0).cast("int"))
+    return fitted, scored.select("id", F.col("label").alias("y_test"), "predicted", (F.col("predicted") == F.col("label")).alias("accuracy"))
 
 
 def score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

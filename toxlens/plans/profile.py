@@ -3,7 +3,8 @@
 Column profiling unpivots the table into (col_name, value) pairs per type
 family, counts each distinct value once (partial counts are combined
 map-side, so a value held by a third of the rows is still one row per
-partition in the shuffle) and reduces the value counts per column. The
+partition in the shuffle) and reduces the value counts per column. Texts are
+counted by their digests and stay where they are. The
 other summaries are single aggregates with conditional expressions,
 unpivoted afterwards; none replicates rows.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 
 from toxlens.functions import labels as lb
 from toxlens.functions.text import comment_length
+from toxlens.operators.components import stored
 from toxlens.sources.tables import IDENTITY_COLUMNS, comments, distinct_comments
 
 GEO_WORDS = ["city", "state", "county", "country", "zip", "zipcode", "latitude", "longitude"]
@@ -51,36 +53,60 @@ def _value_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+# Characters of a text that travel with its digest to settle ties between equally frequent texts.
+PREFIX = 16
+# Most digests of tied texts that are looked up by broadcast.
+BROADCAST_DIGESTS = 100_000
+
+
+def number_stats(df: DataFrame, fields: list[T.StructField]) -> DataFrame:
+    """Counts, distinct values and the most common value, as text, of the numeric columns."""
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(f.name).alias("col_name"), F.col(f.name).cast("double").alias("v"), _value_text(F.col(f.name), f.dataType).alias("txt"))
+        for f in fields])))
+    counts = pairs.groupBy("col_name", "v", "txt").agg(F.count(F.lit(1)).alias("cnt"))
+    order = F.when(F.col("v").isNotNull(), F.struct((-F.col("cnt")).alias("c"), F.col("v").alias("v")))
+    return counts.groupBy("col_name").agg(*_value_counts(F.col("v").isNotNull()), F.min_by("txt", order).alias("most_common"),
+                                          (-F.min(order)["c"]).alias("_top"))
+
+
+def _value_counts(present: Column) -> list[Column]:
+    return [F.sum(F.when(present, F.col("cnt")).otherwise(0)).cast("bigint").alias("num_values"),
+            F.sum(F.when(~present, F.col("cnt")).otherwise(0)).cast("bigint").alias("num_nulls"),
+            F.count(F.lit(1)).cast("bigint").alias("unique_values")]
+
+
+def text_stats(df: DataFrame, fields: list[T.StructField]) -> DataFrame:
+    """The same for the other columns, without moving their texts.
+
+    Values are counted by a 128-bit digest. A few leading characters narrow the
+    most frequent ones down to those that may be the smallest, and only these
+    are looked up again in the table.
+    """
+    pairs = df.select(F.inline(F.array(*[F.struct(F.lit(f.name).alias("col_name"), F.col(f.name).cast("string").alias("v")) for f in fields])))
+    digest = F.unhex(F.md5("v")).alias("digest")
+    counts = stored(pairs.select("col_name", digest, F.substring("v", 1, PREFIX).alias("prefix"))
+                    .groupBy("col_name", "digest", "prefix").agg(F.count(F.lit(1)).alias("cnt")), "value_digests")
+    order = F.when(F.col("digest").isNotNull(), F.struct((-F.col("cnt")).alias("c"), F.col("prefix").alias("p")))
+    stats = counts.groupBy("col_name").agg(*_value_counts(F.col("digest").isNotNull()), F.min(order).alias("best")).cache()
+    tied = stored(counts.join(stats.select("col_name", "best"), "col_name").where(order == F.col("best")).select("col_name", "digest"), "tied_digests")
+    few = tied.count() <= BROADCAST_DIGESTS
+    winners = pairs.select("col_name", "v", digest).join(F.broadcast(tied) if few else tied, ["col_name", "digest"])
+    winners = winners.groupBy("col_name").agg(F.min("v").alias("most_common"))
+    return stats.join(winners, "col_name", "left").select("col_name", "num_values", "num_nulls", "unique_values", "most_common",
+                                                          (-F.col("best.c")).alias("_top"))
+
+
 def profile_columns(spark: SparkSession, data_dir: str, df: DataFrame | None = None) -> DataFrame:
     """One row per column: type, non-null and null counts, distinct values
     (null counted once), the most common value and its share in percent."""
     df = df if df is not None else comments(spark, data_dir)
-    families = {"num": [], "str": []}
-    for f in df.schema.fields:
-        families["num" if isinstance(f.dataType, NUMERIC_TYPES) else "str"].append(f)
-    parts = []
-    for fam, fields in families.items():
-        if not fields:
-            continue
-        vtype = "double" if fam == "num" else "string"
-        pairs = df.select(F.explode(F.array(*[
-            F.struct(F.lit(f.name).alias("col_name"), F.col(f.name).cast(vtype).alias("v"),
-                     _value_text(F.col(f.name), f.dataType).alias("txt"))
-            for f in fields])).alias("p")).select("p.*")
-        counts = pairs.groupBy("col_name", "v", "txt").agg(F.count(F.lit(1)).alias("cnt"))
-        present = F.col("v").isNotNull()
-        order = F.when(present, F.struct((-F.col("cnt")).alias("c"), F.col("v").alias("v")))
-        parts.append(counts.groupBy("col_name").agg(
-            F.sum(F.when(present, F.col("cnt")).otherwise(0)).cast("bigint").alias("num_values"),
-            F.sum(F.when(~present, F.col("cnt")).otherwise(0)).cast("bigint").alias("num_nulls"),
-            F.count(F.lit(1)).cast("bigint").alias("unique_values"),
-            F.min_by(F.when(present, F.col("txt")), order).alias("most_common"),
-            F.min_by(F.when(present, F.col("cnt")), order).alias("_top")))
+    numbers = [f for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
+    texts = [f for f in df.schema.fields if f not in numbers]
+    parts = [make(df, fields) for make, fields in ((number_stats, numbers), (text_stats, texts)) if fields]
     stats = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    types = spark.createDataFrame([(f.name, f.dataType.simpleString(), i) for i, f in enumerate(df.schema.fields)],
-                                  "col_name string, data_type string, _ord int")
-    out = F.broadcast(types).join(stats, "col_name")
-    return out.select(
+    types = spark.createDataFrame([(f.name, f.dataType.simpleString()) for f in df.schema.fields], "col_name string, data_type string")
+    return F.broadcast(types).join(stats, "col_name").select(
         "col_name", "data_type", "num_values", "num_nulls", "unique_values", "most_common",
         F.when(F.col("num_values") > 0, F.col("_top") / F.col("num_values") * 100).alias("prevalence"))
 
