@@ -15,8 +15,6 @@ from toxlens.llm.words import BASE, WordHasher, mixed, text_blocks, texts_of
 
 BITS, BLOCK = 20, 1 << 15
 ALPHA, BETA, L1, L2 = 0.1, 1.0, 1.0, 1.0
-#: Sum of squared gradients at which a feature's changes are halfway between added up and averaged.
-RARE = 16.0
 #: ASCII letters in lower case, digits and all other bytes as they are, the rest as spaces.
 FOLD = bytes(ord(chr(b).lower()) if chr(b).isalnum() or b > 127 else 32 for b in range(128)) + bytes(range(128, 256))
 
@@ -49,8 +47,7 @@ def fit_toxicity(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Follows the regularised leader for each coordinate: frequent features take
     smaller steps, and rare or uninformative ones stay exactly zero. Each round,
     every shard of about ``shard_rows`` rows continues from the common state. The
-    changes of a rare feature are added up, as one pass over all rows would do; those of a frequent one,
-    which each shard learns for itself, are averaged. They travel as packed blocks. At most about ``max_rows`` labelled rows are used. Rows with a null label teach nothing, a null text has no words, and
+    changes of a feature are averaged over the shards that have it, and travel as packed blocks. At most about ``max_rows`` labelled rows are used. Rows with a null label teach nothing, a null text has no words, and
     without any rows all weights are zero.
     """
     rows = labelled.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
@@ -82,8 +79,7 @@ def fit_toxicity(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
         def merge(batches):
             def merged():
-                common = total[1] / (total[1] + RARE)
-                return pa.RecordBatch.from_pydict({"start": [start], "change": [(total / (1 + np.maximum(shards - 1, 0) * common)).tobytes()]})
+                return pa.RecordBatch.from_pydict({"start": [start], "change": [(total / np.maximum(shards, 1)).tobytes()]})
 
             start, total, shards = None, None, None
             for batch in batches:
