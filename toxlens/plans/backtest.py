@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from toxlens.functions import labels as lb
-from toxlens.functions.hashing import hash_hex
 from toxlens.functions.text import TERM_PATTERN
 from toxlens.operators import metrics as mt
+from toxlens.operators.bayes_sets import balanced_draws
 from toxlens.operators.components import stored
-from toxlens.operators.ranking import HASH_BUCKET_DIGITS, sums_before
 from toxlens.operators.tfidf import doc_terms
 from toxlens.plans.profile import parse_created
 from toxlens.plans.sampling import h_sql
@@ -26,16 +25,8 @@ def training_draws(docs: DataFrame) -> DataFrame:
     """
     months = sorted(r.month for r in docs.select("month").distinct().collect())
     later = F.filter(F.array(*map(F.lit, months)), lambda m: m > F.col("month"))
-    pool = docs.select("id", "label", F.explode(later).alias("tested"))
-    wanted = (pool.groupBy("tested").agg(F.sum("label").alias("positives"), F.count("*").alias("n"))
-              .where((F.col("positives") > 0) & (F.col("positives") < F.col("n"))).drop("n"))
-    negatives = (pool.where("label = 0").withColumn("order", hash_hex("neg", "id"))
-                 .withColumn("bucket", F.substring("order", 1, HASH_BUCKET_DIGITS)).withColumn("copies", F.lit(1)))
-    ranked = sums_before(negatives, ["tested"], "bucket", ["order", "id"], ["copies"])
-    kept = ranked.join(wanted, "tested").where(F.col("copies_before") < 2 * F.col("positives"))
-    doubled = pool.where("label = 1").join(wanted, "tested").withColumn("copies", F.lit(2))
-    columns = ["tested", "id", "label", "copies"]
-    return kept.select(columns).union(doubled.select(columns))
+    pool = docs.select("id", "label", F.explode(later).alias("model"))
+    return balanced_draws(pool).withColumnRenamed("model", "tested")
 
 
 def tfidf_weights(terms: DataFrame, model: DataFrame) -> DataFrame:
