@@ -221,7 +221,8 @@ MERGE_INCOMING_EDITS_SQL = """SELECT id, comment_text, article_id, created_date,
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC, ingested_at ASC) = 1"""
 
 _NB = _sql_parts()
-SCORE_INCOMING_COMMENTS_SQL = f"""WITH {_NB._DEDUP}, {_NB._LT},
+# The model that the scoring jobs store, up to its tables ``lp`` and ``prior``.
+STORED_MODEL_SQL = f"""{_NB._DEDUP}, {_NB._LT},
 pool AS (SELECT * FROM l WHERE {_NB.u_sql('split')} < 0.8),
 pp AS (SELECT count(*) FILTER (WHERE label = 1) AS p FROM pool),
 neg AS (SELECT id, t, label, row_number() OVER (ORDER BY {_NB.h_sql('neg')}, id) - 1 AS r FROM pool WHERE label = 0),
@@ -230,7 +231,9 @@ tr AS (SELECT id, 1 AS copy_no, t, label FROM pool WHERE label = 1
        UNION ALL SELECT id, 1, t, label FROM neg, pp WHERE r < 2 * p),
 {_NB._vocab_sql('tr', 'id, copy_no')},
 {_NB._weights_sql('trw', 'tr', 'id, copy_no')},
-{_NB._nb_sql('tr')},
+{_NB._nb_sql('tr')}"""
+
+SCORE_INCOMING_COMMENTS_SQL = f"""WITH {STORED_MODEL_SQL},
 inc AS (SELECT id, version, coalesce(comment_text, '') AS t FROM incoming_comments
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC, ingested_at ASC) = 1),
 {_NB._weights_sql('iw', 'inc', 'id, version')},
