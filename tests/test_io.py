@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from toxlens.plans import io_jobs as io
+from toxlens.sources import parts as store_parts
 from tests.oracle import assert_same, duck, rows_spark
 
 
@@ -95,13 +96,29 @@ def test_stopped_merge_leaves_the_old_table(spark, tmp_path, monkeypatch):
     io.upsert_by_version(spark, batch((1, 1, "a"), (2, 2, "b")), table)
     batch((1, 9, "lost")).write.parquet(f"{table}/parts/unlisted")  # as a merge stopped before its list leaves it
     assert current() == [(1, 1, "a"), (2, 2, "b")]
-    monkeypatch.setattr(io, "MAX_PARTS", 3)
+    monkeypatch.setattr(store_parts, "PARTS_OF_A_LEVEL", 3)
     for n in range(2, 8):
         io.upsert_by_version(spark, batch((1, n, f"n{n}"), (2, 1, "old"), (n + 10, 1, "new")), table)
     assert current() == [(1, 7, "n7"), (2, 2, "b")] + [(n + 10, 1, "new") for n in range(2, 8)]
     assert len(io.read_parts(spark, table)) <= 3
 
 
+def test_many_small_batches_leave_a_small_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_parts, "PARTS_OF_A_LEVEL", 3)
+    monkeypatch.setattr(store_parts, "KEPT_CHANGES", 2)
+    table, merges, batches = str(tmp_path / "t"), 0, 30
+    for n in range(batches):
+        merges += bool(store_parts.parts_to_merge(io.read_parts(spark, table)))
+        io.upsert_by_version(spark, spark.range(n * 10, n * 10 + 10).selectExpr(
+            "id", "1 AS version", "current_timestamp() AS ingested_at"), table)
+    assert io.read_upserted(spark, table).count() == 10 * batches and merges == batches // 3
+    stored = sum(spark.read.parquet(str(part)).count() for part in (tmp_path / "t" / "parts").iterdir())
+    assert stored <= 2 * 10 * batches
+    assert len(list((tmp_path / "t" / "lists").iterdir())) <= 3
+    spark.range(5).write.parquet(f"{table}/parts/left-by-a-stopped-merge")
+    assert store_parts.unused_parts(spark, table) == [f"{table}/parts/left-by-a-stopped-merge"]
+
+
 def test_score_drift_adds_up(spark, odd_dir, tmp_path):
     rows = io.incoming_score_drift(spark, odd_dir, str(tmp_path / "d")).collect()
     incoming = spark.read.parquet(f"{odd_dir}/incoming_comments.parquet")
@@ -125,3 +142,28 @@ def test_malformed_csv_records_are_counted_and_kept(spark, tmp_path):
     assert sorted(map(tuple, rows.collect())) == [(1, 'x, "y"'), (2, None)] and malformed == 1
     kept = [r.value for r in spark.read.text(str(tmp_path / "bad")).collect() if r.value]
     assert len(kept) == 1 and kept[0].startswith("not a number")
+
+
+@pytest.mark.parametrize("block", [7, 40, 1000])
+def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path, block):
+    import csv
+    from toxlens.sources.csv_records import csv_records
+    from toxlens.sources.delimited import read_delimited
+    texts = ['plain', 'two\nlines', '"quoted" word\n\n\nafter blank lines', 'crlf\r\ninside', 'a,b', 'back\\', ' edges ',
+             '"', '""\n"', "long\n" * 50, "é ü\n漢字"] * 3
+    path = tmp_path / "one.csv"
+    for ending in ("\n", "\r\n"):
+        with open(path, "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, lineterminator=ending, quoting=csv.QUOTE_NONNUMERIC)
+            writer.writerows([["id", "said"], *enumerate(texts)])
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(block))
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        try:
+            assert csv_records(spark, str(path)).count() == len(texts)
+            rows = read_delimited(spark, str(path), spark.createDataFrame([], "id long, said string").schema).collect()
+            assert block == 1000 or spark.read.text(str(path)).rdd.getNumPartitions() > 20
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+            spark.conf.unset("spark.sql.files.openCostInBytes")
+        assert sorted(map(tuple, rows)) == list(enumerate(texts))

@@ -65,3 +65,17 @@ def test_double_text_shortest(spark):
     got = [r.t for r in spark.createDataFrame([(v,) for v in vals], "v double")
            .select(pf.double_text(F.col("v")).alias("t")).collect()]
     assert got == [repr(v) for v in vals]
+
+
+def test_exact_quantiles_equal_the_built_in_percentile(spark):
+    from toxlens.operators.quantiles import exact_quantiles
+    df = spark.range(3000).selectExpr(
+        "CAST(id % 3 AS STRING) AS grp", "CASE WHEN id % 5 > 0 THEN exp(rand(1) * 40 - 20) END AS spread",
+        "id % 2 AS ties", "CAST(NULL AS DOUBLE) AS nothing").cache()
+    probs, columns = [0.0, 0.1, 0.5, 0.999, 1.0], ["spread", "ties", "nothing"]
+    got = {(r.grp, r.col_name): r.quantiles for r in exact_quantiles(df, "grp", columns, probs, "all").collect()}
+    for group in ("0", "1", "2", "all"):
+        part = df if group == "all" else df.where(F.col("grp") == group)
+        for column in columns:
+            want = part.agg(F.percentile(column, probs)).first()[0]
+            assert got.get((group, column)) == (None if want is None else pytest.approx(want, rel=1e-12))

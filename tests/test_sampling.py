@@ -82,3 +82,14 @@ def test_random_split_law(spark, data_dir):
     whole = {r.id: r.part for r in sp.random_split(spark, data_dir).collect()}
     sub = sm.random_split(spark.createDataFrame([(i,) for i in list(whole)[:50]], "id long"))
     assert all(whole[r.id] == r.part for r in sub.collect())
+
+
+def test_small_samples_rank_few_rows(spark, monkeypatch):
+    from toxlens.operators import sampling
+    ranked, rank = [], sampling.hash_positions
+    monkeypatch.setattr(sampling, "hash_positions", lambda df, *a, **k: ranked.append(k["rows"]) or rank(df, *a, **k))
+    df = spark.range(20_000)
+    got = [(r.draw_rank, r.id) for r in sampling.sample_exact(df, 50).orderBy("draw_rank").collect()]
+    want = [r.id for r in rank(df, "sample").where("pos < 50").orderBy("pos").collect()]
+    assert got == list(enumerate(want, 1)) and ranked[0] < 300
+    assert sampling.sample_exact(spark.range(7), 50).count() == 7 and sampling.sample_exact(spark.range(0), 5).count() == 0

@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toxlens.functions.hashing import DEFAULT_SEED, hash_hex
@@ -60,29 +60,32 @@ def hash_positions(df: DataFrame, salt: str, key: str = "id", pos_col: str = "po
     return positions_by_bucket(out, "_b", [F.col("_h"), F.col(key)], pos_col).drop("_h", "_b")
 
 
-def sorted_positions(df: DataFrame, key: str = "id", pos_col: str = "pos",
+def guided_positions(df: DataFrame, guide: Column, order: list[Column], pos_col: str = "pos",
                      rows: int | None = None) -> DataFrame:
-    """Position of each row in ascending ``key`` order (the key is unique).
+    """Position of each row in ``order``, which is unique.
 
-    Bucket boundaries are approximate quantiles of the key; any boundaries
-    give exact positions, quantiles only keep the buckets even.
+    ``guide`` is a number that never falls along that order. Its approximate
+    quantiles bound the buckets, whose number grows with the rows alone; any
+    bounds give exact positions, quantiles only keep the buckets even.
     """
     n = df.count() if rows is None else rows
     buckets = max(1, math.ceil(n / ROWS_PER_BUCKET))
     if buckets == 1:
-        return _single_bucket(df, [F.col(key)], pos_col)
-    else:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = sorted(set(df.approxQuantile(key, probs, 1.0 / (4 * buckets))))
-        splits = [-math.inf] + [float(c) for c in cuts] + [math.inf]
-        out = (df.withColumn("_k", F.col(key).cast("double"))
-               .transform(lambda d: Bucketizer(splits=splits, inputCol="_k", outputCol="_b",
-                                               handleInvalid="keep").transform(d))
-               .drop("_k"))
-    return positions_by_bucket(out, "_b", [F.col(key)], pos_col).drop("_b")
-
-
-def utf8_prefix_key(col) -> "F.Column":
+        return _single_bucket(df, order, pos_col)
+    keyed = df.withColumn("_k", guide.cast("double"))
+    cuts = sorted(set(keyed.approxQuantile("_k", [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))))
+    out = Bucketizer(splits=[-math.inf, *map(float, cuts), math.inf], inputCol="_k", outputCol="_b",
+                     handleInvalid="keep").transform(keyed).drop("_k")
+    return positions_by_bucket(out, "_b", order, pos_col).drop("_b")
+
+
+def sorted_positions(df: DataFrame, key: str = "id", pos_col: str = "pos",
+                     rows: int | None = None) -> DataFrame:
+    """Position of each row in ascending ``key`` order (the key is a unique number)."""
+    return guided_positions(df, F.col(key), [F.col(key)], pos_col, rows)
+
+
+def utf8_prefix_key(col) -> Column:
     """A bigint that never decreases as strings grow in code-point order:
     the first 7 UTF-8 bytes read as a number, padded with zero bytes."""
     hexed = F.rpad(F.substring(F.hex(F.encode(col, "UTF-8")), 1, 14), 14, "0")
@@ -91,18 +94,7 @@ def utf8_prefix_key(col) -> "F.Column":
 
 def string_positions(df: DataFrame, key: str, pos_col: str = "pos", rows: int | None = None) -> DataFrame:
     """Position of each row in code-point order of a unique string key."""
-    n = df.count() if rows is None else rows
-    buckets = max(1, math.ceil(n / ROWS_PER_BUCKET))
-    if buckets == 1:
-        return _single_bucket(df, [F.col(key)], pos_col)
-    else:
-        keyed = df.withColumn("_k", utf8_prefix_key(F.col(key)).cast("double"))
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = sorted(set(keyed.approxQuantile("_k", probs, 1.0 / (4 * buckets))))
-        splits = [-math.inf] + [float(c) for c in cuts] + [math.inf]
-        out = Bucketizer(splits=splits, inputCol="_k", outputCol="_b",
-                         handleInvalid="keep").transform(keyed).drop("_k")
-    return positions_by_bucket(out, "_b", [F.col(key)], pos_col).drop("_b")
+    return guided_positions(df, utf8_prefix_key(F.col(key)), [F.col(key)], pos_col, rows)
 
 
 def sums_before(df: DataFrame, group: list[str], bucket: str, order: list[str], columns: list[str]) -> DataFrame:

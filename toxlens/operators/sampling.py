@@ -60,8 +60,18 @@ def exact_split(df: DataFrame, train_perc: float = 0.8, key: str = "id") -> Data
 
 
 def sample_exact(df: DataFrame, n: int = 1000, salt: str = "sample", key: str = "id") -> DataFrame:
-    """The n rows with the smallest md5 digest, ranked from 1."""
-    return (hash_positions(df, salt, key, "_pos")
+    """The n rows with the smallest md5 digest, ranked from 1.
+
+    Digests are spread evenly, so a limit on them leaves little more than n
+    rows, and only those are ranked. Should too few be left, the limit doubles.
+    """
+    total = df.count()
+    limit = (n + 10 * math.sqrt(n) + 10) / max(total, 1)
+    near = df.where(unit_hash(salt, key) < limit)
+    while (left := near.count()) < min(n, total):
+        limit *= 2
+        near = df.where(unit_hash(salt, key) < limit)
+    return (hash_positions(near, salt, key, "_pos", rows=left)
             .where(F.col("_pos") < n)
             .withColumn("draw_rank", (F.col("_pos") + 1).cast("bigint"))
             .drop("_pos"))

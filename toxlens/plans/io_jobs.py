@@ -25,13 +25,10 @@ from toxlens.plans.profile import parse_created
 from toxlens.session import job_dir
 from toxlens.sources.delimited import read_delimited, write_delimited
 from toxlens.sources.model_store import load_model
-from toxlens.sources.parts import add_part, read_parts
+from toxlens.sources.parts import add_part, parts_to_merge, read_parts
 from toxlens.sources.table_store import load_table, save_table
 from toxlens.sources.tables import COMMENTS_SCHEMA, comments, distinct_comments, read_table, stop_word_list
 
-#: Batches that an upserted table holds side by side before they are merged.
-MAX_PARTS = 16
-
 
 def ingest_comments(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The validated comment table: one row per id with text, label and time."""
@@ -137,14 +134,12 @@ def upsert_by_version(spark: SparkSession, batch: DataFrame, table: str, key: st
     with a higher version, so a repeated batch changes nothing.
 
     The batch is stored beside the rows already there, and readers take the
-    newest version of each key. After ``MAX_PARTS`` batches the next one
-    rewrites the table as one part.
+    newest version of each key. Now and then it is merged with earlier batches.
     """
     parts = read_parts(spark, table)
-    rows = newest_versions(batch, key, version, arrived)
-    if len(parts) >= MAX_PARTS:
-        rows, parts = newest_versions(spark.read.parquet(*parts).unionByName(batch), key, version, arrived), []
-    add_part(spark, rows, table, keep=parts)
+    merged = parts_to_merge(parts)
+    rows = spark.read.parquet(*merged).unionByName(batch) if merged else batch
+    add_part(spark, newest_versions(rows, key, version, arrived), table, parts, merged)
 
 
 def read_upserted(spark: SparkSession, table: str, key: str = "id", version: str = "version",

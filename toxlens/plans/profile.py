@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from toxlens.functions import labels as lb
 from toxlens.functions.text import comment_length
 from toxlens.operators.components import stored
+from toxlens.operators.quantiles import exact_quantiles
 from toxlens.sources.tables import IDENTITY_COLUMNS, comments, distinct_comments
 
 GEO_WORDS = ["city", "state", "county", "country", "zip", "zipcode", "latitude", "longitude"]
@@ -230,30 +231,24 @@ DESCRIBE_COLUMNS = ["target", "comment_length", "funny", "likes", "toxicity_anno
 
 def describe_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per
-    column, overall and per label.
-
-    Exact percentiles keep a value-to-frequency map per group, so their
-    state grows with distinct values, not rows.
-    """
-    df = (distinct_comments(spark, data_dir)
-          .select(lb.binary_label("target").alias("label"), comment_length("comment_text").alias("comment_length"),
-                  *[c for c in DESCRIBE_COLUMNS if c != "comment_length"]))
+    column, overall and per label."""
+    df = (comments(spark, data_dir)
+          .select("id", lb.binary_label("target").cast("string").alias("grp"),
+                  comment_length("comment_text").alias("comment_length"),
+                  *[c for c in DESCRIBE_COLUMNS if c != "comment_length"])
+          .dropDuplicates(["id"]))
 
     def stats(c: str):
         v = F.col(c).cast("double")
-        return [F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"), F.stddev_samp(v).alias(f"{c}__std"),
-                F.min(v).alias(f"{c}__min"), F.percentile(v, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
-                F.max(v).alias(f"{c}__max")]
-    aggs = [a for c in DESCRIBE_COLUMNS for a in stats(c)]
-    by_label = df.groupBy(F.col("label").cast("string").alias("grp")).agg(*aggs)
-    overall = df.agg(*aggs).withColumn("grp", F.lit("all"))
-    wide = by_label.unionByName(overall)
-    return wide.select("grp", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("col_name"), F.col(f"{c}__count").cast("bigint").alias("count"),
-                 F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__std").alias("std"), F.col(f"{c}__min").alias("min"),
-                 F.col(f"{c}__q")[0].alias("p25"), F.col(f"{c}__q")[1].alias("p50"), F.col(f"{c}__q")[2].alias("p75"),
-                 F.col(f"{c}__max").alias("max")) for c in DESCRIBE_COLUMNS])).alias("r")) \
-        .select("r.col_name", "grp", "r.count", "r.mean", "r.std", "r.min", "r.p25", "r.p50", "r.p75", "r.max")
+        return F.struct(F.lit(c).alias("col_name"), F.count(v).alias("count"), F.avg(v).alias("mean"),
+                        F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"))
+    wide = [F.array(*[stats(c) for c in DESCRIBE_COLUMNS]).alias("r")]
+    described = (df.groupBy("grp").agg(*wide).unionByName(df.agg(*wide).withColumn("grp", F.lit("all")))
+                 .select("grp", F.inline("r")))
+    quartiles = exact_quantiles(df, "grp", DESCRIBE_COLUMNS, [0.25, 0.5, 0.75], overall="all")
+    return described.join(quartiles, ["grp", "col_name"], "left").select(
+        "col_name", "grp", "count", "mean", "std", "min",
+        *[F.col("quantiles")[i].alias(p) for i, p in enumerate(["p25", "p50", "p75"])], "max")
 
 
 GRID_POINTS = 101
@@ -303,9 +298,9 @@ QUANTILE_PROBS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 def approx_score_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Percentiles of target and comment length per label from mergeable
     quantile sketches; rank error at most 1/accuracy of n, values actual."""
-    df = distinct_comments(spark, data_dir).select(
-        lb.binary_label("target").alias("label"), F.col("target").cast("double").alias("target"),
-        comment_length("comment_text").cast("double").alias("comment_length"))
+    df = comments(spark, data_dir).select(
+        "id", lb.binary_label("target").alias("label"), F.col("target").cast("double").alias("target"),
+        comment_length("comment_text").cast("double").alias("comment_length")).dropDuplicates(["id"])
     probs = F.array(*[F.lit(p) for p in QUANTILE_PROBS])
     wide = df.groupBy("label").agg(F.percentile_approx("target", probs, accuracy).alias("t"),
                                    F.percentile_approx("comment_length", probs, accuracy).alias("c"))

@@ -22,7 +22,7 @@ from toxlens.operators import metrics as mt
 from toxlens.operators import recurrent as rnn
 from toxlens.operators import sampling as sm
 from toxlens.operators.components import stored
-from toxlens.operators.ranking import positions_by_bucket, sums_before
+from toxlens.operators.ranking import guided_positions, sums_before
 from toxlens.plans.io_jobs import newest_versions
 from toxlens.session import job_dir
 from toxlens.sources.storage import finished_folders, path_exists
@@ -133,13 +133,11 @@ def attach_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucket_batches(seqs: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Add batch and full: rows ordered by length, md5('batch') hex, id."""
     n = seqs.count()
-    h = hash_hex("batch", "id")
-    keyed = seqs.withColumn("_h", h).withColumn(
-        "_b", F.col("length").cast("bigint") * 256 + F.conv(F.substring("_h", 1, 2), 16, 10).cast("bigint"))
-    ranked = positions_by_bucket(keyed, "_b", [F.col("length"), F.col("_h"), F.col("id")], "_r")
-    full_batches = n // batch_size
+    keyed = seqs.withColumn("_h", hash_hex("batch", "id"))
+    guide = F.col("length") * F.lit(2.0 ** 32) + F.conv(F.substring("_h", 1, 8), 16, 10).cast("double")
+    ranked = guided_positions(keyed, guide, [F.col("length"), F.col("_h"), F.col("id")], "_r", rows=n)
     return (ranked.withColumn("batch", F.floor(F.col("_r") / batch_size).cast("bigint"))
-            .withColumn("full", F.col("batch") < full_batches).drop("_h", "_b", "_r"))
+            .withColumn("full", F.col("batch") < n // batch_size).drop("_h", "_r"))
 
 
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:

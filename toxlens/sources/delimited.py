@@ -3,13 +3,13 @@
 Text fields may hold newlines, CRLF, separators, quotes, edge spaces and a
 trailing backslash, so fields are quoted with '"' and quotes are doubled
 (the escape character is the quote itself, never a backslash), white space
-is never trimmed, and reading is multi-line. A null is an empty unquoted
+is never trimmed, and records may span lines. A null is an empty unquoted
 field and an empty string a quoted "" field: the reader maps quoted empties
 to a marker first and then back to '', so the two stay distinct. List
 columns travel as JSON arrays.
 
-Multi-line CSV cannot be split inside a file, so large inputs should be
-read once and stored as parquet (see ``ingest``).
+One large file is read by many tasks (see ``csv_records``). Each read scans
+the text several times, so tables in steady use belong in parquet.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from toxlens.sources.csv_records import csv_records
+
 _EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
 CORRUPT_COLUMN = "_corrupt_record"
 
@@ -56,14 +58,10 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
             file_fields.append(T.StructField(f.name, T.StringType()))
         else:
             file_fields.append(f)
-    file_schema = T.StructType(file_fields + ([T.StructField(CORRUPT_COLUMN, T.StringType())]
-                                              if count_malformed else []))
-    reader = (spark.read.schema(file_schema).options(**_options(sep))
-              .option("multiLine", "true").option("emptyValue", _EMPTY_MARK)
-              .option("mode", "PERMISSIVE"))
-    if count_malformed:
-        reader = reader.option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-    raw = reader.csv(path)
+    file_schema = T.StructType(file_fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+    options = _options(sep) | {"header": "false", "multiLine": "true", "emptyValue": _EMPTY_MARK, "mode": "PERMISSIVE",
+                               "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    raw = csv_records(spark, path).select(F.from_csv("record", file_schema.toDDL(), options).alias("r")).select("r.*")
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
@@ -74,9 +72,8 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
         cols.append(c.alias(f.name))
     if not count_malformed:
         return raw.select(*cols)
-    raw = raw.cache()
     bad = raw.where(F.col(CORRUPT_COLUMN).isNotNull()).select(CORRUPT_COLUMN)
-    malformed = bad.count()
     if quarantine:
         bad.write.text(quarantine, lineSep="\n\n")
-    return raw.where(F.col(CORRUPT_COLUMN).isNull()).select(*cols), malformed
+        bad = spark.read.text(quarantine, lineSep="\n\n")
+    return raw.where(F.col(CORRUPT_COLUMN).isNull()).select(*cols), bad.count()
