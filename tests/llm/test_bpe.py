@@ -5,7 +5,7 @@ import random
 
 from tokenizers import Tokenizer
 
-from toxlens.llm.bpe import PairMerger, encode_texts
+from toxlens.llm.bpe import BpeCodec, PairMerger, encode_texts
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -34,5 +34,16 @@ def test_lower_rank_made_by_a_merge_goes_first():
     assert counts.tolist() == [2, 1, 1, 2]
 
 
+def test_known_pieces_are_not_merged_again():
+    with open(FILE, encoding="utf-8") as file:
+        codec = BpeCodec(file.read())
+    merge, merged = codec.merge, []
+    codec.merge = lambda pieces: merged.extend(pieces) or merge(pieces)
+    ids = [codec.encode([text])[0].tolist() for text in (b"some words, here", b"(words) here, <|endoftext|> some.words")]
+    assert sorted(merged) == sorted(set(merged))
+    library = Tokenizer.from_file(FILE)
+    assert ids[1] == library.encode("(words) here, <|endoftext|> some.words", add_special_tokens=False).ids
+
+
 def test_empty_table(spark):
     assert encode_texts(spark.createDataFrame([], "doc_id long, text string"), FILE).count() == 0

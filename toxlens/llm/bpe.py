@@ -6,6 +6,7 @@ import json
 import re
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ from pyspark.sql import types as T
 
 from toxlens.llm.words import text_blocks, texts_of
 
-MAX_MEMO = 200_000
+#: Stretches and pieces of words whose ids are kept.
+MAX_MEMO, MAX_PIECES = 200_000, 500_000
 #: White space outside ASCII, as in a regular expression's set.
 WIDE_SPACES = "\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -105,13 +107,34 @@ class PairMerger:
         return symbols[left], np.add.reduceat(left, ends - np.diff(ends, prepend=0), dtype=np.int64)
 
 
+class Memo:
+    """Ids of strings that have been encoded before."""
+
+    def __init__(self) -> None:
+        self.known: dict = {}
+        self.ids, self.starts = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def add(self, keys: list, ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.known.update(zip(keys, range(len(self.known), len(self.known) + len(keys))))
+        self.ids = np.concatenate([self.ids, ids])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+
+    def look_up(self, keys: list) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all keys, number of ids of each)."""
+        at = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
+        lengths = self.starts[at + 1] - self.starts[at]
+        before = np.cumsum(lengths) - lengths
+        return self.ids[np.repeat(self.starts[at] - before, lengths) + np.arange(lengths.sum())], lengths
+
+
 class BpeCodec:
     """Encodes blocks of texts and decodes ids, as the tokenizer's own library does.
 
     Merges never cross white space, so each distinct stretch between spaces is
-    encoded once and its ids are looked up from then on; the memo starts afresh
-    when full. The library supplies only the file's normalisation and split
-    pattern.
+    encoded once and its ids are looked up from then on. New stretches are mostly
+    made of known pieces, such as a word and a comma, so the ids of pieces are kept
+    as well. A memo starts afresh when full. The library supplies only the file's
+    normalisation and split pattern.
     """
 
     def __init__(self, definition: str) -> None:
@@ -127,48 +150,48 @@ class BpeCodec:
         self.tokens = [b""] * (max([*spec["model"]["vocab"].values(), *self.added.values()]) + 1)
         for token, number in (spec["model"]["vocab"] | self.added).items():
             self.tokens[number] = token.encode()
-        self.clear()
-
-    def clear(self) -> None:
-        self.seen: dict[bytes, int] = {}
-        self.ids, self.starts = np.empty(0, np.int32), np.zeros(1, np.int64)
+        self.stretches, self.pieces = Memo(), Memo()
 
     def learn(self, stretches: list[bytes]) -> None:
         """Encode new stretches together and add them to the memo."""
-        words, owner, added = [], [], {}
-        for number, stretch in enumerate(stretches):
-            for word in self.breaks.split(stretch.decode()):
-                if word:
-                    if word in self.added:
-                        added[len(words)] = self.added[word]
-                        word = "a"  # holds the place of one id
-                    words.append(word)
-                    owner.append(number)
-        text = self.normalise(" ".join(words))
-        pieces = self.split(text)
+        text, owner, added = b" ".join(stretches).decode(), np.arange(len(stretches)), {}
+        if self.breaks.search(text):
+            words, owner = [], []
+            for number, stretch in enumerate(text.split(" ")):
+                for word in self.breaks.split(stretch):
+                    if word:
+                        if word in self.added:
+                            added[len(words)] = self.added[word]
+                            word = "a"  # holds the place of one id
+                        words.append(word)
+                        owner.append(number)
+            text = " ".join(words)
+        text = self.normalise(text)
+        split = self.split(text)
         spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), np.uint32) == 32)
-        word = np.searchsorted(spaces, np.fromiter((start for _, (start, _) in pieces), np.int64, len(pieces)))
-        ids, counts = self.merge([piece for piece, _ in pieces])
+        word = np.searchsorted(spaces, np.fromiter((start for _, (start, _) in split), np.int64, len(split)))
+        pieces = [piece for piece, _ in split]
+        if len(self.pieces.known) > MAX_PIECES:
+            self.pieces = Memo()
+        new = list(set(pieces).difference(self.pieces.known))
+        self.pieces.add(new, *self.merge(new))
+        ids, counts = self.pieces.look_up(pieces)
         if added:
             first = np.cumsum(counts) - counts
             ids[first[np.searchsorted(word, list(added))]] = list(added.values())
         lengths = np.bincount(np.array(owner, np.int64)[word], counts, len(stretches)).astype(np.int64)
-        self.ids = np.concatenate([self.ids, ids])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-        for stretch in stretches:
-            self.seen[stretch] = len(self.seen)
+        self.stretches.add(stretches, ids, lengths)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, where each text's ids start, and the end)."""
         split = [t.split() for t in texts]
-        if len(self.seen) > MAX_MEMO:
-            self.clear()
-        if new := {w for words in split for w in words if w not in self.seen}:
-            self.learn(sorted(new))
-        at = np.fromiter((self.seen[w] for words in split for w in words), np.int64, sum(map(len, split)))
-        lengths = self.starts[at + 1] - self.starts[at]
+        words = list(chain.from_iterable(split))
+        if len(self.stretches.known) > MAX_MEMO:
+            self.stretches = Memo()
+        if new := set(words).difference(self.stretches.known):
+            self.learn(list(new))
+        ids, lengths = self.stretches.look_up(words)
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.repeat(self.starts[at] - ends[:-1], lengths) + np.arange(ends[-1])]
         return ids, ends[np.concatenate([[0], np.cumsum([len(w) for w in split], dtype=np.int64)])]
 
     def decode(self, ids: np.ndarray) -> bytes:
