@@ -40,6 +40,13 @@ def test_tfidf_golden(spark):
     assert w[(2, "good")] == 0.707107 and w[(3, "cat")] == 0.795961
 
 
+def test_terms_are_counted_within_their_row(spark):
+    docs = spark.createDataFrame([(1, "Dog cat dog, bad DOG cat"), (2, "a ?"), (3, None), (4, "cat")], "id long, comment_text string")
+    counted = tfidf.doc_terms(docs, ["id"])
+    assert {(r.id, r.term): r["count"] for r in counted.collect()} == {(1, "bad"): 1, (1, "cat"): 2, (1, "dog"): 3, (4, "cat"): 1}
+    assert "Aggregate" not in counted._jdf.queryExecution().toString()
+
+
 def test_nonempty_rows_have_unit_norm(spark, data_dir):
     docs = nbp.labelled_texts(spark, data_dir)
     vocab = tfidf.fit_vocabulary(docs, ["id"])
