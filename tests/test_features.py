@@ -107,3 +107,11 @@ def test_early_features_match_plain_python(spark, odd_dir):
         lists = [words, kept, [porter_stem(w) for w in kept], [lancaster_stem(w) for w in kept]]
         assert list(r[2:6]) == [" ".join(w.strip(string.punctuation) for w in ws) for ws in lists]
         assert r.split == text.split(" ") and r.num_words == len(r.split) and r.num_exclam == text.count("!")
+
+
+def test_texts_are_dealt_to_tasks_of_one_chunk(spark):
+    docs = spark.range(400).withColumn("chunk", fp.chunk_of(F.col("id"), 5)).where("chunk IN (1, 4)")
+    dealt = fp.dealt_by_chunk(docs, [1, 4])
+    chunks = dealt.groupBy(F.spark_partition_id().alias("task")).agg(F.countDistinct("chunk").alias("n")).collect()
+    assert len(chunks) >= 2 * fp.TASKS_PER_CHUNK and {r.n for r in chunks} == {1}
+    assert sorted(dealt.collect()) == sorted(docs.collect())
