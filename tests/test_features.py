@@ -7,6 +7,7 @@ import string
 from pyspark.sql import functions as F
 
 from toxlens.functions.stemmers import lancaster_stem, porter_stem
+from toxlens.operators.stemming import ROWS_PER_TASK, spread_for_python
 from toxlens.plans import features as fp
 from toxlens.plans import text as tp
 from tests.oracle import assert_same, duck, rows_spark
@@ -115,3 +116,10 @@ def test_texts_are_dealt_to_tasks_of_one_chunk(spark):
     chunks = dealt.groupBy(F.spark_partition_id().alias("task")).agg(F.countDistinct("chunk").alias("n")).collect()
     assert len(chunks) >= 2 * fp.TASKS_PER_CHUNK and {r.n for r in chunks} == {1}
     assert sorted(dealt.collect()) == sorted(docs.collect())
+
+
+def test_no_task_stems_many_rows(spark):
+    rows = 3 * ROWS_PER_TASK * spark.sparkContext.defaultParallelism
+    spread = spread_for_python(spark.range(0, rows, 1, spark.sparkContext.defaultParallelism))
+    largest = spread.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert largest[0] <= 1.1 * ROWS_PER_TASK and largest[1] == rows
