@@ -93,3 +93,12 @@ def test_small_samples_rank_few_rows(spark, monkeypatch):
     want = [r.id for r in rank(df, "sample").where("pos < 50").orderBy("pos").collect()]
     assert got == list(enumerate(want, 1)) and ranked[0] < 300
     assert sampling.sample_exact(spark.range(7), 50).count() == 7 and sampling.sample_exact(spark.range(0), 5).count() == 0
+
+
+@pytest.mark.parametrize("share", [0.0, 0.003, 0.8, 1.0])
+def test_split_in_place_keeps_rows_where_they_are(spark, share):
+    ids = [None, *range(-150, 150)]
+    df = spark.createDataFrame([(i,) for i in ids], "id long").repartition(8).withColumn("home", F.spark_partition_id()).localCheckpoint()
+    rows = sm.split_in_place(df, share).withColumn("at", F.spark_partition_id()).collect()
+    assert all(r.at == r.home for r in rows) and len({r.at for r in rows}) == 8
+    assert {r.id: r.part for r in rows} == {r.id: r.part for r in sm.exact_split(df, share).collect()}

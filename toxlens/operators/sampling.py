@@ -59,6 +59,19 @@ def exact_split(df: DataFrame, train_perc: float = 0.8, key: str = "id") -> Data
             .withColumn("part", F.when(F.col("pos") < cut, "train").otherwise("test")))
 
 
+def split_in_place(df: DataFrame, train_perc: float = 0.8, key: str = "id") -> DataFrame:
+    """The parts of ``exact_split`` for a unique key, without positions.
+
+    Only keys are ranked. The rows are compared with the last key of the train part, so
+    they stay in their partitions, however few of these the ranking takes.
+    """
+    n = df.count()
+    cut = round(n * train_perc)
+    last = sorted_positions(df.select(key), key, "pos", rows=n).where(F.col("pos") == cut - 1).first()
+    train = F.lit(False) if last is None else F.col(key).isNull() | F.coalesce(F.col(key) <= F.lit(last[key]), F.lit(False))
+    return df.withColumn("part", F.when(train, "train").otherwise("test"))
+
+
 def sample_exact(df: DataFrame, n: int = 1000, salt: str = "sample", key: str = "id") -> DataFrame:
     """The n rows with the smallest md5 digest, ranked from 1.
 

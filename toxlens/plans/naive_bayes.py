@@ -179,7 +179,7 @@ def train_classifier_model(spark: SparkSession, data_dir: str, train_perc: float
 
     ``kind`` is ``multinomial_nb``, ``linear_svm`` or ``l1_logistic``. A linear
     classifier is returned as its vocabulary and coefficients."""
-    parts = sm.exact_split(labelled_texts(spark, data_dir), train_perc).cache()
+    parts = sm.split_in_place(labelled_texts(spark, data_dir), train_perc).cache()
     train = parts.where(F.col("part") == "train")
     test = parts.where(F.col("part") == "test")
     if kind == "multinomial_nb":
